@@ -55,6 +55,7 @@ def _seeded_store(spark: SparkSession, data_dir: str, job: str, tables=tuple(STO
     store = TableStore(spark, new_run_folder(spark, job))
     for name in tables:
         store.seed(name, _t(spark, data_dir, STORED_INPUTS[name]))
+    store.commit()
     return store
 
 
@@ -402,17 +403,19 @@ def rebuild_refresh(spark, data_dir, as_of=RUN_DATE, k=TOP_K):
 
 
 def catch_up_refresh(spark, data_dir, through=INDEX_END, k=TOP_K, store: TableStore | None = None):
+    """Run every missed daily refresh after the last stored index date, up to `through`."""
     store = store or _seeded_store(spark, data_dir, "catch_up_refresh")
-    last_stored = store.read("index_values").agg(F.max("date")).first()[0]
-    return refresh.replay_runs(
+    last_stored = store.read_committed("index_values").agg(F.max("date")).first()[0]
+    return refresh.replay_batch(
         store, _t(spark, data_dir, "quote_info"), _t(spark, data_dir, "daily_bars"), last_stored, through, k
     )
 
 
 def backfill_daily_runs(spark, data_dir, start=dt.date(2024, 7, 2), through=INDEX_END, k=TOP_K,
                         store: TableStore | None = None):
+    """Replay the daily refresh for every weekday bar date from `start` through `through` into empty tables."""
     store = store or TableStore(spark, new_run_folder(spark, "backfill_daily_runs"))
-    return refresh.replay_runs(
+    return refresh.replay_batch(
         store,
         _t(spark, data_dir, "quote_info"),
         _t(spark, data_dir, "daily_bars"),

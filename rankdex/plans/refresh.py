@@ -25,6 +25,7 @@ from rankdex.operators.index import index_values
 from rankdex.operators.market import build_market_data, snapshot_top_k
 from rankdex.operators.membership import composition_changes, daily_composition
 from rankdex.operators.upsert import upsert
+from rankdex.plans.replay import replay
 from rankdex.plans.store import TableStore
 from rankdex.schemas import STORED_KEYS
 from rankdex.sources.bars import load_price_history
@@ -124,21 +125,45 @@ def weekday_run_dates(daily_bars: DataFrame, after, through) -> list[dt.date]:
 
 def replay_runs(store: TableStore, quote_info: DataFrame, daily_bars: DataFrame, after, through, k: int = 100,
                 window_days: int = WINDOW_DAYS) -> DataFrame:
-    """Run every missed daily refresh in order, recording each completed run date.
+    """Run every missed daily refresh one at a time, committing after each run.
 
-    Runs resume after the last recorded run date. A run interrupted before
-    it was recorded is run again from the tables it had already written;
-    every step is an idempotent upsert of values that depend only on the raw
-    inputs and the previous steps, so the rerun ends in the same tables.
+    Runs resume after the last committed run date. This is the direct form
+    of the replay; ``replay_batch`` computes the same end state in one plan.
     """
     last = store.last_completed_run()
     start_after = max(as_date(after), last) if (after is not None and last is not None) else (last or after)
     for run_date in weekday_run_dates(daily_bars, start_after, through):
         rolling_refresh(store, quote_info, daily_bars, run_date, k, window_days)
-        store.record_run(run_date)
+        store.commit(run_date)
     return store.read("index_values")
 
 
+def replay_batch(store: TableStore, quote_info: DataFrame, daily_bars: DataFrame, after, through, k: int = 100,
+                 window_days: int = WINDOW_DAYS) -> DataFrame:
+    """All missed daily refreshes as one set-based plan, published by a single commit.
+
+    Starts from the tables of the latest commit and the run dates after the
+    last committed run (or after `after`). The five tables are written as new
+    versions and then published together with the last run date, so a stop
+    at any point leaves the previous commit in force and a restart redoes the
+    batch from it; a call with nothing left to run changes nothing.
+    """
+    last = store.last_completed_run()
+    start_after = max(as_date(after), last) if (after is not None and last is not None) else (last or after)
+    run_dates = weekday_run_dates(daily_bars, start_after, through)
+    if not run_dates:
+        return store.read_committed("index_values")
+    stored = {name: store.read_committed(name) for name in STORED_KEYS}
+    state = replay(stored, quote_info, daily_bars, run_dates, k, window_days)
+    store.write("stocks", state["stocks"])
+    store.write("market_data", state["market_data"])
+    iv = store.write("index_values", state["index_values"])
+    comp = store.write("daily_composition", state["daily_composition"])
+    store.write("composition_changes", upsert(stored["composition_changes"], composition_changes(comp), ["date"]))
+    store.commit(run_dates[-1])
+    return iv
+
+
 def daily_ingest(store: TableStore, pages: DataFrame, quote_info: DataFrame, daily_bars: DataFrame, as_of,
                  k: int = 100, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Universe from the latest list pages fetched before as_of, then quotes, stocks and panel."""

@@ -99,20 +99,35 @@ class TableStore:
         if not self.exists(name):
             self.write(name, df)
 
-    # Completed run dates, so a sequence of daily runs can resume after a stop.
-    def completed_runs(self) -> DataFrame:
-        if not self.exists("_runs"):
-            return self.spark.createDataFrame([], "run_date date")
-        return self.spark.read.parquet(self.path("_runs", self.latest_version("_runs")))
+    # Commits: a consistent set of table versions plus the last completed run date.
+    # Writing the small commit table is the single step that publishes a batch of
+    # table writes, so a job stopped between table writes leaves the previous
+    # commit in force.
+    def commit(self, last_run=None, tables=None) -> None:
+        names = list(tables or STORED_SCHEMAS)
+        rows = [(n, self.latest_version(n), last_run) for n in names if self.latest_version(n) is not None]
+        if last_run is None:
+            last_run = self.last_completed_run()
+            rows = [(n, v, last_run) for n, v, _ in rows]
+        self.schemas["_commits"] = "table_name string, version int, last_run date"
+        self.write("_commits", self.spark.createDataFrame(rows, self.schemas["_commits"]).coalesce(1))
+
+    def _commit_rows(self) -> list:
+        v = self.latest_version("_commits")
+        if v is None:
+            return []
+        return self.spark.read.parquet(self.path("_commits", v)).collect()
 
     def last_completed_run(self):
-        if not self.exists("_runs"):
-            return None
-        return self.completed_runs().agg(F.max("run_date")).first()[0]
-
-    def record_run(self, run_date) -> None:
-        done = self.completed_runs().unionByName(
-            self.spark.createDataFrame([(run_date,)], "run_date date")
-        ).distinct()
-        self.schemas.setdefault("_runs", "run_date date")
-        self.write("_runs", done.coalesce(1))
+        dates = [r["last_run"] for r in self._commit_rows() if r["last_run"] is not None]
+        return max(dates) if dates else None
+
+    def read_committed(self, name: str) -> DataFrame:
+        """The version of a table published by the latest commit (latest version before any commit)."""
+        rows = self._commit_rows()
+        if not rows:
+            return self.read(name)
+        versions = {r["table_name"]: r["version"] for r in rows}
+        if name not in versions:
+            return self.spark.createDataFrame([], self.schemas[name])
+        return self.spark.read.parquet(self.path(name, versions[name]))

@@ -66,6 +66,18 @@ def _reason(http_status: Column) -> Column:
     )
 
 
+def quotes_from_lookups(lookups: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Apply the kept-quote rules to chosen lookups (http_status, info), carrying extra columns."""
+    p = _parsed(lookups)
+    return p.where(_reason(F.col("http_status")).isNull()).select(
+        *(keep or []),
+        "ticker",
+        _text_field("shortName").alias("name"),
+        _text_field("sector").alias("sector"),
+        F.col("_cap").cast("long").alias("market_cap"),
+    )
+
+
 def parse_quotes(quote_info: DataFrame, asof_ts=None) -> DataFrame:
     """Typed snapshot quotes (ticker, name, sector, market_cap), one per ticker.
 
@@ -74,13 +86,7 @@ def parse_quotes(quote_info: DataFrame, asof_ts=None) -> DataFrame:
     older lookup never stands in for a failed latest one. Names and sectors
     are kept exactly ('' when absent); the cap is truncated toward zero.
     """
-    p = _parsed(latest_lookups(quote_info, asof_ts))
-    return p.where(_reason(F.col("http_status")).isNull()).select(
-        "ticker",
-        _text_field("shortName").alias("name"),
-        _text_field("sector").alias("sector"),
-        F.col("_cap").cast("long").alias("market_cap"),
-    )
+    return quotes_from_lookups(latest_lookups(quote_info, asof_ts))
 
 
 def quarantine_bad_quotes(quote_info: DataFrame, asof_ts=None) -> DataFrame:
