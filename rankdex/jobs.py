@@ -29,7 +29,7 @@ from rankdex.sources import pages as page_sources
 from rankdex.sources import prints as print_sources
 from rankdex.sources.quotes import parse_quotes as parse_quote_lookups
 from rankdex.sources.quotes import quarantine_bad_quotes as bad_quote_lookups
-from rankdex.sources.tables import read_table
+from rankdex.sources.tables import read_table, stream_table
 
 HISTORY_START = dt.date(2023, 1, 1)
 HISTORY_END = dt.date(2025, 1, 1)  # excluded
@@ -444,3 +444,47 @@ def full_refresh_run(spark, data_dir, as_of=dt.date(2025, 1, 2), k=TOP_K):
     iv, comp, changes = tables["index_values"], tables["daily_composition"], tables["composition_changes"]
     report.export_report(spark, iv, comp, changes, f"{root}/report")
     return report.summary_report(iv, comp, changes)
+
+
+# ---- streams --------------------------------------------------------------------------------------
+
+def streaming_daily_close(spark, data_dir):
+    """Stream trade_prints into daily closes until the feed is drained; return the closes table."""
+    from rankdex.streaming import closes
+
+    root = new_run_folder(spark, "streaming_daily_close")
+    store = closes.closes_store(spark, f"{root}/tables")
+    query = closes.start_daily_close(stream_table(spark, data_dir, "trade_prints"), store, f"{root}/checkpoint")
+    query.awaitTermination()
+    return closes.daily_closes(store)
+
+
+def streaming_bar_ingest(spark, data_dir):
+    """Stream daily_bars deliveries into the current-bars table; return it."""
+    from rankdex.streaming import bars
+
+    root = new_run_folder(spark, "streaming_bar_ingest")
+    store = bars.bar_store(spark, f"{root}/tables")
+    query = bars.start_bar_ingest(stream_table(spark, data_dir, "daily_bars"), store, f"{root}/checkpoint")
+    query.awaitTermination()
+    return bars.current_bars(store)
+
+
+def streaming_index_refresh(spark, data_dir, k=TOP_K):
+    """Stream daily_bars deliveries and keep the index series of the full history current; return it."""
+    from rankdex.streaming import index as stream_index
+
+    root = new_run_folder(spark, "streaming_index_refresh")
+    store = stream_index.index_store(spark, f"{root}/tables")
+    query = stream_index.start_index_refresh(
+        stream_table(spark, data_dir, "daily_bars"),
+        parse_quotes(spark, data_dir),
+        store,
+        f"{root}/checkpoint",
+        HISTORY_START,
+        HISTORY_END,
+        INDEX_END,
+        k,
+    )
+    query.awaitTermination()
+    return store.read_committed(stream_index.INDEX_TABLE)

@@ -103,15 +103,22 @@ class TableStore:
     # Writing the small commit table is the single step that publishes a batch of
     # table writes, so a job stopped between table writes leaves the previous
     # commit in force.
-    def commit(self, last_run=None, tables=None) -> None:
+    def commit(self, last_run=None, tables=None, batch_id: int | None = None) -> None:
+        """Publish the latest version of each named table, with the last run date or stream batch."""
         names = list(tables or STORED_SCHEMAS)
-        rows = [(n, self.latest_version(n), last_run) for n in names if self.latest_version(n) is not None]
         if last_run is None:
             last_run = self.last_completed_run()
-            rows = [(n, v, last_run) for n, v, _ in rows]
-        self.schemas["_commits"] = "table_name string, version int, last_run date"
+        if batch_id is None:
+            batch_id = self.last_batch()
+        rows = [(n, self.latest_version(n), last_run, batch_id) for n in names if self.latest_version(n) is not None]
+        self.schemas["_commits"] = "table_name string, version int, last_run date, batch_id long"
         self.write("_commits", self.spark.createDataFrame(rows, self.schemas["_commits"]).coalesce(1))
 
+    def last_batch(self) -> int | None:
+        """Id of the last stream micro-batch whose results were published."""
+        ids = [r["batch_id"] for r in self._commit_rows() if r["batch_id"] is not None]
+        return max(ids) if ids else None
+
     def _commit_rows(self) -> list:
         v = self.latest_version("_commits")
         if v is None:

@@ -12,3 +12,19 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table; filters and projections applied later reach the scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Read a Parquet table as a file stream.
+
+    A file stream source needs a folder or a glob; the glob here matches
+    exactly the table's file. A landing folder that receives one file per
+    delivery is read the same way, oldest file first.
+    """
+    schema = spark.read.parquet(table_path(data_dir, name)).schema
+    path = table_path(data_dir, name)
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(f"{path[:-1]}[{path[-1]}]")
+    )
