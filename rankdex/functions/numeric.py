@@ -41,3 +41,16 @@ def exact_mean(c: Column, scale: int = 2, half_even: bool = False) -> Column:
     m = F.avg(c.try_cast(EXACT_DECIMAL))
     r = F.bround(m, scale) if half_even else F.round(m, scale)
     return r.cast("double")
+
+
+def time_then_id_key(ts: Column, row_id: Column) -> Column:
+    """One decimal ordering key for "latest ts, ties to the greatest id".
+
+    max_by/min_by with a fixed-width ordering key plan as a HashAggregate,
+    where a struct ordering would force a sort-based aggregate. The key is
+    unix_micros(ts) * 10^20 + (id + 2^63), which orders exactly like
+    (ts, id) for any long id.
+    """
+    shift = F.expr("CAST(100000000000000000000 AS DECIMAL(38,0))")
+    offset = F.expr("CAST(9223372036854775808 AS DECIMAL(20,0))")
+    return F.unix_micros(ts).cast("decimal(38,0)") * shift + (row_id.cast("decimal(20,0)") + offset)

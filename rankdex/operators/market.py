@@ -14,8 +14,7 @@ from rankdex.functions.numeric import round_half_even, safe_ratio, truncate_to_l
 
 def last_close(bars: DataFrame) -> DataFrame:
     """Each ticker's greatest date and its close (a zero close counts)."""
-    last = bars.groupBy("ticker").agg(F.max(F.struct("date", "close")).alias("l"))
-    return last.select("ticker", F.col("l.date").alias("last_date"), F.col("l.close").alias("last_close"))
+    return bars.groupBy("ticker").agg(F.max("date").alias("last_date"), F.max_by("close", "date").alias("last_close"))
 
 
 def implied_shares(quotes: DataFrame, last: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankdex.functions.dates import utc_date
+from rankdex.functions.numeric import time_then_id_key
 from rankdex.operators.ranking import with_previous_on_calendar
 from rankdex.sources.prints import eligible_prints
 
@@ -24,23 +25,21 @@ DISTINCT_RSD = 0.01
 def daily_close_from_prints(prints: DataFrame) -> DataFrame:
     """Per (ticker, UTC trade date): close of the latest eligible print, volume and print count."""
     p = eligible_prints(prints.select("print_id", "ticker", "ts", "price", "size", "cond", "received_at"))
-    return (
-        p.groupBy("ticker", F.col("trade_date").alias("date"))
-        .agg(
-            F.max(F.struct("ts", "print_id", "price")).alias("_last"),
-            F.sum("size").cast("long").alias("volume"),
-            F.count("*").alias("prints"),
-        )
-        .select("ticker", "date", F.col("_last.price").alias("close"), "volume", "prints")
+    order = time_then_id_key(F.col("ts"), F.col("print_id"))
+    return p.groupBy("ticker", F.col("trade_date").alias("date")).agg(
+        F.max_by("price", order).alias("close"),
+        F.sum("size").cast("long").alias("volume"),
+        F.count("*").alias("prints"),
     )
 
 
 def daily_ohlcv_from_prints(prints: DataFrame) -> DataFrame:
     """Per (ticker, UTC trade date): open, high, low, close, volume and volume-weighted price."""
     p = eligible_prints(prints.select("print_id", "ticker", "ts", "price", "size", "cond", "received_at"))
+    order = time_then_id_key(F.col("ts"), F.col("print_id"))
     agg = p.groupBy("ticker", F.col("trade_date").alias("date")).agg(
-        F.min(F.struct("ts", "print_id", "price")).alias("_first"),
-        F.max(F.struct("ts", "print_id", "price")).alias("_last"),
+        F.min_by("price", order).alias("open"),
+        F.max_by("price", order).alias("close"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
         F.sum("size").cast("long").alias("volume"),
@@ -49,10 +48,10 @@ def daily_ohlcv_from_prints(prints: DataFrame) -> DataFrame:
     return agg.select(
         "ticker",
         "date",
-        F.col("_first.price").alias("open"),
+        "open",
         "high",
         "low",
-        F.col("_last.price").alias("close"),
+        "close",
         "volume",
         F.when(F.col("volume") != 0, F.try_divide(F.col("_notional"), F.col("volume"))).alias("vwap"),
     )

@@ -97,9 +97,9 @@ def fresh_per_run(daily_bars: DataFrame, quotes: DataFrame, ranges: DataFrame, f
         (F.col("date") >= F.lit(first_day)) & (F.col("date") <= F.lit(last_day))
     )
     quoted = window.join(quotes.select("ticker").distinct(), "ticker", "left_semi")
-    current = quoted.groupBy("ticker", "date").agg(F.max(F.struct("fetched_at", "close")).alias("b")).select(
-        "ticker", "date", F.col("b.close").alias("close")
-    ).where(F.col("close").isNotNull() & ~F.isnan("close"))
+    current = quoted.groupBy("ticker", "date").agg(F.max_by("close", "fetched_at").alias("close")).where(
+        F.col("close").isNotNull() & ~F.isnan("close")
+    )
     covered = current.join(
         ranges.select(F.col("day").alias("date"), "covering_from", "covering_to"), "date"
     ).where(F.col("covering_from").isNotNull() & (F.col("covering_from") <= F.col("covering_to")))
@@ -107,12 +107,14 @@ def fresh_per_run(daily_bars: DataFrame, quotes: DataFrame, ranges: DataFrame, f
         "ticker", "date", "close", F.explode(F.sequence("covering_from", "covering_to")).alias("run_no")
     )
     priced = expanded.join(quotes.select("run_no", "ticker", "market_cap"), ["run_no", "ticker"])
-    last = priced.groupBy("run_no", "ticker").agg(F.max(F.struct("date", "close")).alias("_l"), F.first("market_cap").alias("_cap"))
+    last = priced.groupBy("run_no", "ticker").agg(
+        F.max_by("close", "date").alias("_last"), F.first("market_cap").alias("_cap")
+    )
     shares = last.select(
         "run_no",
         "ticker",
-        F.when(F.col("_l.close") == 0, F.lit(0.0))
-        .otherwise(safe_ratio(F.col("_cap").cast("double"), F.col("_l.close")))
+        F.when(F.col("_last") == 0, F.lit(0.0))
+        .otherwise(safe_ratio(F.col("_cap").cast("double"), F.col("_last")))
         .alias("shares"),
     )
     price = round_half_even(F.col("close"), 2)
@@ -126,9 +128,8 @@ def fresh_per_run(daily_bars: DataFrame, quotes: DataFrame, ranges: DataFrame, f
 
 
 def _latest(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Row of the greatest run_no per key."""
-    agg = df.groupBy(*keys).agg(F.max(F.struct("run_no", *values)).alias("_v"))
-    return agg.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    """Values of the greatest run_no per key (a key appears once per run)."""
+    return df.groupBy(*keys).agg(*[F.max_by(v, "run_no").alias(v) for v in values])
 
 
 def panel_states(fresh: DataFrame, stored_panel: DataFrame, ranges: DataFrame) -> DataFrame:

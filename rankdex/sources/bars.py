@@ -18,11 +18,13 @@ _BAR_FIELDS = ["open", "high", "low", "close", "adj_close", "volume"]
 
 
 def dedupe_bar_deliveries(daily_bars: DataFrame) -> DataFrame:
-    """One row per exact (ticker, date): every column of its latest delivery, NULL and NaN kept."""
-    latest = F.max(F.struct("fetched_at", *_BAR_FIELDS)).alias("b")
-    return daily_bars.groupBy("ticker", "date").agg(latest).select(
-        "ticker", "date", *[f"b.{c}" for c in _BAR_FIELDS], "b.fetched_at"
-    )
+    """One row per exact (ticker, date): every column of its latest delivery, NULL and NaN kept.
+
+    Rows equal in (ticker, date, fetched_at) are copies, so picking each
+    field by the greatest fetched_at takes them all from one delivery.
+    """
+    fields = [F.max_by(c, "fetched_at").alias(c) for c in _BAR_FIELDS]
+    return daily_bars.groupBy("ticker", "date").agg(*fields, F.max("fetched_at").alias("fetched_at"))
 
 
 def load_price_history(daily_bars: DataFrame, quotes: DataFrame, start, end) -> DataFrame:
@@ -36,10 +38,8 @@ def load_price_history(daily_bars: DataFrame, quotes: DataFrame, start, end) ->
         (F.col("date") >= F.lit(start).cast("date")) & (F.col("date") < F.lit(end).cast("date"))
     )
     quoted = window.join(quotes.select("ticker"), "ticker", "left_semi")
-    current = quoted.groupBy("ticker", "date").agg(F.max(F.struct("fetched_at", "close")).alias("b"))
-    return current.select("ticker", "date", F.col("b.close").alias("close")).where(
-        F.col("close").isNotNull() & ~F.isnan("close")
-    )
+    current = quoted.groupBy("ticker", "date").agg(F.max_by("close", "fetched_at").alias("close"))
+    return current.where(F.col("close").isNotNull() & ~F.isnan("close"))
 
 
 def _usable(c):
@@ -70,17 +70,10 @@ def bar_revisions(daily_bars: DataFrame) -> DataFrame:
     agg = daily_bars.groupBy("ticker", "date").agg(
         F.count_distinct("fetched_at").alias("deliveries"),
         F.count_distinct(usable_close).alias("distinct_closes"),
-        F.min(F.struct("fetched_at", "close")).alias("first"),
-        F.max(F.struct("fetched_at", "close")).alias("last"),
-    )
-    return agg.where(F.col("distinct_closes") >= 2).select(
-        "ticker",
-        "date",
-        "deliveries",
-        "distinct_closes",
-        F.col("first.close").alias("first_close"),
-        F.col("last.close").alias("last_close"),
+        F.min_by("close", "fetched_at").alias("first_close"),
+        F.max_by("close", "fetched_at").alias("last_close"),
     )
+    return agg.where(F.col("distinct_closes") >= 2)
 
 
 def late_bars(daily_bars: DataFrame, lag_days: int = 3) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rankdex.plans.store import TableStore
 from rankdex.sources.prints import eligible
 from rankdex.functions.dates import utc_date
+from rankdex.functions.numeric import time_then_id_key
 from rankdex.streaming.merge import exactly_once, run_stream
 
 CLOSES_TABLE = "daily_closes"
@@ -39,37 +40,26 @@ def eligible_stream(prints: DataFrame, resend_window: str = "48 hours") -> DataF
 
 
 def batch_partials(batch: DataFrame) -> DataFrame:
+    order = time_then_id_key(F.col("ts"), F.col("print_id"))
     return batch.groupBy("ticker", utc_date(F.col("ts")).alias("date")).agg(
-        F.max(F.struct("ts", "print_id", "price")).alias("_last"),
+        F.max("ts").alias("close_ts"),
+        F.max_by("print_id", order).alias("close_print_id"),
+        F.max_by("price", order).alias("close"),
         F.sum("size").cast("long").alias("volume"),
         F.count("*").alias("prints"),
-    ).select(
-        "ticker",
-        "date",
-        F.col("_last.ts").alias("close_ts"),
-        F.col("_last.print_id").alias("close_print_id"),
-        F.col("_last.price").alias("close"),
-        "volume",
-        "prints",
     )
 
 
 def merge_partials(state: DataFrame, partials: DataFrame) -> DataFrame:
     both = state.unionByName(partials.select(*state.columns))
-    agg = both.groupBy("ticker", "date").agg(
-        F.max(F.struct("close_ts", "close_print_id", "close")).alias("_c"),
+    order = time_then_id_key(F.col("close_ts"), F.col("close_print_id"))
+    return both.groupBy("ticker", "date").agg(
+        F.max("close_ts").alias("close_ts"),
+        F.max_by("close_print_id", order).alias("close_print_id"),
+        F.max_by("close", order).alias("close"),
         F.sum("volume").cast("long").alias("volume"),
         F.sum("prints").cast("long").alias("prints"),
     )
-    return agg.select(
-        "ticker",
-        "date",
-        F.col("_c.close_ts").alias("close_ts"),
-        F.col("_c.close_print_id").alias("close_print_id"),
-        F.col("_c.close").alias("close"),
-        "volume",
-        "prints",
-    )
 
 
 def start_daily_close(prints: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True):
