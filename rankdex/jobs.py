@@ -29,7 +29,7 @@ from rankdex.sources import pages as page_sources
 from rankdex.sources import prints as print_sources
 from rankdex.sources.quotes import parse_quotes as parse_quote_lookups
 from rankdex.sources.quotes import quarantine_bad_quotes as bad_quote_lookups
-from rankdex.sources.tables import read_table, stream_table
+from rankdex.sources.tables import read_table, stream_table, table_path
 
 HISTORY_START = dt.date(2023, 1, 1)
 HISTORY_END = dt.date(2025, 1, 1)  # excluded
@@ -52,11 +52,9 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _seeded_store(spark: SparkSession, data_dir: str, job: str, tables=tuple(STORED_INPUTS)) -> TableStore:
-    store = TableStore(spark, new_run_folder(spark, job))
-    for name in tables:
-        store.seed(name, _t(spark, data_dir, STORED_INPUTS[name]))
-    store.commit()
-    return store
+    """A fresh store whose tables start as the stored tables of data_dir (read in place, not copied)."""
+    initial = {name: table_path(data_dir, STORED_INPUTS[name]) for name in tables}
+    return TableStore(spark, new_run_folder(spark, job), initial=initial)
 
 
 # ---- quotes, bars, pages -------------------------------------------------------------------

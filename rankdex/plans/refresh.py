@@ -154,7 +154,11 @@ def replay_batch(store: TableStore, quote_info: DataFrame, daily_bars: DataFrame
     if not run_dates:
         return store.read_committed("index_values")
     stored = {name: store.read_committed(name) for name in STORED_KEYS}
-    state = replay(stored, quote_info, daily_bars, run_dates, k, window_days)
+    batch = f"_replay_{run_dates[0]:%Y%m%d}_{run_dates[-1]:%Y%m%d}"
+    state = replay(
+        stored, quote_info, daily_bars, run_dates, k, window_days,
+        persist=lambda name, df: store.write(f"{batch}_{name}", df),
+    )
     store.write("stocks", state["stocks"])
     store.write("market_data", state["market_data"])
     iv = store.write("index_values", state["index_values"])

@@ -87,8 +87,11 @@ def quotes_per_run(quote_info: DataFrame, ranges: DataFrame, first_day: dt.date,
     spans = per_run.select(
         "ticker", "l.http_status", "l.info", "vis", F.coalesce(nxt - 1, F.lit(n_runs)).alias("_until")
     )
-    active = spans.select("ticker", "http_status", "info", F.explode(F.sequence("vis", "_until")).alias("run_no"))
-    return quotes_from_lookups(active, keep=["run_no"])
+    # Parse once per lookup span (a failed lookup still ends the span before it), then expand to runs.
+    kept = quotes_from_lookups(spans, keep=["vis", "_until"])
+    return kept.select(
+        F.explode(F.sequence("vis", "_until")).alias("run_no"), "ticker", "name", "sector", "market_cap"
+    )
 
 
 def fresh_per_run(daily_bars: DataFrame, quotes: DataFrame, ranges: DataFrame, first_day, last_day) -> DataFrame:
@@ -163,6 +166,10 @@ def _top_k(panel: DataFrame, partition: list[str], k: int) -> DataFrame:
     return panel.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= F.lit(k)).drop("_rank")
 
 
+def _as_is(name: str, df: DataFrame) -> DataFrame:
+    return df
+
+
 def replay(
     stored: dict[str, DataFrame],
     quote_info: DataFrame,
@@ -170,6 +177,7 @@ def replay(
     run_dates: list[dt.date],
     k: int = 100,
     window_days: int = 30,
+    persist=_as_is,
 ) -> dict[str, DataFrame]:
     """End state of four tables after daily runs on run_dates (ascending), starting from `stored`.
 
@@ -177,6 +185,10 @@ def replay(
     changes over its whole composition and merges them by date, and the
     composition only grows, so the last run's recomputation covers every
     date an earlier run wrote (see ``refresh.replay_batch``).
+
+    persist(name, df) stores an intermediate that several outputs share
+    (per-run quotes, per-run fresh rows, per-run members) and returns it read
+    back, so it is computed once and its lineage is cut.
     """
     if not run_dates:
         return dict(stored)
@@ -186,16 +198,16 @@ def replay(
     runs = _runs_frame(spark, run_dates)
     ranges = run_ranges(runs, first_day, last_day, window_days)
 
-    quotes = quotes_per_run(quote_info, ranges, first_day, len(run_dates))
+    quotes = persist("quotes", quotes_per_run(quote_info, ranges, first_day, len(run_dates)))
     top_stocks = _top_k(quotes, ["run_no"], k)
     stocks = upsert(stored["stocks"], _latest(top_stocks, ["ticker"], ["name", "sector"]), STORED_KEYS["stocks"])
 
-    fresh = fresh_per_run(daily_bars, quotes, ranges, first_day, last_day)
+    fresh = persist("fresh", fresh_per_run(daily_bars, quotes, ranges, first_day, last_day))
     latest_fresh = _latest(fresh, ["ticker", "date"], ["price", "market_cap"])
     market_data = upsert(stored["market_data"], latest_fresh, STORED_KEYS["market_data"])
 
     states = panel_states(fresh, stored["market_data"], ranges)
-    members = _top_k(states, ["run_no", "date"], k)
+    members = persist("members", _top_k(states, ["run_no", "date"], k))
 
     levels = members.groupBy("run_no", "date").agg(exact_mean(F.col("price"), 2).alias("index_value"))
     per_run = Window.partitionBy("run_no").orderBy("date")

@@ -41,10 +41,17 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 class TableStore:
     """Versioned tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, str] | None = None,
+                 initial: dict[str, str] | None = None):
+        """initial maps a table to a Parquet path holding its contents before the first write.
+
+        Reading goes to that path until the store writes its own version, so
+        existing history is never copied just to start a store.
+        """
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(STORED_SCHEMAS if schemas is None else schemas)
+        self.initial = dict(initial or {})
         jvm = spark.sparkContext._jvm
         self._jpath = jvm.org.apache.hadoop.fs.Path
         self._fs = self._jpath(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -76,12 +83,19 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         """Newest committed version; an empty typed table when there is none."""
         v = self.latest_version(name)
+        if v is None and name in self.initial:
+            return self._initial(name)
         if v is None:
             if not self.schemas.get(name):
                 raise KeyError(f"table {name} has no committed version and no schema")
             return self.spark.createDataFrame([], self.schemas[name])
         return self.spark.read.parquet(self.path(name, v))
 
+    def _initial(self, name: str) -> DataFrame:
+        df = self.spark.read.parquet(self.initial[name])
+        ddl = self.schemas.get(name)
+        return df.select(*[c.split(" ")[0] for c in ddl.split(", ")]) if ddl else df
+
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write df as the next version of a table and return it read back from storage."""
         existing = self._versions(name, committed_only=False)
@@ -136,5 +150,5 @@ class TableStore:
             return self.read(name)
         versions = {r["table_name"]: r["version"] for r in rows}
         if name not in versions:
-            return self.spark.createDataFrame([], self.schemas[name])
+            return self._initial(name) if name in self.initial else self.spark.createDataFrame([], self.schemas[name])
         return self.spark.read.parquet(self.path(name, versions[name]))
