@@ -327,20 +327,9 @@ def heavy_hitter_tickers(spark, data_dir, threshold=0.01):
 
 
 def ingest_trade_prints(spark, data_dir):
-    """Write the print table partitioned by trade date; a rerun merges into it and adds no rows."""
-    store = TableStore(spark, new_run_folder(spark, "ingest_trade_prints"), {})
-    return ingest_prints_into(store, _t(spark, data_dir, "trade_prints"))
-
-
-PRINT_COLUMNS = ["print_id", "ticker", "ts", "price", "size", "venue", "cond", "received_at", "trade_date"]
-
-
-def ingest_prints_into(store: TableStore, prints: DataFrame) -> DataFrame:
-    incoming = print_sources.with_trade_date(print_sources.distinct_prints(prints)).select(*PRINT_COLUMNS)
-    if store.exists("trade_prints"):
-        current = store.read("trade_prints").select(*PRINT_COLUMNS)
-        incoming = current.unionByName(incoming.join(current.select("print_id"), "print_id", "left_anti"))
-    return store.write("trade_prints", incoming, partition_by=["trade_date"]).select(*PRINT_COLUMNS)
+    """Write the print table partitioned by trade date; a rerun over the same input adds no rows."""
+    target = f"{new_run_folder(spark, 'ingest_trade_prints')}/trade_prints"
+    return print_sources.ingest_prints(spark, _t(spark, data_dir, "trade_prints"), target)
 
 
 def quarantine_bad_prints(spark, data_dir):

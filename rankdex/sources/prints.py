@@ -7,7 +7,7 @@ hash aggregate on print_id, whose map-side combine collapses copies early.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankdex.functions.dates import utc_date
@@ -59,3 +59,32 @@ def quarantine_bad_prints(prints: DataFrame) -> DataFrame:
         F.size("reasons") > 0
     )
     return flagged.dropDuplicates(["print_id"])
+
+
+PRINT_COLUMNS = ["print_id", "ticker", "ts", "price", "size", "venue", "cond", "received_at", "trade_date"]
+
+
+def _table_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS"))
+
+
+def ingest_prints(spark: SparkSession, prints: DataFrame, target: str) -> DataFrame:
+    """Append each new print once to a table partitioned by trade_date; return the table.
+
+    Prints already in the table are left out with an anti-join on
+    (trade_date, print_id). Because the target is partitioned by trade_date,
+    dynamic partition pruning reads only the partitions of the incoming
+    dates, and a rerun over the same input appends nothing.
+    """
+    incoming = with_trade_date(distinct_prints(prints)).select(*PRINT_COLUMNS)
+    if _table_exists(spark, target):
+        existing = spark.read.parquet(target).select("trade_date", "print_id")
+        incoming = incoming.join(existing, ["trade_date", "print_id"], "left_anti")
+    # Range-partition so each task writes a contiguous run of dates (few files per date)
+    # while a very busy date still spreads over several tasks.
+    clustered = incoming.repartitionByRange("trade_date", "print_id")
+    clustered.write.mode("append").partitionBy("trade_date").parquet(target)
+    return spark.read.parquet(target).select(*PRINT_COLUMNS)

@@ -121,3 +121,20 @@ def test_quarantine_bad_prints_reasons_and_copies(spark):
     ]
     got = sorted((r.print_id, r.reasons) for r in quarantine_bad_prints(spark.createDataFrame(rows, TRADE_PRINTS)).collect())
     assert got == [(1, ["cancelled", "bad_price", "too_late"]), (2, ["extended_hours", "bad_price"])]
+
+
+def test_ingest_prints_is_idempotent(spark, tmp_path):
+    from rankdex.sources.prints import ingest_prints
+
+    ts = dt.datetime(2024, 1, 2, 15, 0, tzinfo=UTC)
+    rows = [
+        (1, "A", ts, 5.0, 10, "X", None, ts),
+        (1, "A", ts, 5.0, 10, "X", None, ts),
+        (2, "B", ts + dt.timedelta(days=1), 0.0, 3, "Y", "CXL", ts + dt.timedelta(days=1)),
+    ]
+    prints = spark.createDataFrame(rows, TRADE_PRINTS)
+    target = str(tmp_path / "prints")
+    first = sorted(tuple(r) for r in ingest_prints(spark, prints, target).collect())
+    assert [r[0] for r in first] == [1, 2] and [r[-1] for r in first] == [dt.date(2024, 1, 2), dt.date(2024, 1, 3)]
+    again = sorted(tuple(r) for r in ingest_prints(spark, prints, target).collect())
+    assert again == first
