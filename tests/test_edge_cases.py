@@ -106,3 +106,29 @@ def test_rendering_without_exponents(spark):
         ("0.0%", "0.0001"),
         ("100.0%", "100.0"),
     ]
+
+
+def test_boundary_watch_and_rank_changes_small_k(spark):
+    from rankdex.operators.ranking import boundary_watch, rank_changes
+
+    d1, d2, d3 = D(2024, 1, 2), D(2024, 1, 3), D(2024, 1, 5)
+    p = panel(
+        spark,
+        [
+            ("A", d1, 1.0, 50.0), ("B", d1, 1.0, 40.0), ("C", d1, 1.0, 30.0), ("D", d1, 1.0, None),
+            ("A", d2, 1.0, 10.0), ("B", d2, 1.0, 40.0), ("C", d2, 1.0, 40.0),
+            ("A", d3, 1.0, 5.0),
+        ],
+    )
+    got = sorted(tuple(r) for r in boundary_watch(p, k=2, band=1).collect())
+    assert got == [
+        (d1, "B", 2, True, 40.0, 0.0),
+        (d1, "C", 3, False, 30.0, -10.0),
+        (d2, "A", 3, False, 10.0, -30.0),
+        (d2, "C", 2, True, 40.0, 0.0),
+    ]
+    moves = {(r.ticker, r.date): (r.rank, r.prev_rank, r.rank_change) for r in rank_changes(p).collect()}
+    assert moves[("D", d1)] == (4, None, None)
+    assert moves[("A", d2)] == (3, 1, -2)
+    assert moves[("C", d2)] == (2, 3, 1)
+    assert moves[("A", d3)] == (1, 3, 2)
