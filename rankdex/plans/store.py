@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankdex.schemas import STORED_SCHEMAS
+from rankdex.schemas import STORED_SCHEMAS, conform
 
 _VERSION = re.compile(r"^v(\d{8})$")
 
@@ -94,19 +94,19 @@ class TableStore:
     def _initial(self, name: str) -> DataFrame:
         df = self.spark.read.parquet(self.initial[name])
         ddl = self.schemas.get(name)
-        return df.select(*[c.split(" ")[0] for c in ddl.split(", ")]) if ddl else df
+        return conform(df, ddl) if ddl else df
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write df as the next version of a table and return it read back from storage."""
         existing = self._versions(name, committed_only=False)
         version = (existing[-1] if existing else 0) + 1
         ddl = self.schemas.get(name)
-        cols = [c.split(" ")[0] for c in ddl.split(", ")] if ddl else df.columns
-        writer = df.select(*cols).write.mode("errorifexists")
+        typed = conform(df, ddl) if ddl else df
+        writer = typed.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name, version))
-        return self.spark.read.parquet(self.path(name, version)).select(*cols)
+        return self.spark.read.parquet(self.path(name, version)).select(*typed.columns)
 
     def seed(self, name: str, df: DataFrame) -> None:
         """Load initial contents of a table once; later calls keep what is stored."""

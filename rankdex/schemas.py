@@ -46,3 +46,15 @@ STORED_SCHEMAS = {
 
 # Column limit of the stored ticker column.
 TICKER_MAX_LENGTH = 10
+
+
+def columns(ddl: str) -> list[tuple[str, str]]:
+    """(name, type) pairs of a DDL column list."""
+    return [tuple(part.strip().split(" ", 1)) for part in ddl.split(",")]
+
+
+def conform(df, ddl: str):
+    """Select a table's columns in schema order, cast to the schema's types (NaN prices stay NaN)."""
+    from pyspark.sql import functions as F
+
+    return df.select(*[F.col(f"`{name}`").cast(dtype).alias(name) for name, dtype in columns(ddl)])
