@@ -6,8 +6,13 @@ ticker ascending (binary string order, which is code-point order).
 Top-k cuts compare row_number with a literal, which Spark plans as a
 WindowGroupLimit on both sides of the shuffle: each map task forwards at most
 k rows per date, so a date holding a large share of the rows cannot swamp
-one reducer. Full ranks (every row of a date) sort each date in one task;
-per-date row counts are bounded by the universe size.
+one reducer.
+
+Full ranks (every row of a date) would otherwise sort a whole date in one
+task. ``ranked`` splits each date into cap buckets at approximate quantiles
+(a partially aggregated sketch), numbers rows inside each bucket, and adds
+the number of rows in the buckets ahead. Equal caps always share a bucket,
+so the result is the exact rank.
 """
 
 from __future__ import annotations
@@ -24,9 +29,34 @@ def by_date() -> Window:
     return Window.partitionBy("date").orderBy(*cap_order())
 
 
-def ranked(panel: DataFrame) -> DataFrame:
-    """Every panel row with rank = its position on its date, from 1."""
-    return panel.withColumn("rank", F.row_number().over(by_date()))
+# Buckets per date for full ranks; each holds about 1/RANK_BUCKETS of a date's rows.
+RANK_BUCKETS = 64
+
+
+def ranked(panel: DataFrame, buckets: int = RANK_BUCKETS) -> DataFrame:
+    """Every panel row with rank = its exact position on its date, from 1."""
+    cap = F.col("market_cap")
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = panel.groupBy("date").agg(F.percentile_approx("market_cap", probs, 1000).alias("_cuts"))
+    # Bucket 0 holds the largest caps; NULL caps go last.
+    bucket = F.when(cap.isNull(), F.lit(buckets)).otherwise(
+        F.size(F.filter(F.array_distinct("_cuts"), lambda c: c > cap))
+    )
+    tagged = panel.join(cuts, "date").withColumn("_bucket", bucket).drop("_cuts")
+    local = tagged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("date", "_bucket").orderBy(*cap_order()))
+    )
+    sizes = tagged.groupBy("date", "_bucket").agg(F.count("*").alias("_n"))
+    ahead = sizes.withColumn(
+        "_ahead",
+        F.coalesce(
+            F.sum("_n").over(Window.partitionBy("date").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    )
+    return local.join(ahead.drop("_n"), ["date", "_bucket"]).withColumn(
+        "rank", (F.col("_ahead") + F.col("_local")).cast("int")
+    ).drop("_bucket", "_local", "_ahead")
 
 
 def top_k_per_day(panel: DataFrame, k: int = 100) -> DataFrame:

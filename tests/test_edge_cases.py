@@ -132,3 +132,25 @@ def test_boundary_watch_and_rank_changes_small_k(spark):
     assert moves[("A", d2)] == (3, 1, -2)
     assert moves[("C", d2)] == (2, 3, 1)
     assert moves[("A", d3)] == (1, 3, 2)
+
+
+def test_bucketed_full_rank_equals_plain_row_number(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from rankdex.operators.ranking import cap_order, ranked
+
+    rng = random.Random(7)
+    rows = []
+    for day in (2, 3, 4):
+        n = 3000 if day == 2 else 40
+        for i in range(n):
+            cap = None if rng.random() < 0.05 else float(rng.choice([0, 1, 2, 5, 5, 7, 100, rng.randint(0, 10**6)]))
+            rows.append((f"T{i:05d}", D(2024, 1, day), 1.0, cap))
+    p = panel(spark, rows)
+    want = p.withColumn("rank", F.row_number().over(Window.partitionBy("date").orderBy(*cap_order())))
+    got = ranked(p, buckets=16)
+    assert sorted(tuple(r) for r in got.select("ticker", "date", "rank").collect()) == sorted(
+        tuple(r) for r in want.select("ticker", "date", "rank").collect()
+    )
