@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankdex.operators import analytics, audits, index, market, membership, metrics, ranking, trades
+from rankdex.operators import analytics, attribution, audits, index, market, membership, metrics, ranking, trades
 from rankdex.operators.upsert import upsert
 from rankdex.plans import refresh, report
 from rankdex.plans.sql import query_tables as run_sql
@@ -179,6 +179,16 @@ def boundary_watch(spark, data_dir, k=TOP_K, band=10):
     return ranking.boundary_watch(_t(spark, data_dir, "stored_market_data"), k, band)
 
 
+def member_contributions(spark, data_dir, start=HISTORY_START, end=INDEX_END, k=TOP_K):
+    """Each member's term of the day's level change, from the top k of the stored panel."""
+    return attribution.member_contributions(_t(spark, data_dir, "stored_market_data"), start, end, k)
+
+
+def sector_weights(spark, data_dir, start=HISTORY_START, end=INDEX_END, k=TOP_K):
+    """Each sector's member count and share of the level, from the stored panel and the latest quotes."""
+    return attribution.sector_weights(_t(spark, data_dir, "stored_market_data"), parse_quotes(spark, data_dir), start, end, k)
+
+
 # ---- summary figures --------------------------------------------------------------------------
 
 def trading_days(spark, data_dir):

@@ -154,3 +154,35 @@ def test_bucketed_full_rank_equals_plain_row_number(spark):
     assert sorted(tuple(r) for r in got.select("ticker", "date", "rank").collect()) == sorted(
         tuple(r) for r in want.select("ticker", "date", "rank").collect()
     )
+
+
+def test_member_contributions_sum_to_level_change(spark):
+    from rankdex.operators.attribution import member_contributions, sector_weights
+
+    d1, d2, d3 = D(2024, 1, 2), D(2024, 1, 3), D(2024, 1, 4)
+    p = panel(
+        spark,
+        [
+            ("A", d1, 10.0, 9.0), ("B", d1, 20.0, 8.0), ("C", d1, 30.0, 1.0),
+            ("A", d2, 12.0, 9.0), ("C", d2, 33.0, 8.5), ("B", d2, 21.0, 1.0),
+            ("A", d3, None, 9.0), ("B", d3, 24.0, 8.0),
+        ],
+    )
+    rows = member_contributions(p, k=2).collect()
+    got = {(r.date, r.ticker): (r.status, round(r.contribution, 9)) for r in rows}
+    assert got == {
+        (d2, "A"): ("held", 1.0),
+        (d2, "B"): ("removed", -10.0),
+        (d2, "C"): ("added", 16.5),
+        (d3, "A"): ("held", -6.0),
+        (d3, "B"): ("added", 24.0),
+        (d3, "C"): ("removed", -16.5),
+    }
+    by_date = {}
+    for r in rows:
+        by_date[r.date] = by_date.get(r.date, 0.0) + r.contribution
+    assert abs(by_date[d2] - (22.5 - 15.0)) < 1e-9 and abs(by_date[d3] - (24.0 - 22.5)) < 1e-9
+    quotes = spark.createDataFrame([("A", "", "Tech", 1), ("C", "", "Energy", 1)], "ticker string, name string, sector string, market_cap long")
+    shares = {(r.date, r.sector): (r.members, r.level_share) for r in sector_weights(p, quotes, k=2).collect()}
+    assert shares[(d1, "Tech")] == (1, 10.0 / 30.0) and shares[(d1, None)] == (1, 20.0 / 30.0)
+    assert shares[(d3, "Tech")] == (1, 0.0) and shares[(d3, None)] == (1, 1.0)
