@@ -81,7 +81,9 @@ def dedupe_bar_deliveries(spark, data_dir):
 
 
 def quarantine_bad_bars(spark, data_dir):
-    return bar_sources.quarantine_bad_bars(_t(spark, data_dir, "daily_bars"))
+    """Write bar rows failing validity checks to a quarantine table and return it."""
+    store = TableStore(spark, new_run_folder(spark, "quarantine_bad_bars"), {})
+    return store.write("quarantined_bars", bar_sources.quarantine_bad_bars(_t(spark, data_dir, "daily_bars")))
 
 
 def bar_revisions(spark, data_dir):

@@ -134,7 +134,8 @@ def replay_runs(store: TableStore, quote_info: DataFrame, daily_bars: DataFrame,
     start_after = max(as_date(after), last) if (after is not None and last is not None) else (last or after)
     for run_date in weekday_run_dates(daily_bars, start_after, through):
         rolling_refresh(store, quote_info, daily_bars, run_date, k, window_days)
-        store.commit(run_date)
+        store.record_runs([run_date])
+        store.commit(run_date, tables=[*STORED_KEYS, "_runs"])
     return store.read("index_values")
 
 
@@ -164,7 +165,8 @@ def replay_batch(store: TableStore, quote_info: DataFrame, daily_bars: DataFrame
     iv = store.write("index_values", state["index_values"])
     comp = store.write("daily_composition", state["daily_composition"])
     store.write("composition_changes", upsert(stored["composition_changes"], composition_changes(comp), ["date"]))
-    store.commit(run_dates[-1])
+    store.record_runs(run_dates)
+    store.commit(run_dates[-1], tables=[*STORED_KEYS, "_runs"])
     return iv
 
 

@@ -128,6 +128,21 @@ class TableStore:
         self.schemas["_commits"] = "table_name string, version int, last_run date, batch_id long"
         self.write("_commits", self.spark.createDataFrame(rows, self.schemas["_commits"]).coalesce(1))
 
+    def record_runs(self, run_dates) -> None:
+        """Write the completed run dates (all earlier ones plus these) as the next _runs version.
+
+        The list becomes authoritative only with the next commit that names it.
+        """
+        self.schemas["_runs"] = "run_date date"
+        done = self.read_committed("_runs") if "_runs" in {r["table_name"] for r in self._commit_rows()} else None
+        new = self.spark.createDataFrame([(d,) for d in run_dates], "run_date date")
+        self.write("_runs", (new if done is None else done.unionByName(new)).distinct().coalesce(1))
+
+    def completed_runs(self) -> DataFrame:
+        """Every run date recorded by the latest commit."""
+        self.schemas.setdefault("_runs", "run_date date")
+        return self.read_committed("_runs")
+
     def last_batch(self) -> int | None:
         """Id of the last stream micro-batch whose results were published."""
         ids = [r["batch_id"] for r in self._commit_rows() if r["batch_id"] is not None]

@@ -42,6 +42,7 @@ def test_batch_replay_equals_run_by_run(spark, seeded, after, through, k):
         want = [tuple(r) for r in loop.read(name).collect()]
         assert not compare_rows(got, want), name
     assert batch.last_completed_run() == loop.last_completed_run()
+    assert sorted(r[0] for r in batch.completed_runs().collect()) == sorted(r[0] for r in loop.completed_runs().collect())
 
 
 def test_uncommitted_writes_are_ignored_and_rerun_changes_nothing(spark):
