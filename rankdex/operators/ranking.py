@@ -37,7 +37,7 @@ def ranked(panel: DataFrame, buckets: int = RANK_BUCKETS) -> DataFrame:
     """Every panel row with rank = its exact position on its date, from 1."""
     cap = F.col("market_cap")
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = panel.groupBy("date").agg(F.percentile_approx("market_cap", probs, 1000).alias("_cuts"))
+    cuts = panel.groupBy("date").agg(F.percentile_approx("market_cap", probs, 200).alias("_cuts"))
     # Bucket 0 holds the largest caps; NULL caps go last.
     bucket = F.when(cap.isNull(), F.lit(buckets)).otherwise(
         F.size(F.filter(F.array_distinct("_cuts"), lambda c: c > cap))
