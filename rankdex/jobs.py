@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankdex.operators import analytics, attribution, audits, index, market, membership, metrics, ranking, trades
-from rankdex.operators.upsert import upsert
 from rankdex.plans import refresh, report
 from rankdex.plans.sql import query_tables as run_sql
 from rankdex.plans.store import TableStore, new_run_folder

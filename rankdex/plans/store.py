@@ -18,7 +18,6 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rankdex.schemas import STORED_SCHEMAS, conform
 
