@@ -1,8 +1,11 @@
 """Intraday trade prints: one row per print_id, eligibility and quarantine checks.
 
-Copies of a print share its print_id and are identical rows. Filters run
-before deduplication, so only rows that matter are shuffled; the dedup is a
-hash aggregate on print_id, whose map-side combine collapses copies early.
+Copies of a print share its print_id and are identical rows, so ``distinct``
+over the columns a job needs removes them exactly. It plans as a keys-only
+hash aggregate whose map-side combine collapses copies before the shuffle;
+a dedup keyed on print_id alone would carry the string columns in sort-based
+aggregate buffers. Filters run before the dedup, so only rows that matter are
+shuffled.
 """
 
 from __future__ import annotations
@@ -33,8 +36,8 @@ def eligible(df: DataFrame) -> Column:
 
 
 def distinct_prints(prints: DataFrame) -> DataFrame:
-    """One row per print_id (copies are identical)."""
-    return prints.dropDuplicates(["print_id"])
+    """One row per print_id: copies of a print are identical rows."""
+    return prints.distinct()
 
 
 def eligible_prints(prints: DataFrame) -> DataFrame:
@@ -58,7 +61,7 @@ def quarantine_bad_prints(prints: DataFrame) -> DataFrame:
     flagged = prints.select("print_id", "ticker", "ts", F.array_compact(checks).alias("reasons")).where(
         F.size("reasons") > 0
     )
-    return flagged.dropDuplicates(["print_id"])
+    return distinct_prints(flagged)
 
 
 PRINT_COLUMNS = ["print_id", "ticker", "ts", "price", "size", "venue", "cond", "received_at", "trade_date"]
