@@ -40,8 +40,8 @@ shares AS (
     FROM quotes q JOIN last_close l USING (ticker)
 ),
 panel AS (
-    SELECT h.ticker, h.date, round_even(h.close, 2) AS price,
-           CAST(trunc(round_even(h.close, 2) * s.shares) AS DOUBLE) AS market_cap
+    SELECT h.ticker, h.date, round_even(CAST(CAST(h.close AS VARCHAR) AS DECIMAL(38, 12)), 2)::DOUBLE AS price,
+           CAST(trunc(round_even(CAST(CAST(h.close AS VARCHAR) AS DECIMAL(38, 12)), 2)::DOUBLE * s.shares) AS DOUBLE) AS market_cap
     FROM history h JOIN shares s USING (ticker)
 )
 SELECT * FROM panel
