@@ -190,6 +190,11 @@ def sector_weights(spark, data_dir, start=HISTORY_START, end=INDEX_END, k=TOP_K)
     return attribution.sector_weights(_t(spark, data_dir, "stored_market_data"), parse_quotes(spark, data_dir), start, end, k)
 
 
+def return_averaged_index(spark, data_dir, start=HISTORY_START, end=INDEX_END, k=TOP_K):
+    """A base-100 index chaining the mean one-day return of each day's top-k members."""
+    return attribution.return_averaged_index(_t(spark, data_dir, "stored_market_data"), start, end, k)
+
+
 # ---- summary figures --------------------------------------------------------------------------
 
 def trading_days(spark, data_dir):

@@ -75,3 +75,44 @@ def sector_weights(panel: DataFrame, quotes: DataFrame, start=None, end=None, k:
     return per.select(
         "date", "sector", "members", F.when(level != 0, F.col("_part") / level).alias("level_share")
     )
+
+
+def return_averaged_index(panel: DataFrame, start=None, end=None, k: int = 100, base: float = 100.0) -> DataFrame:
+    """An index that chains the mean one-day return of each day's members.
+
+    On each index date after the first, every top-k member with a price on
+    that date and on the previous index date contributes r = price / prev - 1
+    (a previous price of 0 or NULL gives no return). The level starts at
+    `base` and moves by (1 + mean r); dates without any return keep the level.
+    Unlike the price-mean level it does not jump when membership changes.
+    The chain is a running sum of log(1 + mean r) over one row per date.
+    Columns: date, members_with_return, mean_return (percent), level.
+    """
+    p = panel.select("ticker", "date", "price", "market_cap")
+    if start is not None:
+        p = p.where(F.col("date") >= F.lit(start).cast("date"))
+    if end is not None:
+        p = p.where(F.col("date") <= F.lit(end).cast("date"))
+    members = top_k_per_day(p, k).select("date", "ticker")
+    cal = trading_calendar(members)
+    prices = p.select("ticker", F.col("date").alias("prev_date"), F.col("price").alias("prev_price"))
+    joined = members.join(cal, "date").join(p.select("ticker", "date", "price"), ["ticker", "date"]).join(
+        prices, ["ticker", "prev_date"], "left"
+    )
+    r = F.when(F.col("prev_price") > 0, F.col("price") / F.col("prev_price") - 1)
+    daily = joined.groupBy("date").agg(F.count(r).alias("members_with_return"), F.avg(r).alias("_r"))
+    days = cal.select("date").join(daily, "date", "left")
+    # A mean return of -100% or worse wipes the level out; later dates stay at 0.
+    growth = F.when(F.col("_r") > -1, F.log1p("_r"))
+    running = F.sum(F.coalesce(growth, F.lit(0.0))).over(
+        Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    wiped = F.max(F.when(F.col("_r") <= -1, F.lit(1))).over(
+        Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return days.select(
+        "date",
+        F.coalesce("members_with_return", F.lit(0)).alias("members_with_return"),
+        (F.col("_r") * 100).alias("mean_return"),
+        F.when(wiped.isNotNull(), F.lit(0.0)).otherwise(F.lit(base) * F.exp(running)).alias("level"),
+    )

@@ -186,3 +186,41 @@ def test_member_contributions_sum_to_level_change(spark):
     shares = {(r.date, r.sector): (r.members, r.level_share) for r in sector_weights(p, quotes, k=2).collect()}
     assert shares[(d1, "Tech")] == (1, 10.0 / 30.0) and shares[(d1, None)] == (1, 20.0 / 30.0)
     assert shares[(d3, "Tech")] == (1, 0.0) and shares[(d3, None)] == (1, 1.0)
+
+
+def test_return_averaged_index_against_brute_force(spark):
+    import math
+    import random
+
+    from rankdex.operators.attribution import return_averaged_index
+
+    rng = random.Random(3)
+    days = [D(2024, 1, d) for d in (2, 3, 4, 5, 8, 9)]
+    rows = []
+    for d in days:
+        for t in ["A", "B", "C", "D", "E"]:
+            if rng.random() < 0.85:
+                price = None if rng.random() < 0.1 else round(rng.uniform(0, 50), 2)
+                rows.append((t, d, price, float(rng.randint(0, 9))))
+    k = 3
+    got = {r.date: r for r in return_averaged_index(panel(spark, rows), k=k).collect()}
+
+    by_day = {}
+    for t, d, price, cap in rows:
+        by_day.setdefault(d, []).append((t, price, cap))
+    present = [d for d in days if d in by_day]
+    level, prev_day = 100.0, None
+    for d in present:
+        ranked_rows = sorted(by_day[d], key=lambda x: (-x[2], x[0]))[:k]
+        rets = []
+        if prev_day is not None:
+            prev_prices = {t: p for t, p, _ in by_day[prev_day]}
+            for t, p, _ in ranked_rows:
+                q = prev_prices.get(t)
+                if p is not None and q is not None and q > 0:
+                    rets.append(p / q - 1)
+        if rets:
+            level *= 1 + sum(rets) / len(rets)
+        assert got[d].members_with_return == len(rets)
+        assert math.isclose(got[d].level, level, rel_tol=1e-9, abs_tol=1e-9)
+        prev_day = d
