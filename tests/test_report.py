@@ -60,3 +60,34 @@ def test_query_tables_runs_caller_sql(spark):
     df = jobs.query_tables(spark, data, "SELECT count(*) AS n FROM stored_changes")
     assert df.columns == ["n"] and df.first().n == spark.read.parquet(f"{data}/stored_changes.parquet").count()
     assert query_tables(spark, {"t": df}, "SELECT n + 1 AS m FROM t").first().m == df.first().n + 1
+
+
+def test_full_refresh_run_builds_tables_and_report(spark):
+    from rankdex.plans import refresh
+    from rankdex.plans.store import TableStore
+
+    data = scale_dir("sf0.01")
+    qi = spark.read.parquet(f"{data}/quote_info.parquet")
+    bars = spark.read.parquet(f"{data}/daily_bars.parquet")
+    root = tempfile.mkdtemp(prefix="full-")
+    store = TableStore(spark, f"{root}/tables")
+    tables = refresh.full_refresh_run(store, qi, bars, dt.date(2025, 1, 2))
+    assert set(tables) == {"stocks", "market_data", "index_values", "daily_composition", "composition_changes"}
+    iv = tables["index_values"].collect()
+    assert iv and all(dt.date(2024, 12, 3) <= r.date <= dt.date(2025, 1, 2) for r in iv)
+    assert min(r.date for r in iv) == min(r.date for r in tables["market_data"].collect())
+    counts = {
+        r.dataset: r.rows_written
+        for r in report.export_report(
+            spark, tables["index_values"], tables["daily_composition"], tables["composition_changes"], f"{root}/report"
+        ).collect()
+    }
+    assert counts["index_performance"] == len(iv)
+    via_job = sorted(tuple(r) for r in jobs.full_refresh_run(spark, data).collect())
+    direct = sorted(
+        tuple(r)
+        for r in report.summary_report(
+            tables["index_values"], tables["daily_composition"], tables["composition_changes"]
+        ).collect()
+    )
+    assert via_job == direct and via_job[0][1] == "Total Trading Days"
