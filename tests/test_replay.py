@@ -59,3 +59,14 @@ def test_uncommitted_writes_are_ignored_and_rerun_changes_nothing(spark):
     again = refresh.replay_batch(store, qi, bars, dt.date(2024, 10, 31), through, 5)
     assert sorted(tuple(r) for r in again.collect()) == first_rows
     assert store.last_completed_run() == dt.date(2024, 11, 8)
+
+
+def test_rolling_refresh_twice_leaves_same_tables(spark):
+    data = scale_dir("odd")
+    qi, bars = spark.read.parquet(f"{data}/quote_info.parquet"), spark.read.parquet(f"{data}/daily_bars.parquet")
+    store = _seeded(spark, data)
+    refresh.rolling_refresh(store, qi, bars, dt.date(2024, 11, 15))
+    first = {name: sorted(map(tuple, store.read(name).collect()), key=repr) for name in TABLES}
+    refresh.rolling_refresh(store, qi, bars, dt.date(2024, 11, 15))
+    for name in TABLES:
+        assert sorted(map(tuple, store.read(name).collect()), key=repr) == first[name], name
