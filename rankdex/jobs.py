@@ -456,10 +456,10 @@ def streaming_daily_close(spark, data_dir):
     from rankdex.streaming import closes
 
     root = new_run_folder(spark, "streaming_daily_close")
-    store = closes.closes_store(spark, f"{root}/tables")
-    query = closes.start_daily_close(stream_table(spark, data_dir, "trade_prints"), store, f"{root}/checkpoint")
+    state = closes.CloseState(spark, f"{root}/closes")
+    query = closes.start_daily_close(stream_table(spark, data_dir, "trade_prints"), state, f"{root}/checkpoint")
     query.awaitTermination()
-    return closes.daily_closes(store)
+    return closes.daily_closes(state)
 
 
 def streaming_bar_ingest(spark, data_dir):

@@ -7,6 +7,8 @@ identical rows, so they share received_at, and the 48-hour watermark keeps
 every print_id long enough to catch any resend. Each micro-batch is
 aggregated per (ticker, UTC date) and merged into the state table, which
 keeps the (ts, print_id) of the close so later prints compare correctly.
+Only the trade-date partitions a batch touches are rewritten (see
+CloseState), so a batch costs its own size plus those dates' state.
 """
 
 from __future__ import annotations
@@ -14,22 +16,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankdex.plans.store import TableStore
 from rankdex.sources.prints import eligible
 from rankdex.functions.dates import utc_date
 from rankdex.functions.numeric import time_then_id_key
-from rankdex.streaming.merge import exactly_once, run_stream
+from rankdex.streaming.merge import run_stream
 
-CLOSES_TABLE = "daily_closes"
 CLOSES_STATE = (
     "ticker string, date date, close_ts timestamp, close_print_id long, close double, volume long, prints long"
 )
 
 
-def closes_store(spark, root: str) -> TableStore:
-    return TableStore(spark, root, {CLOSES_TABLE: CLOSES_STATE})
-
-
 def eligible_stream(prints: DataFrame, resend_window: str = "48 hours") -> DataFrame:
     """Eligible prints, each print_id once across the whole stream."""
     return (
@@ -62,15 +58,81 @@ def merge_partials(state: DataFrame, partials: DataFrame) -> DataFrame:
     )
 
 
-def start_daily_close(prints: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True):
-    """Stream prints into the store's daily_closes table (one row per ticker and UTC date)."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_partials(store.read_committed(CLOSES_TABLE), batch_partials(batch))
-        store.write(CLOSES_TABLE, merged)
-
-    return run_stream(eligible_stream(prints), exactly_once(store, [CLOSES_TABLE], apply), checkpoint, available_now)
-
-
-def daily_closes(store: TableStore) -> DataFrame:
-    return store.read_committed(CLOSES_TABLE).select("ticker", "date", "close", "volume", "prints")
+class CloseState:
+    """The per-(ticker, date) state table, partitioned by trade date, under one root folder.
+
+    A micro-batch rewrites only the date partitions its prints touch, using
+    dynamic partition overwrite. Every row of a rewritten partition records
+    the batch id that rewrote it, and a partition that already carries the
+    batch id is kept as it is. A batch that Spark replays after a failure,
+    even one that stopped half-way through its overwrite, therefore changes
+    no partition twice. Merged partitions are staged in a batch folder first,
+    because Spark does not overwrite a path it is reading.
+    """
+
+    def __init__(self, spark, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.path = f"{self.root}/state"
+        jvm = spark.sparkContext._jvm
+        self._jpath = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._jpath(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _exists(self) -> bool:
+        return self._fs.exists(self._jpath(self.path))
+
+    def state(self) -> DataFrame:
+        if not self._exists():
+            return self.spark.createDataFrame([], CLOSES_STATE + ", applied_batch long")
+        return self.spark.read.parquet(self.path).select(*_state_columns(), "applied_batch")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        partials = batch_partials(batch)
+        dates = [r[0] for r in partials.select("date").distinct().collect()]
+        if not dates:
+            return
+        current = self.state().where(F.col("date").isin(dates))
+        applied = current.groupBy("date").agg(F.max("applied_batch").alias("_b")).where(F.col("_b") >= batch_id)
+        pending = partials.join(applied.select("date"), "date", "left_anti")
+        merged = merge_partials(current.join(applied.select("date"), "date", "left_anti").drop("applied_batch"), pending)
+        out = merged.withColumn("applied_batch", F.lit(batch_id).cast("long"))
+        staging = f"{self.root}/staging/batch-{batch_id:012d}"
+        out.write.mode("overwrite").parquet(staging)
+        (
+            self.spark.read.parquet(staging)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("date")
+            .parquet(self.path)
+        )
+
+    def mark_done(self, batch_id: int) -> None:
+        self._fs.create(self._jpath(f"{self.root}/_batches/{batch_id:012d}"), True).close()
+
+    def last_batch(self) -> int | None:
+        folder = self._jpath(f"{self.root}/_batches")
+        if not self._fs.exists(folder):
+            return None
+        ids = [int(st.getPath().getName()) for st in self._fs.listStatus(folder) if st.getPath().getName().isdigit()]
+        return max(ids) if ids else None
+
+
+def _state_columns() -> list[str]:
+    return [c.split(" ")[0] for c in CLOSES_STATE.split(", ")]
+
+
+def start_daily_close(prints: DataFrame, state: CloseState, checkpoint: str, available_now: bool = True):
+    """Stream prints into the partitioned daily-close state (one row per ticker and UTC date)."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        done = state.last_batch()
+        if done is not None and batch_id <= done:
+            return
+        state.apply(batch, batch_id)
+        state.mark_done(batch_id)
+
+    return run_stream(eligible_stream(prints), run, checkpoint, available_now)
+
+
+def daily_closes(state: CloseState) -> DataFrame:
+    return state.state().select("ticker", "date", "close", "volume", "prints")

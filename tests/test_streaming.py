@@ -56,13 +56,13 @@ def test_daily_close_stream_restart_matches_batch(spark):
     src = os.path.join(data, "trade_prints.parquet")
     paths, landing = _split_delivery(src, "received_at", 6)
     root = tempfile.mkdtemp(prefix="closes-")
-    store = stream_closes.closes_store(spark, f"{root}/tables")
+    state = stream_closes.CloseState(spark, f"{root}/closes")
     _move_in(paths[:3], landing)
-    stream_closes.start_daily_close(_stream(spark, landing, src, 1), store, f"{root}/ckpt").awaitTermination()
-    assert store.last_batch() >= 2
+    stream_closes.start_daily_close(_stream(spark, landing, src, 1), state, f"{root}/ckpt").awaitTermination()
+    assert state.last_batch() >= 2
     _move_in(paths[3:], landing)
-    stream_closes.start_daily_close(_stream(spark, landing, src, 2), store, f"{root}/ckpt").awaitTermination()
-    got = [tuple(r) for r in stream_closes.daily_closes(store).collect()]
+    stream_closes.start_daily_close(_stream(spark, landing, src, 2), state, f"{root}/ckpt").awaitTermination()
+    got = [tuple(r) for r in stream_closes.daily_closes(state).collect()]
     want = [tuple(r) for r in jobs.daily_close_from_prints(spark, data).collect()]
     assert not compare_rows(got, want)
 
@@ -102,13 +102,14 @@ def test_index_refresh_stream_matches_batch(spark):
 def test_replayed_batch_is_not_applied_twice(spark):
     data = scale_dir("sf0.001")
     prints = spark.read.parquet(os.path.join(data, "trade_prints.parquet"))
-    root = tempfile.mkdtemp(prefix="replay-")
-    store = stream_closes.closes_store(spark, f"{root}/tables")
-    partials = stream_closes.batch_partials(prints.where(stream_closes.eligible(prints)).dropDuplicates(["print_id"]))
-    for _ in range(2):
-        if store.last_batch() is None:
-            store.write(stream_closes.CLOSES_TABLE, stream_closes.merge_partials(store.read_committed(stream_closes.CLOSES_TABLE), partials))
-            store.commit(tables=[stream_closes.CLOSES_TABLE], batch_id=0)
-    got = [tuple(r) for r in stream_closes.daily_closes(store).collect()]
+    eligible = prints.where(stream_closes.eligible(prints)).distinct()
+    early = eligible.where("received_at < timestamp'2024-01-01 00:00:00'")
+    late = eligible.where("received_at >= timestamp'2024-01-01 00:00:00'")
+    state = stream_closes.CloseState(spark, tempfile.mkdtemp(prefix="replay-"))
+    state.apply(early, 0)
+    # The second batch is applied, then replayed as after a failure before its batch was marked done.
+    state.apply(late, 1)
+    state.apply(late, 1)
+    got = [tuple(r) for r in stream_closes.daily_closes(state).collect()]
     want = [tuple(r) for r in jobs.daily_close_from_prints(spark, data).collect()]
     assert not compare_rows(got, want)
