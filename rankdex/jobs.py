@@ -467,10 +467,10 @@ def streaming_bar_ingest(spark, data_dir):
     from rankdex.streaming import bars
 
     root = new_run_folder(spark, "streaming_bar_ingest")
-    store = bars.bar_store(spark, f"{root}/tables")
-    query = bars.start_bar_ingest(stream_table(spark, data_dir, "daily_bars"), store, f"{root}/checkpoint")
+    state = bars.BarState(spark, f"{root}/current")
+    query = bars.start_bar_ingest(stream_table(spark, data_dir, "daily_bars"), state, f"{root}/checkpoint")
     query.awaitTermination()
-    return bars.current_bars(store)
+    return bars.current_bars(state)
 
 
 def streaming_index_refresh(spark, data_dir, k=TOP_K):

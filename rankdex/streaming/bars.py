@@ -1,43 +1,69 @@
-"""Keep the current daily bars up to date as bar deliveries stream in."""
+"""Keep the current daily bars up to date as bar deliveries stream in.
+
+The bars table is partitioned by bar date. A micro-batch rewrites only the
+date partitions its deliveries touch (dynamic partition overwrite), keeping
+per exact (ticker, date) the delivery with the greatest fetched_at. Taking a
+maximum is idempotent and order-independent, so deliveries may arrive in any
+batch sizes, a late older delivery never replaces a newer one, and a batch
+replayed after a failure, even half-way through its overwrite, ends in the
+same table.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rankdex.plans.store import TableStore
 from rankdex.schemas import DAILY_BARS
 from rankdex.sources.bars import dedupe_bar_deliveries
-from rankdex.streaming.merge import exactly_once, run_stream
+from rankdex.streaming.merge import run_stream
 
-BARS_TABLE = "bars"
+BAR_COLUMNS = [c.split(" ")[0] for c in DAILY_BARS.split(", ")]
 
 
 def merge_deliveries(current: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Keep, per exact (ticker, date), the delivery with the greatest fetched_at.
-
-    Taking a maximum is order-independent, so deliveries may arrive in any
-    batch sizes and a late, older delivery never replaces a newer one.
-    """
-    return dedupe_bar_deliveries(current.unionByName(deliveries.select(*current.columns)))
-
-
-def bar_store(spark, root: str) -> TableStore:
-    return TableStore(spark, root, {BARS_TABLE: DAILY_BARS})
-
-
-def apply_bar_batch(store: TableStore, batch: DataFrame) -> DataFrame:
-    merged = merge_deliveries(store.read_committed(BARS_TABLE), batch)
-    return store.write(BARS_TABLE, merged)
-
-
-def start_bar_ingest(deliveries: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True):
-    """Stream bar deliveries into the store's bars table."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_bar_batch(store, batch)
-
-    return run_stream(deliveries, exactly_once(store, [BARS_TABLE], apply), checkpoint, available_now)
-
-
-def current_bars(store: TableStore) -> DataFrame:
-    return store.read_committed(BARS_TABLE).select(*[c.split(" ")[0] for c in DAILY_BARS.split(", ")])
+    """Keep, per exact (ticker, date), the delivery with the greatest fetched_at."""
+    return dedupe_bar_deliveries(current.select(*BAR_COLUMNS).unionByName(deliveries.select(*BAR_COLUMNS)))
+
+
+class BarState:
+    """Current bars under one root folder, partitioned by date and merged a batch at a time."""
+
+    def __init__(self, spark, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.path = f"{self.root}/bars"
+        jvm = spark.sparkContext._jvm
+        self._jpath = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._jpath(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def bars(self) -> DataFrame:
+        if not self._fs.exists(self._jpath(self.path)):
+            return self.spark.createDataFrame([], DAILY_BARS)
+        return self.spark.read.parquet(self.path).select(*BAR_COLUMNS)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        latest = dedupe_bar_deliveries(batch.select(*BAR_COLUMNS))
+        dates = [r[0] for r in latest.select("date").distinct().collect()]
+        if not dates:
+            return
+        merged = merge_deliveries(self.bars().where(F.col("date").isin(dates)), latest)
+        # Spark does not overwrite a path it is reading, so the merged partitions are staged first.
+        staging = f"{self.root}/staging/batch-{batch_id:012d}"
+        merged.write.mode("overwrite").parquet(staging)
+        (
+            self.spark.read.parquet(staging)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("date")
+            .parquet(self.path)
+        )
+
+
+def start_bar_ingest(deliveries: DataFrame, state: BarState, checkpoint: str, available_now: bool = True):
+    """Stream bar deliveries into the partitioned current-bars table."""
+    return run_stream(deliveries, state.apply, checkpoint, available_now)
+
+
+def current_bars(state: BarState) -> DataFrame:
+    return state.bars()

@@ -72,12 +72,14 @@ def test_bar_ingest_stream_restart_matches_dedupe(spark):
     src = os.path.join(data, "daily_bars.parquet")
     paths, landing = _split_delivery(src, "fetched_at", 5)
     root = tempfile.mkdtemp(prefix="bars-")
-    store = stream_bars.bar_store(spark, f"{root}/tables")
+    state = stream_bars.BarState(spark, f"{root}/current")
     _move_in(paths[:2], landing)
-    stream_bars.start_bar_ingest(_stream(spark, landing, src, 1), store, f"{root}/ckpt").awaitTermination()
+    stream_bars.start_bar_ingest(_stream(spark, landing, src, 1), state, f"{root}/ckpt").awaitTermination()
     _move_in(paths[2:], landing)
-    stream_bars.start_bar_ingest(_stream(spark, landing, src, 1), store, f"{root}/ckpt").awaitTermination()
-    got = [tuple(r) for r in stream_bars.current_bars(store).collect()]
+    stream_bars.start_bar_ingest(_stream(spark, landing, src, 1), state, f"{root}/ckpt").awaitTermination()
+    # A batch replayed after a failure leaves the table as it is.
+    state.apply(spark.read.parquet(paths[-1]), 99)
+    got = [tuple(r) for r in stream_bars.current_bars(state).collect()]
     want = [tuple(r) for r in jobs.dedupe_bar_deliveries(spark, data).collect()]
     assert not compare_rows(got, want)
 
