@@ -1,7 +1,7 @@
 """Keep the current daily bars up to date as bar deliveries stream in.
 
-The bars table is partitioned by bar date. A micro-batch rewrites only the
-date partitions its deliveries touch (dynamic partition overwrite), keeping
+The bars table is partitioned by bar month. A micro-batch rewrites only the
+month partitions its deliveries touch (dynamic partition overwrite), keeping
 per exact (ticker, date) the delivery with the greatest fetched_at. Taking a
 maximum is idempotent and order-independent, so deliveries may arrive in any
 batch sizes, a late older delivery never replaces a newer one, and a batch
@@ -21,6 +21,11 @@ from rankdex.streaming.merge import run_stream
 BAR_COLUMNS = [c.split(" ")[0] for c in DAILY_BARS.split(", ")]
 
 
+def month_key(d):
+    """Partition key of a date: yyyymm as an integer."""
+    return (F.year(d) * 100 + F.month(d)).cast("int")
+
+
 def merge_deliveries(current: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Keep, per exact (ticker, date), the delivery with the greatest fetched_at."""
     return dedupe_bar_deliveries(current.select(*BAR_COLUMNS).unionByName(deliveries.select(*BAR_COLUMNS)))
@@ -44,10 +49,13 @@ class BarState:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         latest = dedupe_bar_deliveries(batch.select(*BAR_COLUMNS))
-        dates = [r[0] for r in latest.select("date").distinct().collect()]
-        if not dates:
+        months = [r[0] for r in latest.select(month_key(F.col("date"))).distinct().collect()]
+        if not months:
             return
-        merged = merge_deliveries(self.bars().where(F.col("date").isin(dates)), latest)
+        current = self.bars()
+        if self._fs.exists(self._jpath(self.path)):
+            current = self.spark.read.parquet(self.path).where(F.col("month").isin(months)).select(*BAR_COLUMNS)
+        merged = merge_deliveries(current, latest).withColumn("month", month_key(F.col("date")))
         # Spark does not overwrite a path it is reading, so the merged partitions are staged first.
         staging = f"{self.root}/staging/batch-{batch_id:012d}"
         merged.write.mode("overwrite").parquet(staging)
@@ -55,7 +63,7 @@ class BarState:
             self.spark.read.parquet(staging)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date")
+            .partitionBy("month")
             .parquet(self.path)
         )
 

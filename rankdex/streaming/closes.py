@@ -7,7 +7,7 @@ identical rows, so they share received_at, and the 48-hour watermark keeps
 every print_id long enough to catch any resend. Each micro-batch is
 aggregated per (ticker, UTC date) and merged into the state table, which
 keeps the (ts, print_id) of the close so later prints compare correctly.
-Only the trade-date partitions a batch touches are rewritten (see
+Only the trade-month partitions a batch touches are rewritten (see
 CloseState), so a batch costs its own size plus those dates' state.
 """
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from rankdex.sources.prints import eligible
 from rankdex.functions.dates import utc_date
 from rankdex.functions.numeric import time_then_id_key
+from rankdex.streaming.bars import month_key
 from rankdex.streaming.merge import run_stream
 
 CLOSES_STATE = (
@@ -59,9 +60,9 @@ def merge_partials(state: DataFrame, partials: DataFrame) -> DataFrame:
 
 
 class CloseState:
-    """The per-(ticker, date) state table, partitioned by trade date, under one root folder.
+    """The per-(ticker, date) state table, partitioned by trade month, under one root folder.
 
-    A micro-batch rewrites only the date partitions its prints touch, using
+    A micro-batch rewrites only the month partitions its prints touch, using
     dynamic partition overwrite. Every row of a rewritten partition records
     the batch id that rewrote it, and a partition that already carries the
     batch id is kept as it is. A batch that Spark replays after a failure,
@@ -86,23 +87,34 @@ class CloseState:
             return self.spark.createDataFrame([], CLOSES_STATE + ", applied_batch long")
         return self.spark.read.parquet(self.path).select(*_state_columns(), "applied_batch")
 
+    def _partitions(self, months: list[int]) -> DataFrame:
+        """State rows of the given month partitions only (partition pruning), with their month."""
+        if not self._exists():
+            return self.spark.createDataFrame([], CLOSES_STATE + ", applied_batch long, month int")
+        return self.spark.read.parquet(self.path).where(F.col("month").isin(months)).select(
+            *_state_columns(), "applied_batch", "month"
+        )
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        partials = batch_partials(batch)
-        dates = [r[0] for r in partials.select("date").distinct().collect()]
-        if not dates:
+        partials = batch_partials(batch).withColumn("month", month_key(F.col("date")))
+        months = [r[0] for r in partials.select("month").distinct().collect()]
+        if not months:
             return
-        current = self.state().where(F.col("date").isin(dates))
-        applied = current.groupBy("date").agg(F.max("applied_batch").alias("_b")).where(F.col("_b") >= batch_id)
-        pending = partials.join(applied.select("date"), "date", "left_anti")
-        merged = merge_partials(current.join(applied.select("date"), "date", "left_anti").drop("applied_batch"), pending)
-        out = merged.withColumn("applied_batch", F.lit(batch_id).cast("long"))
+        current = self._partitions(months)
+        applied = current.groupBy("month").agg(F.max("applied_batch").alias("_b")).where(F.col("_b") >= batch_id)
+        pending = partials.join(applied.select("month"), "month", "left_anti").drop("month")
+        todo = current.join(applied.select("month"), "month", "left_anti").drop("month", "applied_batch")
+        merged = merge_partials(todo, pending)
+        out = merged.withColumn("applied_batch", F.lit(batch_id).cast("long")).withColumn(
+            "month", month_key(F.col("date"))
+        )
         staging = f"{self.root}/staging/batch-{batch_id:012d}"
         out.write.mode("overwrite").parquet(staging)
         (
             self.spark.read.parquet(staging)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date")
+            .partitionBy("month")
             .parquet(self.path)
         )
 
