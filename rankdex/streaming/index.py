@@ -2,7 +2,7 @@
 
 Shares follow each ticker's latest close, so a late or revised bar can move
 every earlier level of that ticker and the top k of any date. Each batch is
-merged into the current bars (only the touched date partitions are
+merged into the current bars (only the touched month partitions are
 rewritten); the series is then recomputed from all current bars and the
 quotes and published as a new version of the index table with the batch id,
 so a replayed batch is skipped once published.
