@@ -25,8 +25,16 @@ _VERSION = re.compile(r"^v(\d{8})$")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as named by spark.checkpoint.dir."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The cluster's shared folder for written tables.
+
+    spark.checkpoint.dir when the session names one, else the session's
+    warehouse folder (spark.sql.warehouse.dir), where managed tables live.
+    """
+    folder = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir", None)
+    )
     if not folder:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
     return folder.rstrip("/")
