@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from rankdex import jobs
 from rankdex.reference_sql import statements
 from tests.support import compare_rows, duck, scale_dir
 
-SCALES = ["sf0.01", "odd"]
+# The larger scale runs when RANKDEX_TEST_LARGE is set (it takes several minutes).
+SCALES = ["sf0.01", "odd"] + (["sf0.1"] if os.environ.get("RANKDEX_TEST_LARGE") else [])
 CASES = sorted(statements())
 
 
