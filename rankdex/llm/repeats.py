@@ -197,7 +197,8 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     found = saved(texts.select("id", "text_hash", "text").mapInArrow(
         lambda batches: _pieces(batches, length),
         "id long, text_hash long, anchor long, piece long, start long, size int, lead int"), "pieces")
-    again = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Written first: Spark can then split a common anchor's rows over several tasks of the join.
+    again = saved(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors")
     places = saved(found.join(again, "anchor"), "repeated-anchors")
 
     first = F.min(F.struct("id", "text_hash", "start", "size", "lead")).alias("at")
