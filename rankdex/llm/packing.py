@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,48 +27,79 @@ CAPACITY = 4096
 END_ID = 2
 #: Ranks within a length are counted in parts of about this many pieces.
 RANK_PART = 100_000
+#: Text tokenized at once; the more, the fewer words are looked up again.
+SLICE_BYTES = 8 << 20
 #: ASCII marks that the tokenizer always splits off a word's end as one token run.
 _MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
+@lru_cache(maxsize=1)
+def tokenizer_for(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker, so that words are learned once."""
+    return WordTokenizer(path)
+
+
 class WordTokenizer:
     """Token ids of whole texts, put together from the ids of their distinct words.
 
-    Holds for tokenizers that never join text across white space. Known words
-    are kept, up to `limit` of them.
+    Holds for tokenizers that never join text across white space. Words and
+    their stems are kept between calls, up to `limit` of each.
     """
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
+        self.model = self.tokenizer.model
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.words: dict[bytes, bytes] = {}
+        self.stems: dict[bytes, bytes] = {b"": b""}
         self.limit = limit
 
     def _learn(self, words: list[bytes]) -> None:
-        for start in range(0, len(words), 10_000):
-            part = words[start : start + 10_000]
-            for word, code in zip(part, self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
-                self.known[word] = np.array(code.ids, "<u4").tobytes()
-
-    def _plain(self, word: bytes) -> tuple[bytes, bytes]:
-        """A word without the marks after its last letter, and those marks; the tokenizer splits there too."""
-        stem = word.rstrip(_MARKS)
-        if stem.isalpha():
-            return stem.lower(), word[len(stem) :]
-        return (stem, word[len(stem) :]) if stem.decode()[-1:].isalpha() else (word, b"")
+        """Adds the ids of new words.
+
+        The tokenizer always splits between a word's last letter and the marks
+        after it. What stands before, if only ASCII letters, needs no other
+        step of it than lower case and its model.
+        """
+        if len(self.words) > self.limit:
+            self.words.clear()
+        if len(self.stems) > self.limit:
+            self.stems = {b"": b""}
+        stems, tokenize, rest = self.stems, self.model.tokenize, []
+        for word in words:
+            stem = word.rstrip(_MARKS)
+            marks = word[len(stem) :]
+            if stem.isalpha() and marks in stems:
+                low = stem.lower()
+                code = stems.get(low)
+                if code is None:
+                    code = stems[low] = array("I", [t.id for t in tokenize(low.decode())]).tobytes()
+                self.words[word] = code + stems[marks]
+            else:
+                rest.append((word, stem, marks))
+        if rest:
+            whole = [(w, w, b"") if any(t in w for t in self.special) or not s.decode()[-1:].isalpha() else (w, s, m) for w, s, m in rest]
+            new = list({part for _, *parts in whole for part in parts if part not in stems})
+            codes = self.tokenizer.encode_batch_fast([part.decode() for part in new], add_special_tokens=False)
+            stems.update((part, array("I", code.ids).tobytes()) for part, code in zip(new, codes))
+            self.words.update((word, stems[stem] + stems[marks]) for word, stem, marks in whole)
+
+    def _coded(self, words: list[bytes]) -> list[bytes]:
+        found = [self.words.get(w) for w in words]
+        new = [w for w, code in zip(words, found) if code is None]
+        if not new:
+            return found
+        self._learn(new)
+        return [self.words[w] if code is None else code for w, code in zip(words, found)]
 
     def encode(self, texts: list[bytes], last: int = END_ID) -> list[np.ndarray]:
         """Ids of each text, followed by `last`."""
-        if len(self.known) > self.limit:
-            self.known.clear()
         words, counts = split_words(texts, lower=False)
         codes, distinct = word_ids(words)
-        parts = [self._plain(w) for w in distinct]
-        self._learn(list({p for pair in parts for p in pair if p and p not in self.known}))
-        self.known[b""] = b""
-        coded = [self.known[a] + self.known[b] for a, b in parts]
+        coded = self._coded(distinct)
         sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
         flat = np.frombuffer(b"".join(coded), "<u4")
         starts = np.cumsum(sizes) - sizes
@@ -86,8 +119,8 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY)
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer)
-        for part, texts in slices(batches):
+        encoder = tokenizer_for(tokenizer)
+        for part, texts in slices(batches, SLICE_BYTES):
             found = []
             for row, ids in enumerate(encoder.encode(texts)):
                 for start in range(0, len(ids), capacity):
