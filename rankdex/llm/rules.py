@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankdex.llm.storage import saved
 from rankdex.llm.text import owners, slices, split_words, sums, word_ids
 
 SYMBOLS = b"#*$%&|<>"
@@ -133,8 +134,8 @@ def fit_references(documents: DataFrame, common: int = COMMON_WORDS) -> Referenc
                 yield counted()
         yield counted()
 
-    counted = documents.where("lang is not null").select("lang", "text").mapInArrow(
-        rows, "lang string, class int, word binary, n long").groupBy("lang", "class", "word").agg(F.sum("n").alias("n"))
+    counted = saved(documents.where("lang is not null").select("lang", "text").mapInArrow(
+        rows, "lang string, class int, word binary, n long").groupBy("lang", "class", "word").agg(F.sum("n").alias("n")), "language-words")
     order = Window.partitionBy("lang", F.col("class").isNull()).orderBy(F.desc("n"), "word")
     top = counted.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= common).drop("rank")
     totals = counted.where("class is null").groupBy("lang").agg(F.sum("n").alias("n"))
