@@ -5,7 +5,7 @@ from rankdex.functions.numeric import (
     round_half_even,
     round_half_up,
     safe_ratio,
-    truncate_to_long,
+    truncate,
 )
 from rankdex.functions.lists import join_tickers, piece_count, split_tickers
 from rankdex.functions.dates import midnight_utc, month_of, utc_date
@@ -16,7 +16,7 @@ __all__ = [
     "round_half_even",
     "round_half_up",
     "safe_ratio",
-    "truncate_to_long",
+    "truncate",
     "join_tickers",
     "piece_count",
     "split_tickers",

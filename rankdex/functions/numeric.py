@@ -22,9 +22,9 @@ def round_half_even(c: Column, scale: int = 2) -> Column:
     return F.bround(c, scale)
 
 
-def truncate_to_long(c: Column) -> Column:
-    """Truncate toward zero; values that do not fit a long become NULL."""
-    return c.try_cast("long")
+def truncate(c: Column) -> Column:
+    """A double truncated toward zero; it stays a double, so no value is too large."""
+    return c - c % 1
 
 
 def safe_ratio(num: Column, den: Column) -> Column:

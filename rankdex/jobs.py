@@ -342,9 +342,12 @@ def heavy_hitter_tickers(spark, data_dir, threshold=0.01):
     return trades.heavy_hitter_tickers(_t(spark, data_dir, "trade_prints"), threshold)
 
 
-def ingest_trade_prints(spark, data_dir):
-    """Write the print table partitioned by trade date; a rerun over the same input adds no rows."""
-    target = f"{new_run_folder(spark, 'ingest_trade_prints')}/trade_prints"
+def ingest_trade_prints(spark, data_dir, root: str | None = None):
+    """Add new prints to the print table under root (or a new one), partitioned by trade date.
+
+    A rerun with the same root over the same input adds no rows.
+    """
+    target = f"{root or new_run_folder(spark, 'ingest_trade_prints')}/trade_prints"
     return print_sources.ingest_prints(spark, _t(spark, data_dir, "trade_prints"), target)
 
 
@@ -393,8 +396,9 @@ def upsert_composition_changes(spark, data_dir, as_of=RUN_DATE, k=TOP_K):
     return refresh.merge(store, "composition_changes", membership.composition_changes(comp))
 
 
-def rolling_refresh(spark, data_dir, as_of=RUN_DATE, k=TOP_K):
-    store = _seeded_store(spark, data_dir, "rolling_refresh")
+def rolling_refresh(spark, data_dir, as_of=RUN_DATE, k=TOP_K, store: TableStore | None = None):
+    """One daily run; given the store of earlier runs, it continues them."""
+    store = store or _seeded_store(spark, data_dir, "rolling_refresh")
     return refresh.rolling_refresh(store, _t(spark, data_dir, "quote_info"), _t(spark, data_dir, "daily_bars"), as_of, k)
 
 
@@ -449,35 +453,63 @@ def full_refresh_run(spark, data_dir, as_of=dt.date(2025, 1, 2), k=TOP_K):
     return report.summary_report(iv, comp, changes)
 
 
+def full_run_from_pages(spark, data_dir, as_of=dt.date(2025, 1, 2), k=TOP_K):
+    """The whole job into empty tables for the companies on the listing pages; returns the daily composition."""
+    root = new_run_folder(spark, "full_run_from_pages")
+    tables = refresh.full_refresh_run(
+        TableStore(spark, f"{root}/tables"), _t(spark, data_dir, "quote_info"), _t(spark, data_dir, "daily_bars"), as_of, k,
+        pages=_t(spark, data_dir, "listing_pages"))
+    report.export_report(spark, tables["index_values"], tables["daily_composition"], tables["composition_changes"], f"{root}/report")
+    return tables["daily_composition"]
+
+
+def listed_daily_run(spark, data_dir, store: TableStore, as_of, k=TOP_K):
+    """One daily run from listing pages to report on a lasting store; a run the store already has is not repeated."""
+    if not (store.last_completed_run() and store.last_completed_run() >= as_of):
+        refresh.rolling_refresh(store, _t(spark, data_dir, "quote_info"), _t(spark, data_dir, "daily_bars"), as_of, k,
+                                pages=_t(spark, data_dir, "listing_pages"))
+        merged = [store.read_committed(n) for n in ("index_values", "daily_composition", "composition_changes")]
+        report.export_report(spark, *merged, f"{new_run_folder(spark, 'daily_report')}/{as_of}")
+    return store.read_committed("index_values")
+
+
+def daily_job(spark, data_dir, run_dates=(dt.date(2024, 11, 15), dt.date(2024, 11, 18)), k=TOP_K):
+    """Daily runs that build on each other in one store; returns the index values after the last."""
+    store = _seeded_store(spark, data_dir, "daily_job")
+    for as_of in run_dates:
+        result = listed_daily_run(spark, data_dir, store, as_of, k)
+    return result
+
+
 # ---- streams --------------------------------------------------------------------------------------
 
-def streaming_daily_close(spark, data_dir):
+def streaming_daily_close(spark, data_dir, root: str | None = None):
     """Stream trade_prints into daily closes until the feed is drained; return the closes table."""
     from rankdex.streaming import closes
 
-    root = new_run_folder(spark, "streaming_daily_close")
+    root = root or new_run_folder(spark, "streaming_daily_close")
     state = closes.CloseState(spark, f"{root}/closes")
     query = closes.start_daily_close(stream_table(spark, data_dir, "trade_prints"), state, f"{root}/checkpoint")
     query.awaitTermination()
     return closes.daily_closes(state)
 
 
-def streaming_bar_ingest(spark, data_dir):
+def streaming_bar_ingest(spark, data_dir, root: str | None = None):
     """Stream daily_bars deliveries into the current-bars table; return it."""
     from rankdex.streaming import bars
 
-    root = new_run_folder(spark, "streaming_bar_ingest")
+    root = root or new_run_folder(spark, "streaming_bar_ingest")
     state = bars.BarState(spark, f"{root}/current")
     query = bars.start_bar_ingest(stream_table(spark, data_dir, "daily_bars"), state, f"{root}/checkpoint")
     query.awaitTermination()
     return bars.current_bars(state)
 
 
-def streaming_index_refresh(spark, data_dir, k=TOP_K):
+def streaming_index_refresh(spark, data_dir, k=TOP_K, root: str | None = None):
     """Stream daily_bars deliveries and keep the index series of the full history current; return it."""
     from rankdex.streaming import index as stream_index
 
-    root = new_run_folder(spark, "streaming_index_refresh")
+    root = root or new_run_folder(spark, "streaming_index_refresh")
     store = stream_index.index_store(spark, f"{root}/tables")
     query = stream_index.start_index_refresh(
         stream_table(spark, data_dir, "daily_bars"),

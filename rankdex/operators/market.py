@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankdex.functions.numeric import round_half_even, safe_ratio, truncate_to_long
+from rankdex.functions.numeric import round_half_even, safe_ratio, truncate
 
 
 def last_close(bars: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def market_data(bars: DataFrame, shares: DataFrame) -> DataFrame:
         "ticker",
         "date",
         price.alias("price"),
-        truncate_to_long(price * F.col("shares")).cast("double").alias("market_cap"),
+        truncate(price * F.col("shares")).alias("market_cap"),
     )
 
 

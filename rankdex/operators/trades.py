@@ -24,7 +24,11 @@ DISTINCT_RSD = 0.01
 
 def daily_close_from_prints(prints: DataFrame) -> DataFrame:
     """Per (ticker, UTC trade date): close of the latest eligible print, volume and print count."""
-    p = eligible_prints(prints.select("print_id", "ticker", "ts", "price", "size", "cond", "received_at"))
+    return closes_of_prints(eligible_prints(prints.select("print_id", "ticker", "ts", "price", "size", "cond", "received_at")))
+
+
+def closes_of_prints(p: DataFrame) -> DataFrame:
+    """Daily closes of prints that are eligible, distinct and dated."""
     order = time_then_id_key(F.col("ts"), F.col("print_id"))
     return p.groupBy("ticker", F.col("trade_date").alias("date")).agg(
         F.max_by("price", order).alias("close"),

@@ -59,14 +59,19 @@ def quotes_before(quote_info: DataFrame, as_of: dt.date, universe: DataFrame | N
     return quotes
 
 
+def listed_before(pages: DataFrame | None, as_of: dt.date) -> DataFrame | None:
+    """The universe of the latest listing pages fetched before midnight UTC of as_of; None without pages."""
+    return None if pages is None else current_universe(pages.where(F.col("fetched_at") < F.lit(midnight(as_of))))
+
+
 def fresh_market_data(daily_bars: DataFrame, quotes: DataFrame, as_of: dt.date, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Panel rows for as_of - window_days <= date < as_of."""
     return build_market_data(load_price_history(daily_bars, quotes, run_start(as_of, window_days), as_of), quotes)
 
 
 def merge(store: TableStore, name: str, updates: DataFrame) -> DataFrame:
-    """Upsert updates into a stored table and write the result as its next version."""
-    return store.write(name, upsert(store.read(name), updates, STORED_KEYS[name]))
+    """Upsert updates into the published version of a stored table and write the result as its next version."""
+    return store.write(name, upsert(store.read_committed(name), updates, STORED_KEYS[name]))
 
 
 def ingest(store: TableStore, quotes: DataFrame, daily_bars: DataFrame, as_of, k: int = 100,
@@ -97,13 +102,22 @@ def derive_by_rebuild(store: TableStore, panel: DataFrame, as_of, k: int = 100)
 
 
 def rolling_refresh(store: TableStore, quote_info: DataFrame, daily_bars: DataFrame, as_of, k: int = 100,
-                    window_days: int = WINDOW_DAYS, mode: str = "upsert") -> DataFrame:
-    """One daily run; returns the resulting index_values table."""
+                    window_days: int = WINDOW_DAYS, mode: str = "upsert", pages: DataFrame | None = None) -> DataFrame:
+    """One daily run, published by one commit; returns the resulting index_values table.
+
+    With pages, only tickers on the listing pages fetched before as_of take
+    part. A run that stopped before its commit changes nothing for the next.
+    """
     as_of = as_date(as_of)
-    panel = ingest(store, quotes_before(quote_info, as_of), daily_bars, as_of, k, window_days)
+    quotes = quotes_before(quote_info, as_of, listed_before(pages, as_of))
+    panel = ingest(store, quotes, daily_bars, as_of, k, window_days)
     if mode == "rebuild":
-        return derive_by_rebuild(store, panel, as_of, k)
-    return derive_by_upsert(store, panel, as_of, k, window_days)
+        result = derive_by_rebuild(store, panel, as_of, k)
+    else:
+        result = derive_by_upsert(store, panel, as_of, k, window_days)
+    store.record_runs([as_of])
+    store.commit(as_of, tables=[*STORED_KEYS, "_runs"])
+    return result
 
 
 def weekday_run_dates(daily_bars: DataFrame, after, through) -> list[dt.date]:
@@ -134,8 +148,6 @@ def replay_runs(store: TableStore, quote_info: DataFrame, daily_bars: DataFrame,
     start_after = max(as_date(after), last) if (after is not None and last is not None) else (last or after)
     for run_date in weekday_run_dates(daily_bars, start_after, through):
         rolling_refresh(store, quote_info, daily_bars, run_date, k, window_days)
-        store.record_runs([run_date])
-        store.commit(run_date, tables=[*STORED_KEYS, "_runs"])
     return store.read("index_values")
 
 
@@ -174,16 +186,18 @@ def daily_ingest(store: TableStore, pages: DataFrame, quote_info: DataFrame, dai
                  k: int = 100, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Universe from the latest list pages fetched before as_of, then quotes, stocks and panel."""
     as_of = as_date(as_of)
-    universe = current_universe(pages.where(F.col("fetched_at") < F.lit(midnight(as_of))))
-    quotes = quotes_before(quote_info, as_of, universe)
+    quotes = quotes_before(quote_info, as_of, listed_before(pages, as_of))
     return ingest(store, quotes, daily_bars, as_of, k, window_days)
 
 
 def full_refresh_run(store: TableStore, quote_info: DataFrame, daily_bars: DataFrame, as_of, k: int = 100,
-                     window_days: int = WINDOW_DAYS) -> dict[str, DataFrame]:
-    """Build all five tables from raw inputs into an empty store and return them."""
+                     window_days: int = WINDOW_DAYS, pages: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Build all five tables from raw inputs into an empty store and return them.
+
+    With pages, only tickers on the listing pages fetched before as_of take part.
+    """
     as_of = as_date(as_of)
-    quotes = quotes_before(quote_info, as_of)
+    quotes = quotes_before(quote_info, as_of, listed_before(pages, as_of))
     stocks = store.write("stocks", snapshot_top_k(quotes, k))
     panel = store.write("market_data", fresh_market_data(daily_bars, quotes, as_of, window_days))
     iv = store.write("index_values", index_values(panel, run_start(as_of, window_days), as_of, k))

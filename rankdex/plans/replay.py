@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankdex.functions.dates import utc_date
-from rankdex.functions.numeric import exact_mean, round_half_even, round_half_up, safe_ratio, truncate_to_long
+from rankdex.functions.numeric import exact_mean, round_half_even, round_half_up, safe_ratio, truncate
 from rankdex.operators.ranking import cap_order
 from rankdex.operators.upsert import upsert
 from rankdex.schemas import STORED_KEYS
@@ -126,7 +126,7 @@ def fresh_per_run(daily_bars: DataFrame, quotes: DataFrame, ranges: DataFrame, f
         "ticker",
         "date",
         price.alias("price"),
-        truncate_to_long(price * F.col("shares")).cast("double").alias("market_cap"),
+        truncate(price * F.col("shares")).alias("market_cap"),
     )
 
 

@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from rankdex.functions.render import render_double, render_percent, render_value
 from rankdex.operators.metrics import summary_figures
@@ -81,14 +82,19 @@ def export_report(spark: SparkSession, index_values: DataFrame, composition: Dat
     The first three carry a header row; the summary has none. A sorted
     DataFrame is written as range-partitioned part files in order, so reading
     the part files in name order gives the report order. NULL is written as
-    an empty field. The returned counts are read back from the written files.
+    an empty field, other values unchanged: white space and line breaks stay,
+    and numbers have no exponent. The returned counts are read back from the written files.
     """
     counts = []
     for name, df in report_datasets(index_values, composition, changes).items():
         header = name != "summary_metrics"
         path = f"{out_dir.rstrip('/')}/{name}"
-        df.write.mode("errorifexists").option("header", header).option("nullValue", "").csv(path)
-        written = spark.read.option("header", header).csv(path)
+        plain = df.select(*[
+            render_double(F.col(f.name)).alias(f.name) if isinstance(f.dataType, DoubleType) else F.col(f.name) for f in df.schema
+        ])
+        as_is = {"header": header, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        plain.write.mode("errorifexists").options(**as_is, nullValue="").csv(path)
+        written = spark.read.options(**as_is, multiLine=True).csv(path)
         counts.append(written.agg(F.count("*").alias("rows_written")).select(F.lit(name).alias("dataset"), "rows_written"))
     return reduce(DataFrame.unionByName, counts)
 

@@ -2,8 +2,8 @@
 
 Table, row and cell boundaries are found with Spark's regular-expression
 functions, so whole pages (hundreds of KB each) are scanned inside the JVM.
-Only cells that contain an entity ('&...;') go through Python, in Arrow
-batches, to be decoded with the standard library's HTML unescaper.
+The symbol cells go through Python in Arrow batches, to have their entities
+decoded by the standard library's HTML unescaper.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-_FIRST_TABLE = r"(?is)<table\b.*?</table\s*>"
+_TABLE_TAG = r"(?i)(?=<table\b|</table\s*>)"
 _ROW = r"(?is)<tr\b.*?</tr\s*>"
 _HEADER_CELL = r"(?is)<th\b[^>]*>(.*?)</th\s*>"
 _DATA_CELL = r"(?is)<td\b[^>]*>(.*?)</td\s*>"
@@ -37,6 +37,23 @@ def _cell_text(raw: Column) -> Column:
     return F.when(text == "", F.lit(None)).otherwise(text)
 
 
+def _first_table(page: Column) -> Column:
+    """The page's first table without the tables nested in it."""
+    start = F.struct(F.lit(0).alias("depth"), F.lit(False).alias("ended"), F.lit("").alias("text"))
+
+    def add(seen: Column, part: Column) -> Column:
+        opens, closes = part.rlike(r"(?i)^<table\b"), part.rlike(r"(?i)^</table\s*>")
+        depth = seen["depth"] + F.when(opens, 1).when(closes & (seen["depth"] > 0), -1).otherwise(0)
+        own = ~seen["ended"] & (depth == 1)
+        return F.struct(
+            depth.alias("depth"),
+            (seen["ended"] | (closes & (seen["depth"] == 1))).alias("ended"),
+            F.when(own, F.concat(seen["text"], part)).otherwise(seen["text"]).alias("text"),
+        )
+
+    return F.aggregate(F.split(F.coalesce(page, F.lit("")), _TABLE_TAG), start, add, lambda seen: seen["text"])
+
+
 def universe_from_pages(pages: DataFrame) -> DataFrame:
     """(page_id, position, ticker) for every data row of each page's first table.
 
@@ -44,7 +61,7 @@ def universe_from_pages(pages: DataFrame) -> DataFrame:
     without one yields nothing, and later tables are ignored. Rows keep page
     order and are not deduplicated; an empty cell gives a NULL ticker.
     """
-    table = F.regexp_extract(F.col("html"), _FIRST_TABLE, 0)
+    table = _first_table(F.col("html"))
     rows = F.regexp_extract_all(table, F.lit(_ROW), 0)
     header_rows = F.filter(rows, lambda r: r.rlike(r"(?i)<th\b"))
     header_cells = F.transform(

@@ -67,24 +67,26 @@ def quarantine_bad_prints(prints: DataFrame) -> DataFrame:
 PRINT_COLUMNS = ["print_id", "ticker", "ts", "price", "size", "venue", "cond", "received_at", "trade_date"]
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def _has_dates(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS"))
+    dates = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/trade_date=*"))
+    return dates is not None and len(dates) > 0
 
 
 def ingest_prints(spark: SparkSession, prints: DataFrame, target: str) -> DataFrame:
     """Append each new print once to a table partitioned by trade_date; return the table.
 
     Prints already in the table are left out with an anti-join on
-    (trade_date, print_id). Because the target is partitioned by trade_date,
-    dynamic partition pruning reads only the partitions of the incoming
-    dates, and a rerun over the same input appends nothing.
+    (trade_date, print_id), which reads only the partitions of the incoming
+    dates; their list is bounded by the calendar. A rerun over the same input
+    appends nothing, also after a first run that stopped part-way.
     """
     incoming = with_trade_date(distinct_prints(prints)).select(*PRINT_COLUMNS)
-    if _table_exists(spark, target):
-        existing = spark.read.parquet(target).select("trade_date", "print_id")
+    if _has_dates(spark, target):
+        dates = [r[0] for r in incoming.select("trade_date").distinct().collect()]
+        existing = spark.read.parquet(target).where(F.col("trade_date").isin(dates)).select("trade_date", "print_id")
         incoming = incoming.join(existing, ["trade_date", "print_id"], "left_anti")
     # Range-partition so each task writes a contiguous run of dates (few files per date)
     # while a very busy date still spreads over several tasks.

@@ -48,7 +48,8 @@ def _parsed(lookups: DataFrame) -> DataFrame:
                 F.lit(False),
             ),
         )
-        .withColumn("_cap", F.try_variant_get("_v", "$.marketCap", "decimal(38,4)"))
+        .withColumn("_cap", F.try_variant_get("_v", "$.marketCap", "long"))
+        .withColumn("_exact_cap", F.try_variant_get("_v", "$.marketCap", "double"))
     )
 
 
@@ -62,7 +63,7 @@ def _reason(http_status: Column) -> Column:
         F.when(http_status.isNull() | (http_status != 200), F.lit("http_error"))
         .when(~F.col("_is_object"), F.lit("no_info"))
         .when(~F.col("_cap_is_number") | F.col("_cap").isNull(), F.lit("no_market_cap"))
-        .when(F.col("_cap") == 0, F.lit("zero_market_cap"))
+        .when(F.col("_exact_cap") == 0, F.lit("zero_market_cap"))
     )
 
 
@@ -74,7 +75,7 @@ def quotes_from_lookups(lookups: DataFrame, keep: list[str] | None = None) -> Da
         "ticker",
         _text_field("shortName").alias("name"),
         _text_field("sector").alias("sector"),
-        F.col("_cap").cast("long").alias("market_cap"),
+        F.col("_cap").alias("market_cap"),
     )
 
 
@@ -84,7 +85,9 @@ def parse_quotes(quote_info: DataFrame, asof_ts=None) -> DataFrame:
     Only each ticker's latest lookup counts; it is kept when the status is
     200, the body is a JSON object and marketCap is a non-zero number. An
     older lookup never stands in for a failed latest one. Names and sectors
-    are kept exactly ('' when absent); the cap is truncated toward zero.
+    are kept exactly ('' when absent); the cap is truncated toward zero, so a
+    non-zero cap below 1 is kept as 0. A cap too large for a long counts as
+    missing.
     """
     return quotes_from_lookups(latest_lookups(quote_info, asof_ts))
 

@@ -1,12 +1,9 @@
 """Keep the current daily bars up to date as bar deliveries stream in.
 
-The bars table is partitioned by bar month. A micro-batch rewrites only the
-month partitions its deliveries touch (dynamic partition overwrite), keeping
-per exact (ticker, date) the delivery with the greatest fetched_at. Taking a
-maximum is idempotent and order-independent, so deliveries may arrive in any
-batch sizes, a late older delivery never replaces a newer one, and a batch
-replayed after a failure, even half-way through its overwrite, ends in the
-same table.
+The bars are kept by month. A micro-batch writes the months its deliveries
+touch anew, keeping per exact (ticker, date) the delivery with the greatest
+fetched_at, and publishes them in one step. Deliveries may arrive in any order
+and batch sizes, and a late older delivery never replaces a newer one.
 """
 
 from __future__ import annotations
@@ -17,55 +14,33 @@ from pyspark.sql import functions as F
 from rankdex.schemas import DAILY_BARS
 from rankdex.sources.bars import dedupe_bar_deliveries
 from rankdex.streaming.merge import run_stream
+from rankdex.streaming.months import MonthTable, month_key
 
 BAR_COLUMNS = [c.split(" ")[0] for c in DAILY_BARS.split(", ")]
 
 
-def month_key(d):
-    """Partition key of a date: yyyymm as an integer."""
-    return (F.year(d) * 100 + F.month(d)).cast("int")
-
-
 def merge_deliveries(current: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Keep, per exact (ticker, date), the delivery with the greatest fetched_at."""
     return dedupe_bar_deliveries(current.select(*BAR_COLUMNS).unionByName(deliveries.select(*BAR_COLUMNS)))
 
 
 class BarState:
-    """Current bars under one root folder, partitioned by date and merged a batch at a time."""
+    """Current bars under one root folder, kept by month and merged a batch at a time."""
 
     def __init__(self, spark, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.path = f"{self.root}/bars"
-        jvm = spark.sparkContext._jvm
-        self._jpath = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._jpath(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.table = MonthTable(spark, root, DAILY_BARS)
 
     def bars(self) -> DataFrame:
-        if not self._fs.exists(self._jpath(self.path)):
-            return self.spark.createDataFrame([], DAILY_BARS)
-        return self.spark.read.parquet(self.path).select(*BAR_COLUMNS)
+        return self.table.read().select(*BAR_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        latest = dedupe_bar_deliveries(batch.select(*BAR_COLUMNS))
-        months = [r[0] for r in latest.select(month_key(F.col("date"))).distinct().collect()]
-        if not months:
+        done = self.table.last_batch()
+        if done is not None and batch_id <= done:
             return
-        current = self.bars()
-        if self._fs.exists(self._jpath(self.path)):
-            current = self.spark.read.parquet(self.path).where(F.col("month").isin(months)).select(*BAR_COLUMNS)
-        merged = merge_deliveries(current, latest).withColumn("month", month_key(F.col("date")))
-        # Spark does not overwrite a path it is reading, so the merged partitions are staged first.
-        staging = f"{self.root}/staging/batch-{batch_id:012d}"
-        merged.write.mode("overwrite").parquet(staging)
-        (
-            self.spark.read.parquet(staging)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month")
-            .parquet(self.path)
-        )
+        latest = dedupe_bar_deliveries(batch.select(*BAR_COLUMNS)).persist()
+        months = [r[0] for r in latest.select(month_key(F.col("date"))).distinct().collect()]
+        self.table.write(merge_deliveries(self.table.read(months), latest), batch_id)
+        latest.unpersist()
 
 
 def start_bar_ingest(deliveries: DataFrame, state: BarState, checkpoint: str, available_now: bool = True):

@@ -1,14 +1,11 @@
 """Maintain daily closes, volumes and print counts from the trade print feed as a stream.
 
-Eligible prints (regular or corrected, positive price, delivered within 48
-hours) are deduplicated across batches by print_id with
-dropDuplicatesWithinWatermark on received_at: copies of a print are
-identical rows, so they share received_at, and the 48-hour watermark keeps
-every print_id long enough to catch any resend. Each micro-batch is
-aggregated per (ticker, UTC date) and merged into the state table, which
-keeps the (ts, print_id) of the close so later prints compare correctly.
-Only the trade-month partitions a batch touches are rewritten (see
-CloseState), so a batch costs its own size plus those dates' state.
+Files may arrive in any order. Each micro-batch appends the eligible prints it
+brings for the first time (regular or corrected, positive price, delivered
+within 48 hours) to a table of prints, and then recomputes the closes of the
+(ticker, UTC date) pairs it touched from that table. No running totals are
+kept, so prints that arrive late, twice or out of order end in the same closes
+as a batch job over all of them. A batch reads the months it touches only.
 """
 
 from __future__ import annotations
@@ -16,135 +13,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankdex.sources.prints import eligible
-from rankdex.functions.dates import utc_date
-from rankdex.functions.numeric import time_then_id_key
-from rankdex.streaming.bars import month_key
+from rankdex.operators.trades import closes_of_prints
+from rankdex.sources.prints import eligible, eligible_prints
 from rankdex.streaming.merge import run_stream
+from rankdex.streaming.months import MonthTable, month_key
 
-CLOSES_STATE = (
-    "ticker string, date date, close_ts timestamp, close_print_id long, close double, volume long, prints long"
-)
-
-
-def eligible_stream(prints: DataFrame, resend_window: str = "48 hours") -> DataFrame:
-    """Eligible prints, each print_id once across the whole stream."""
-    return (
-        prints.where(eligible(prints))
-        .withWatermark("received_at", resend_window)
-        .dropDuplicatesWithinWatermark(["print_id"])
-    )
-
-
-def batch_partials(batch: DataFrame) -> DataFrame:
-    order = time_then_id_key(F.col("ts"), F.col("print_id"))
-    return batch.groupBy("ticker", utc_date(F.col("ts")).alias("date")).agg(
-        F.max("ts").alias("close_ts"),
-        F.max_by("print_id", order).alias("close_print_id"),
-        F.max_by("price", order).alias("close"),
-        F.sum("size").cast("long").alias("volume"),
-        F.count("*").alias("prints"),
-    )
-
-
-def merge_partials(state: DataFrame, partials: DataFrame) -> DataFrame:
-    both = state.unionByName(partials.select(*state.columns))
-    order = time_then_id_key(F.col("close_ts"), F.col("close_print_id"))
-    return both.groupBy("ticker", "date").agg(
-        F.max("close_ts").alias("close_ts"),
-        F.max_by("close_print_id", order).alias("close_print_id"),
-        F.max_by("close", order).alias("close"),
-        F.sum("volume").cast("long").alias("volume"),
-        F.sum("prints").cast("long").alias("prints"),
-    )
+PRINTS = "print_id long, ticker string, ts timestamp, price double, size long, trade_date date"
+CLOSES = "ticker string, date date, close double, volume long, prints long"
 
 
 class CloseState:
-    """The per-(ticker, date) state table, partitioned by trade month, under one root folder.
-
-    A micro-batch rewrites only the month partitions its prints touch, using
-    dynamic partition overwrite. Every row of a rewritten partition records
-    the batch id that rewrote it, and a partition that already carries the
-    batch id is kept as it is. A batch that Spark replays after a failure,
-    even one that stopped half-way through its overwrite, therefore changes
-    no partition twice. Merged partitions are staged in a batch folder first,
-    because Spark does not overwrite a path it is reading.
-    """
+    """The prints seen so far and the closes they give, under one root folder."""
 
     def __init__(self, spark, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.path = f"{self.root}/state"
-        jvm = spark.sparkContext._jvm
-        self._jpath = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._jpath(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _exists(self) -> bool:
-        return self._fs.exists(self._jpath(self.path))
-
-    def state(self) -> DataFrame:
-        if not self._exists():
-            return self.spark.createDataFrame([], CLOSES_STATE + ", applied_batch long")
-        return self.spark.read.parquet(self.path).select(*_state_columns(), "applied_batch")
-
-    def _partitions(self, months: list[int]) -> DataFrame:
-        """State rows of the given month partitions only (partition pruning), with their month."""
-        if not self._exists():
-            return self.spark.createDataFrame([], CLOSES_STATE + ", applied_batch long, month int")
-        return self.spark.read.parquet(self.path).where(F.col("month").isin(months)).select(
-            *_state_columns(), "applied_batch", "month"
-        )
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        partials = batch_partials(batch).withColumn("month", month_key(F.col("date")))
-        months = [r[0] for r in partials.select("month").distinct().collect()]
-        if not months:
-            return
-        current = self._partitions(months)
-        applied = current.groupBy("month").agg(F.max("applied_batch").alias("_b")).where(F.col("_b") >= batch_id)
-        pending = partials.join(applied.select("month"), "month", "left_anti").drop("month")
-        todo = current.join(applied.select("month"), "month", "left_anti").drop("month", "applied_batch")
-        merged = merge_partials(todo, pending)
-        out = merged.withColumn("applied_batch", F.lit(batch_id).cast("long")).withColumn(
-            "month", month_key(F.col("date"))
-        )
-        staging = f"{self.root}/staging/batch-{batch_id:012d}"
-        out.write.mode("overwrite").parquet(staging)
-        (
-            self.spark.read.parquet(staging)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month")
-            .parquet(self.path)
-        )
-
-    def mark_done(self, batch_id: int) -> None:
-        self._fs.create(self._jpath(f"{self.root}/_batches/{batch_id:012d}"), True).close()
+        self.prints = MonthTable(spark, f"{root.rstrip('/')}/prints", PRINTS, "trade_date")
+        self.closes = MonthTable(spark, f"{root.rstrip('/')}/closes", CLOSES)
 
     def last_batch(self) -> int | None:
-        folder = self._jpath(f"{self.root}/_batches")
-        if not self._fs.exists(folder):
-            return None
-        ids = [int(st.getPath().getName()) for st in self._fs.listStatus(folder) if st.getPath().getName().isdigit()]
-        return max(ids) if ids else None
+        return self.closes.last_batch()
 
-
-def _state_columns() -> list[str]:
-    return [c.split(" ")[0] for c in CLOSES_STATE.split(", ")]
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Takes in a micro-batch once; a batch replayed after a stop goes on where it stopped."""
+        done = self.prints.last_batch()
+        if done is None or batch_id > done:
+            incoming = eligible_prints(batch).select("print_id", "ticker", "ts", "price", "size", "trade_date").distinct().persist()
+            months = [r[0] for r in incoming.select(month_key(F.col("trade_date"))).distinct().collect()]
+            known = self.prints.read(months).select("trade_date", "print_id")
+            self.prints.write(incoming.join(known, ["trade_date", "print_id"], "left_anti"), batch_id, append=True)
+            incoming.unpersist()
+        done = self.closes.last_batch()
+        if done is None or batch_id > done:
+            touched = self.prints.batch_rows(batch_id).select("ticker", F.col("trade_date").alias("date")).distinct()
+            months = [r[0] for r in touched.select(month_key(F.col("date"))).distinct().collect()]
+            prints = self.prints.read(months).join(touched.withColumnRenamed("date", "trade_date"), ["ticker", "trade_date"], "left_semi")
+            others = self.closes.read(months).join(touched, ["ticker", "date"], "left_anti")
+            self.closes.write(others.unionByName(closes_of_prints(prints)), batch_id)
 
 
 def start_daily_close(prints: DataFrame, state: CloseState, checkpoint: str, available_now: bool = True):
-    """Stream prints into the partitioned daily-close state (one row per ticker and UTC date)."""
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        done = state.last_batch()
-        if done is not None and batch_id <= done:
-            return
-        state.apply(batch, batch_id)
-        state.mark_done(batch_id)
-
-    return run_stream(eligible_stream(prints), run, checkpoint, available_now)
+    """Stream prints into the daily closes (one row per ticker and UTC date)."""
+    return run_stream(prints.where(eligible(prints)), state.apply, checkpoint, available_now)
 
 
 def daily_closes(state: CloseState) -> DataFrame:
-    return state.state().select("ticker", "date", "close", "volume", "prints")
+    return state.closes.read()

@@ -115,3 +115,39 @@ def test_replayed_batch_is_not_applied_twice(spark):
     got = [tuple(r) for r in stream_closes.daily_closes(state).collect()]
     want = [tuple(r) for r in jobs.daily_close_from_prints(spark, data).collect()]
     assert not compare_rows(got, want)
+
+
+def test_daily_closes_do_not_depend_on_file_order(spark):
+    data = scale_dir("sf0.001")
+    src = os.path.join(data, "trade_prints.parquet")
+    paths, landing = _split_delivery(src, "received_at", 4)
+    for i, path in enumerate(reversed(paths)):
+        os.link(path, os.path.join(landing, f"{i}.parquet"))
+        os.utime(path, (1_600_000_000 + i * 100,) * 2)
+    root = tempfile.mkdtemp(prefix="reversed-")
+    state = stream_closes.CloseState(spark, f"{root}/closes")
+    stream_closes.start_daily_close(_stream(spark, landing, src, 1), state, f"{root}/ckpt").awaitTermination()
+    got = [tuple(r) for r in stream_closes.daily_closes(state).collect()]
+    assert not compare_rows(got, [tuple(r) for r in jobs.daily_close_from_prints(spark, data).collect()])
+
+
+def test_a_batch_stopped_between_its_two_tables_is_completed(spark):
+    data = scale_dir("sf0.001")
+    prints = spark.read.parquet(os.path.join(data, "trade_prints.parquet"))
+    state = stream_closes.CloseState(spark, tempfile.mkdtemp(prefix="stopped-"))
+    state.apply(prints.where("print_id % 2 = 0"), 0)
+    write = state.closes.write
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    state.closes.write = stop
+    try:
+        state.apply(prints.where("print_id % 2 = 1"), 1)
+    except KeyboardInterrupt:
+        pass
+    assert state.prints.last_batch() == 1 and state.last_batch() == 0
+    state.closes.write = write
+    state.apply(prints.where("print_id % 2 = 1"), 1)
+    got = [tuple(r) for r in stream_closes.daily_closes(state).collect()]
+    assert not compare_rows(got, [tuple(r) for r in jobs.daily_close_from_prints(spark, data).collect()])
