@@ -46,7 +46,7 @@ class WordTokenizer:
     their stems are kept between calls, up to `limit` of each.
     """
 
-    def __init__(self, path: str, limit: int = 600_000):
+    def __init__(self, path: str, limit: int = 200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
