@@ -78,14 +78,16 @@ def trading_calendar(df: DataFrame) -> DataFrame:
     return dates.withColumn("prev_date", F.lag("date").over(Window.orderBy("date")))
 
 
-def with_previous_on_calendar(df: DataFrame, value_cols: list[str]) -> DataFrame:
+def with_previous_on_calendar(df: DataFrame, value_cols: list[str], dated: DataFrame | None = None) -> DataFrame:
     """Attach each ticker's values on the previous distinct date of the whole table.
 
+    dated is a table with the same dates that is cheaper to read than df.
+
     A ticker's previous row (lag over its own dates; a ticker holds at most
     one row per date, so its group is bounded by the calendar) counts only
     when it sits on the table's previous date.
     """
-    cal = trading_calendar(df)
+    cal = trading_calendar(df if dated is None else dated)
     w = Window.partitionBy("ticker").orderBy("date")
     lagged = df.withColumn("_lag_date", F.lag("date").over(w))
     for c in value_cols:
@@ -101,7 +103,7 @@ def with_previous_on_calendar(df: DataFrame, value_cols: list[str]) -> DataFrame
 def rank_changes(panel: DataFrame) -> DataFrame:
     """Rank on every date and the move since the ticker's rank on the previous table date."""
     r = ranked(panel.select("ticker", "date", "market_cap"))
-    moved = with_previous_on_calendar(r.select("ticker", "date", "rank"), ["rank"])
+    moved = with_previous_on_calendar(r.select("ticker", "date", "rank"), ["rank"], dated=panel)
     return moved.select(
         "ticker",
         "date",
