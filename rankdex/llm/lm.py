@@ -10,11 +10,13 @@ The weight a depends on how often the context h was seen, in steps of a factor
 of two. All weights are fitted by expectation-maximisation on counts held out
 from the training documents; the counts themselves then come from all of them.
 
-Word pairs are counted for the `SHORTLIST` most common words. What a context
-leaves to the other words is spread over them in proportion to P(w), so the
-probabilities after each context still sum to 1. Every word has its own count
-c(w): the most common ones are sent to all tasks, at most `COMMON` of them, and
-the rest are joined.
+Every word has its own count c(w). In pairs, the `COMMON` most common words
+stand for themselves and all others for one class, whose share after a context
+is spread over its words in proportion to P(w), so the probabilities after each
+context sum to 1. All pairs are counted. Their table is dealt into buckets that
+grow in number with the corpus, and texts look their pairs up there; only pairs
+of the `LISTED` most common words, which could flood a bucket, are sent to all
+tasks instead.
 """
 
 from __future__ import annotations
@@ -28,137 +30,228 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankdex.llm.storage import saved
-from rankdex.llm.text import slices, split_words, word_hashes, word_ids
+from rankdex.llm.text import hashed_words, slices
 
-SHORTLIST = 1024
-COMMON = 1 << 17
-#: Distinct words a task counts before it passes the counts on.
-HELD_WORDS = 1_000_000
-#: Ends each text and stands before its first word; no word is empty.
-END = b""
+#: Words with a place of their own in pairs; a pair of places fits 32 bits.
+COMMON = (1 << 16) - 1
+LISTED = 2048
+#: Training tokens for each bucket of the pair table.
+BUCKET_TOKENS = 1 << 20
+#: Distinct words or pairs a task counts before it passes the counts on.
+HELD = 2_000_000
+#: Ends each text and stands before its first word; no word hashes to 0.
+END = np.uint64(0)
+
+_MIX, _UNMIX = np.uint32(0x9E3779B1), np.uint32(pow(0x9E3779B1, -1, 1 << 32))
 
 
 @dataclass(frozen=True)
 class Model:
-    """common/counts: hashes of common words, ascending, with their counts; listed: their shortlist place or -1."""
+    """What every task gets: common words, weights, and the pairs of the most common words.
+
+    hashes are those of the common words, ascending, and places their ranks by
+    frequency. counts and alone, P(w), go by place; the last entry stands for
+    all other words. listed has log10 P(w | h) by place, others last.
+    """
 
-    common: np.ndarray
+    hashes: np.ndarray
+    places: np.ndarray
     counts: np.ndarray
+    alone: np.ndarray
+    weights: np.ndarray
     listed: np.ndarray
     tokens: int
     words: int
     floor: float
-    #: log10 P(w | h) for shortlist contexts and words; the last column is what multiplies P(w) of other words.
-    pairs: np.ndarray
+    bits: int
 
-    def alone(self, counts: np.ndarray) -> np.ndarray:
-        """P(w) of words with these counts."""
-        return _alone(counts, self.tokens, self.words, self.floor)
+    def place(self, words: np.ndarray) -> np.ndarray:
+        """The place of each word hash; len(places) for those that are not common."""
+        others = len(self.places)
+        if not others:
+            return np.zeros(len(words), np.int64)
+        at = np.minimum(np.searchsorted(self.hashes, words), others - 1)
+        return np.where(self.hashes[at] == words, self.places[at], others)
+
+    def given(self, context: np.ndarray, word: np.ndarray, together: np.ndarray) -> np.ndarray:
+        """P(word | context) from places and the pairs' counts."""
+        seen = np.maximum(self.counts[context], 1)
+        weight = self.weights[np.log2(seen).astype(int)]
+        return weight * together / seen + (1 - weight) * self.alone[word]
 
 
 def _alone(counts: np.ndarray, tokens: int, words: int, floor: float) -> np.ndarray:
-    return (1 - floor) * counts / max(tokens, 1) + floor / (words + 1)
+    """P(w) of words with these counts, and what is left to all others."""
+    own = (1 - floor) * counts / max(tokens, 1) + floor / (words + 1)
+    return np.append(own, max(1 - own.sum(), 1e-12))
 
 
-def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens of all texts as indices into distinct word hashes, each text led and ended by END; tokens per text with its end."""
-    words, counts = split_words(texts)
-    codes, distinct = word_ids(words)
-    hashes = word_hashes([*distinct, END])
-    ends = np.cumsum(counts)
-    return np.insert(codes, np.concatenate(([0], ends)), len(distinct)), hashes, counts + 1
+def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of all texts, each text led and ended by END, and the tokens per text with its end."""
+    words, counts = hashed_words(texts)
+    return np.insert(words, np.concatenate(([0], np.cumsum(counts))), END), counts + 1
 
 
-def _count_words(documents: DataFrame) -> DataFrame:
-    """word (its hash), kept and held: its counts in either part of the training documents."""
+class _Counts:
+    """Counts of 64-bit keys in both parts of the training documents, merged as they come."""
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+    def __init__(self) -> None:
+        self.keys: list[np.ndarray] = []
+        self.counts: list[np.ndarray] = []
+
+    def add(self, keys: np.ndarray, apart: np.ndarray) -> None:
+        found, at = np.unique(keys, return_inverse=True)
+        self.keys.append(found)
+        self.counts.append(np.stack([np.bincount(at[part], minlength=len(found)) for part in (~apart, apart)]))
+
+    def merged(self) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct keys, ascending, and their counts [part, key]."""
+        if len(self.keys) > 1:
+            found, at = np.unique(np.concatenate(self.keys), return_inverse=True)
+            both = np.concatenate(self.counts, axis=1)
+            self.keys, self.counts = [found], [np.stack([np.bincount(at, c, len(found)).astype(np.int64) for c in both])]
+        return (self.keys[0], self.counts[0]) if self.keys else (np.empty(0, np.uint64), np.zeros((2, 0), np.int64))
+
+    def full(self) -> bool:
+        return sum(map(len, self.keys)) > HELD and len(self.merged()[0]) > HELD // 2
 
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            if not held:
-                return np.empty(0, np.uint64), np.empty((0, 2), np.int64)
-            words, at = np.unique(np.concatenate([w for w, _ in held]), return_inverse=True)
-            counts = np.concatenate([c for _, c in held])
-            return words, np.stack([np.bincount(at, c, len(words)).astype(np.int64) for c in counts.T], axis=1)
 
-        def emitted() -> pa.RecordBatch:
-            words, counts = merged()
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in (words.view(np.int64), *counts.T)], ["word", "kept", "held"])
+def _apart(part: pa.RecordBatch, sizes: np.ndarray) -> np.ndarray:
+    return np.repeat(part.column("apart").to_numpy(zero_copy_only=False).astype(bool), sizes)
 
+
+def _count_words(documents: DataFrame) -> DataFrame:
+    """word (its hash), kept and held: its counts in either part of the training documents."""
+
+    def emitted(held: _Counts) -> pa.RecordBatch:
+        words, counts = held.merged()
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (words.view(np.int64), *counts)], ["word", "kept", "held"])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = _Counts()
         for part, texts in slices(batches):
-            codes, hashes, sizes = _tokens(texts)
-            apart = np.repeat(part.column("apart").to_numpy(zero_copy_only=False).astype(bool), sizes)
-            total = np.bincount(codes[1:], minlength=len(hashes))
-            out = np.bincount(codes[1:][apart], minlength=len(hashes))
-            held.append((hashes, np.stack([total - out, out], axis=1)))
-            if sum(len(w) for w, _ in held) > HELD_WORDS:
-                if len((done := merged())[0]) > HELD_WORDS // 2:
-                    yield emitted()
-                    held.clear()
-                else:
-                    held[:] = [done]
-        yield emitted()
+            words, sizes = _tokens(texts)
+            held.add(words[1:], _apart(part, sizes))
+            if held.full():
+                yield emitted(held)
+                held = _Counts()
+        yield emitted(held)
 
     counted = documents.mapInArrow(rows, "word long, kept long, held long")
     return counted.groupBy("word").agg(F.sum("kept").alias("kept"), F.sum("held").alias("held"))
 
 
-def _count_pairs(documents: DataFrame, shortlist: np.ndarray) -> np.ndarray:
-    """Counts [part, context, word] over the shortlist's words (ascending hashes); the last word stands for all others."""
-    size = len(shortlist) + 1
+def _pair_keys(places: np.ndarray) -> np.ndarray:
+    """Each place with the one after it as a 32-bit key whose first bits choose a bucket."""
+    return (places[:-1] << 16 | places[1:]).astype(np.uint32) * _MIX
+
+
+def _pair_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = (keys * _UNMIX).astype(np.int64)
+    return pairs >> 16, pairs & 0xFFFF
+
+
+def _bucket_bounds(keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
+    """Each bucket that ascending keys fall into, with their range."""
+    bucket = keys.astype(np.int64) >> (32 - bits)
+    bounds = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(keys)]
+    yield from ((int(bucket[a]), slice(a, b)) for a, b in zip(bounds, bounds[1:]) if b > a)
+
+
+def _count_pairs(documents: DataFrame, model: Model) -> DataFrame:
+    """One row for each bucket: its pair keys, ascending, with their counts in either part, as packed numbers."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    schema = "bucket int, keys binary, kept binary, held binary"
+
+    def packed(bucket: list[int], columns: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        blobs = [pa.array([x.tobytes() for x in column], pa.binary()) for column in zip(*columns)] or [pa.array([], pa.binary())] * 3
+        return pa.RecordBatch.from_arrays([pa.array(bucket, pa.int32()), *blobs], ["bucket", "keys", "kept", "held"])
+
+    def emitted(held: _Counts) -> pa.RecordBatch:
+        keys, counts = held.merged()
+        found = list(_bucket_bounds(keys, shared.value.bits))
+        return packed([b for b, _ in found], [(keys[s].astype("<u4"), *counts[:, s].astype("<u4")) for _, s in found])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, size * size), np.int64)
+        held = _Counts()
         for part, texts in slices(batches):
-            codes, hashes, sizes = _tokens(texts)
-            place = _places(shortlist, hashes)
-            place = np.where(place < 0, size - 1, place)[codes]
-            apart = np.repeat(part.column("apart").to_numpy(zero_copy_only=False).astype(bool), sizes)
-            pair = place[:-1] * size + place[1:]
-            counts[0] += np.bincount(pair[~apart], minlength=size * size)
-            counts[1] += np.bincount(pair[apart], minlength=size * size)
-        pair = np.flatnonzero(counts.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (pair, *counts[:, pair])], ["pair", "kept", "held"])
-
-    found = documents.mapInArrow(rows, "pair long, kept long, held long").groupBy("pair").agg(
-        F.sum("kept").alias("kept"), F.sum("held").alias("held")).toArrow()
-    counts = np.zeros((2, size * size))
-    counts[:, found["pair"].to_numpy()] = found["kept"].to_numpy(), found["held"].to_numpy()
-    return counts.reshape(2, size, size)[:, :-1]
-
-
-def _places(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted value stands in ascending values, or -1."""
-    if not len(ordered):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(ordered, wanted), len(ordered) - 1)
-    return np.where(ordered[at] == wanted, at, -1)
-
-
-def mixture_weights(first: np.ndarray, second: np.ndarray, held: np.ndarray, bucket: np.ndarray, rounds: int = 50) -> np.ndarray:
+            words, sizes = _tokens(texts)
+            held.add(_pair_keys(shared.value.place(words)), _apart(part, sizes))
+            if held.full():
+                yield emitted(held)
+                held = _Counts()
+        yield emitted(held)
+
+    def merge(table: pa.Table) -> pa.Table:
+        keys, *counts = (np.frombuffer(b"".join(table[c].to_pylist()), "<u4") for c in ("keys", "kept", "held"))
+        found, at = np.unique(keys, return_inverse=True)
+        totals = [np.bincount(at, c, len(found)).astype("<i8") for c in counts]
+        return pa.Table.from_batches([packed([table["bucket"][0].as_py()], [(found, *totals)])])
+
+    return documents.mapInArrow(rows, schema).groupBy("bucket").applyInArrow(merge, schema)
+
+
+def mixture_weights(first: np.ndarray, second: np.ndarray, held: np.ndarray, bucket: np.ndarray, size: int, rounds: int = 50) -> np.ndarray:
     """Weight of the first estimate in each bucket that makes held-out events likeliest, by expectation-maximisation.
 
-    first, second and held give two probabilities and a count for each event;
-    bucket numbers the rows of events from 0.
+    An event has two probabilities, the number of times it was held out, and a
+    bucket below size. Buckets without events take the weight of the one before.
     """
-    buckets = int(bucket.max()) + 1 if len(bucket) else 1
-    weights = np.full(buckets, 0.5)
-    total = np.bincount(bucket, held.sum(axis=1), buckets)
+    weights = np.full(size, 0.5)
+    total = np.bincount(bucket, held, size)
     for _ in range(rounds):
-        one = weights[bucket][:, None] * first
-        both = one + (1 - weights[bucket][:, None]) * second
-        shares = np.bincount(bucket, (held * one / np.where(both > 0, both, 1)).sum(axis=1), buckets)
-        weights = np.where(total > 0, shares / np.maximum(total, 1), weights)
-    return np.clip(weights, 1e-6, 1 - 1e-6)
+        one = weights[bucket] * first
+        both = one + (1 - weights[bucket]) * second
+        weights = np.where(total > 0, np.bincount(bucket, held * one / np.where(both > 0, both, 1), size) / np.maximum(total, 1), weights)
+    seen = np.maximum.accumulate(np.where(total > 0, np.arange(size), 0))
+    return np.clip(weights[seen], 1e-6, 1 - 1e-6)
+
 
+def _held_out_ratios(pairs: DataFrame, counts: np.ndarray, alone: np.ndarray) -> pa.Table:
+    """context (log2 of its count), ratio and n: how often held-out pairs had this ratio of P(w | h) to P(w), in steps of a 16th of log2."""
+    shared = pairs.sparkSession.sparkContext.broadcast((counts, alone))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, alone = shared.value
+        for batch in batches:
+            for keys, kept, held in zip(*(batch.column(c).to_pylist() for c in ("keys", "kept", "held"))):
+                context, word = _pair_places(np.frombuffer(keys, "<u4"))
+                kept, held = np.frombuffer(kept, "<i8"), np.frombuffer(held, "<i8")
+                seen = np.maximum(counts[context], 1)
+                ratio = np.where(kept > 0, np.round(16 * np.log2(np.maximum(kept, 1) / seen / alone[word])), -10_000)
+                found, at = np.unique(np.stack([np.log2(seen).astype(int), ratio.astype(int)]), axis=1, return_inverse=True)
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, found), pa.array(np.bincount(at.ravel(), held, found.shape[1]).astype(np.int64))], ["context", "ratio", "n"])
+
+    return pairs.mapInArrow(rows, "context long, ratio long, n long").groupBy("context", "ratio").agg(F.sum("n").alias("n")).toArrow()
+
+
+def _listed_pairs(pairs: DataFrame, others: int) -> np.ndarray:
+    """Counts [context, word] of the most common words' pairs; the last place stands for all words that are not common."""
+    listed = min(LISTED, others)
+    size = listed + 1
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, *counts in zip(*(batch.column(c).to_pylist() for c in ("keys", "kept", "held"))):
+                context, word = (_listed(x, others, listed) for x in _pair_places(np.frombuffer(keys, "<u4")))
+                both = (context >= 0) & (word >= 0)
+                total = sum(np.frombuffer(c, "<i8") for c in counts)[both]
+                yield pa.RecordBatch.from_arrays([pa.array((context * size + word)[both]), pa.array(total)], ["pair", "n"])
+
+    found = pairs.mapInArrow(rows, "pair long, n long").toArrow()
+    counts = np.zeros(size * size)
+    counts[found["pair"].to_numpy()] = found["n"].to_numpy()
+    return counts.reshape(size, size)
 
-def _conditional(pairs: np.ndarray) -> np.ndarray:
-    return pairs / np.maximum(pairs.sum(axis=1, keepdims=True), 1)
 
+def _listed(places: np.ndarray, others: int, size: int) -> np.ndarray:
+    """Places in the table of pairs of the `size` most common words, or -1."""
+    return np.where(places < size, places, np.where(places == others, size, -1))
 
-def fit(training: DataFrame) -> tuple[Model, DataFrame]:
-    """The model and the table of all word counts (word, n), from columns doc_id and text."""
+
+def fit(training: DataFrame) -> tuple[Model, DataFrame, DataFrame]:
+    """The model, the table of all word counts (word, n) and that of all pairs, from columns doc_id and text."""
     apart = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
     training = training.select("text", apart.alias("apart"))
     words = saved(_count_words(training), "word-counts")
@@ -166,33 +259,31 @@ def fit(training: DataFrame) -> tuple[Model, DataFrame]:
     kept_tokens, tokens, kept_words, n_words = [x or 0 for x in words.agg(
         F.sum("kept"), F.sum(total), F.sum((F.col("kept") > 0).cast("long")), F.count("*")).first()]
     common = words.orderBy(F.desc(total), "word").limit(COMMON).toArrow()
-    hashes = common["word"].to_numpy().view(np.uint64)
-    kept, counts = common["kept"].to_numpy(), common["kept"].to_numpy() + common["held"].to_numpy()
-    order = np.argsort(hashes[:SHORTLIST])
-    shortlist = hashes[:SHORTLIST][order]
+    hashes, kept, held = (common[c].to_numpy() for c in ("word", "kept", "held"))
+    hashes, others = hashes.view(np.uint64), len(hashes)
 
     seen = words.where("held > 0").groupBy(F.least("kept", F.lit(1000)).alias("kept")).agg(F.sum("held").alias("held")).toArrow()
     floor = 1 - float(mixture_weights(
-        seen["kept"].to_numpy()[None] / max(kept_tokens, 1), np.full((1, len(seen)), 1 / (kept_words + 1)),
-        seen["held"].to_numpy()[None], np.zeros(1, int))[0])
-
-    pairs = _count_pairs(training, shortlist)
-    alone = _alone(kept[:SHORTLIST][order], kept_tokens, kept_words, floor)
-    alone = np.append(alone, max(1 - alone.sum(), 1e-12))
-    bucket = np.log2(np.maximum(pairs.sum(axis=(0, 2)), 1)).astype(int)
-    weights = mixture_weights(_conditional(pairs[0]), alone[None], pairs[1], bucket)[bucket][:, None]
-
-    alone = _alone(counts[:SHORTLIST][order], tokens, n_words, floor)
-    alone = np.append(alone, max(1 - alone.sum(), 1e-12))
-    mixed = weights * _conditional(pairs.sum(axis=0)) + (1 - weights) * alone
-    mixed[:, -1:] /= alone[-1]
-    by_hash = np.argsort(hashes)
-    listed = _places(shortlist, hashes[by_hash])
-    model = Model(hashes[by_hash], counts[by_hash], listed, tokens, n_words, floor, np.log10(mixed))
-    return model, words.select("word", total.alias("n"))
-
-
-def score(documents: DataFrame, model: Model, words: DataFrame) -> DataFrame:
+        seen["kept"].to_numpy() / max(kept_tokens, 1), np.full(len(seen), 1 / (kept_words + 1)),
+        seen["held"].to_numpy(), np.zeros(len(seen), int), 1)[0])
+
+    order = np.argsort(hashes)
+    counts = np.append(kept + held, tokens - (kept + held).sum())
+    model = Model(hashes[order], order, counts, _alone(kept + held, tokens, n_words, floor), np.full(64, 0.5),
+                  np.empty((0, 0)), tokens, n_words, floor, max(1, (tokens // BUCKET_TOKENS).bit_length()))
+    pairs = saved(_count_pairs(training, model), "pair-counts")
+    ratios = _held_out_ratios(pairs, np.append(kept, kept_tokens - kept.sum()), _alone(kept, kept_tokens, kept_words, floor))
+    weights = mixture_weights(
+        np.exp2(ratios["ratio"].to_numpy() / 16), np.ones(len(ratios)), ratios["n"].to_numpy(), ratios["context"].to_numpy(), 64)
+
+    model = Model(**{**vars(model), "weights": weights})
+    together = _listed_pairs(pairs, others)
+    place = np.append(np.arange(len(together) - 1), others)
+    listed = np.log10(model.given(place[:, None], place[None], together))
+    return Model(**{**vars(model), "listed": listed}), words.select("word", total.alias("n")), pairs
+
+
+def score(documents: DataFrame, model: Model, words: DataFrame, pairs: DataFrame) -> DataFrame:
     """Scores every text, its end included.
 
     Returns doc_id, n_tokens, n_known (tokens seen in training), base_score
@@ -201,51 +292,80 @@ def score(documents: DataFrame, model: Model, words: DataFrame) -> DataFrame:
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     base_total = model.tokens + 0.5 * (model.words + 1)
-    result = "struct<doc_id: long, n_tokens: long, n_known: long, base: double, score: double>"
+    summary = "struct<doc_id: long, n_tokens: long, n_known: long, base: double, score: double>"
+    names = ["row", "word", "times", "summary", "bucket", "keys", "texts"]
+
+    def batch(n: int, **columns: pa.Array) -> pa.RecordBatch:
+        types = dict(zip(names, [pa.int64()] * 3 + [None, pa.int32(), pa.binary(), pa.binary()]))
+        types["summary"] = pa.struct([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
+        return pa.RecordBatch.from_arrays([columns[c] if c in columns else pa.nulls(n, types[c]) for c in names], names)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
+        others = len(own.places)
+        base = np.append(np.log10((own.counts[:-1] + 0.5) / base_total), 0)
         for part, texts in slices(batches):
-            codes, hashes, sizes = _tokens(texts)
-            at = _places(own.common, hashes)
-            known = at >= 0
-            count = np.where(known, own.counts[at], 0) if len(own.counts) else np.zeros(len(at))
-            listed = np.where(known, own.listed[at], -1) if len(own.counts) else at
-            with np.errstate(divide="ignore"):
-                alone = np.where(known, np.log10(own.alone(count)), 0)
-            base = np.where(known, np.log10((count + 0.5) / base_total), 0)
-            before, word = listed[codes[:-1]], codes[1:]
-            value = np.where(listed[word] >= 0, 0, alone[word])
-            paired = before >= 0
-            value[paired] += own.pairs[before[paired], listed[word[paired]]]
-            single = ~paired & (listed[word] >= 0)
-            value[single] = alone[word[single]]
-            owner = np.repeat(np.arange(len(texts)), sizes)
-            n = len(texts)
-            summary = pa.StructArray.from_arrays(
-                [part.column("doc_id"), pa.array(sizes), pa.array(np.bincount(owner, known[word], n).astype(np.int64)),
-                 pa.array(np.bincount(owner, base[word], n)), pa.array(np.bincount(owner, value, n))],
-                ["doc_id", "n_tokens", "n_known", "base", "score"])
+            hashes, sizes = _tokens(texts)
+            place = own.place(hashes)
+            owner, n = np.repeat(np.arange(len(texts)), sizes), len(texts)
+            context, word = (_listed(x, others, len(own.listed) - 1) for x in (place[:-1], place[1:]))
+            both = (context >= 0) & (word >= 0)
+            value = np.zeros(len(both))
+            value[both] = own.listed[context[both], word[both]]
+            rare = place[1:] == others
+            # A word outside the common ones has its share of what the context leaves to them.
+            value[rare] -= np.log10(own.alone[-1])
             row = part.column("row").to_numpy()
-            # A text's own row meets no word: it carries no tokens to look up and is spread by its number.
-            yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(row), pa.array(np.zeros(n, np.int64)), summary],
-                                             ["row", "word", "times", "summary"])
-            rare = ~known[word]
-            pair, times = np.unique(owner[rare] * len(hashes) + word[rare], return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(row[pair // len(hashes)]), pa.array(hashes[pair % len(hashes)].view(np.int64)), pa.array(times),
-                 pa.nulls(len(pair), summary.type)], ["row", "word", "times", "summary"])
+            yield batch(n, row=pa.array(row), summary=pa.StructArray.from_arrays(
+                [part.column("doc_id"), pa.array(sizes), pa.array(np.bincount(owner, ~rare, n).astype(np.int64)),
+                 pa.array(np.bincount(owner, base[place[1:]], n)), pa.array(np.bincount(owner, value, n))],
+                ["doc_id", "n_tokens", "n_known", "base", "score"]))
+
+            distinct, at = np.unique(hashes[1:][rare], return_inverse=True)
+            pair, times = np.unique(owner[rare] * max(len(distinct), 1) + at, return_counts=True)
+            text, at = np.divmod(pair, max(len(distinct), 1))
+            yield batch(len(pair), row=pa.array(row[text]), word=pa.array(distinct[at].view(np.int64)), times=pa.array(times))
+
+            # Rows of a task are numbered in sequence, so a slice's first number and 16 bits name a text.
+            keys = _pair_keys(place)[~both]
+            order = np.argsort(keys)
+            keys, text = keys[order].astype("<u4"), owner[~both][order].astype("<u2")
+            found = list(_bucket_bounds(keys, own.bits))
+            yield batch(len(found), row=pa.array([int(row[0])] * len(found), pa.int64()), bucket=pa.array([b for b, _ in found], pa.int32()),
+                        keys=pa.array([keys[s].tobytes() for _, s in found], pa.binary()), texts=pa.array([text[s].tobytes() for _, s in found], pa.binary()))
+
+    def look_up(events: pa.Table, counted: pa.Table) -> pa.Table:
+        known = np.frombuffer(b"".join(counted["keys"].to_pylist()), "<u4")
+        counts = sum(np.frombuffer(b"".join(counted[c].to_pylist()), "<i8") for c in ("kept", "held"))
+        found: list[tuple[np.ndarray, np.ndarray]] = [(np.empty(0, np.int64), np.empty(0))]
+        for first, keys, texts in zip(*(events[c].to_pylist() for c in ("row", "keys", "texts"))):
+            keys, texts = np.frombuffer(keys, "<u4"), np.frombuffer(texts, "<u2")
+            together = np.zeros(len(keys))
+            if len(known):
+                at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                together = np.where(known[at] == keys, counts[at], 0)
+            value = np.bincount(texts, np.log10(shared.value.given(*_pair_places(keys), together)))
+            text = np.unique(texts)
+            found.append((first + text.astype(np.int64), value[text]))
+        return pa.table({"row": np.concatenate([r for r, _ in found]), "value": np.concatenate([v for _, v in found])})
 
     numbered = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    looked_up = numbered.mapInArrow(rows, f"row long, word long, times long, summary {result}").join(words, "word", "left")
+    parts = saved(numbered.mapInArrow(
+        rows, f"row long, word long, times long, summary {summary}, bucket int, keys binary, texts binary"), "text-parts")
     n = F.coalesce("n", F.lit(0))
     alone = (1 - model.floor) * n / max(model.tokens, 1) + model.floor / (model.words + 1)
-    parts = looked_up.groupBy("row").agg(
-        F.max("summary").alias("s"),
+    none = F.lit(None)
+    rare = parts.where("word is not null").select("row", "word", "times").join(words, "word", "left").groupBy("row").agg(
         F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("known"),
         F.sum(F.col("times") * F.log10((n + 0.5) / base_total)).alias("base"),
         F.sum(F.col("times") * F.log10(alone)).alias("score"))
-    return parts.select(
+    paired = parts.where("bucket is not null").select("bucket", "row", "keys", "texts").groupBy("bucket").cogroup(
+        pairs.groupBy("bucket")).applyInArrow(look_up, "row long, value double")
+    whole = parts.where("summary is not null").select("row", "summary", F.lit(0).alias("known"), F.lit(0.0).alias("base"), F.lit(0.0).alias("score"))
+    scored = whole.union(rare.select("row", none, "known", "base", "score")).union(
+        paired.select("row", none, F.lit(0), F.lit(0.0), "value")).groupBy("row").agg(
+        F.max("summary").alias("s"), F.sum("known").alias("known"), F.sum("base").alias("base"), F.sum("score").alias("score"))
+    return scored.select(
         "s.doc_id", "s.n_tokens", (F.col("s.n_known") + F.col("known")).alias("n_known"),
         (F.col("s.base") + F.col("base")).alias("base_score"), (F.col("s.score") + F.col("score")).alias("score"))
 
@@ -258,5 +378,5 @@ def score_documents(documents: DataFrame, training: Column) -> DataFrame:
     each; other columns are ignored; without training documents every token is
     unknown; an empty table gives an empty result.
     """
-    model, words = fit(documents.where(training))
-    return score(documents, model, words).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+    model, words, pairs = fit(documents.where(training))
+    return score(documents, model, words, pairs).withColumn("train_tokens", F.lit(model.tokens).cast("long"))

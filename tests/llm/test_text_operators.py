@@ -218,28 +218,41 @@ def test_top_k_with_ties(spark):
         assert {r.doc_id for r in top_k(frame, "key", k).where("kept").collect()} == want
 
 
-@pytest.mark.parametrize("common", [lm.COMMON, 4])
-def test_language_model_scores(documents, texts, common, monkeypatch):
-    monkeypatch.setattr(lm, "COMMON", common)  # 4: nearly all words are looked up by the join
-    monkeypatch.setattr(lm, "SHORTLIST", min(common, 50))
-    model, words = lm.fit(documents.where("doc_id % 3 <> 1"))
-    # After each context, listed words and the rest share a probability of 1.
-    listed = np.sort(model.listed[model.listed >= 0])
-    alone = np.zeros(len(listed))
-    alone[model.listed[model.listed >= 0]] = model.alone(model.counts[model.listed >= 0])
-    assert np.allclose((10 ** model.pairs[:, :-1]).sum(axis=1) + 10 ** model.pairs[:, -1] * (1 - alone.sum()), 1)
+@pytest.mark.parametrize("common, listed", [(lm.COMMON, lm.LISTED), (lm.COMMON, 3), (30, 3)])
+def test_language_model_scores(documents, texts, common, listed, monkeypatch):
+    monkeypatch.setattr(lm, "COMMON", common)  # 30: most words are looked up by the join
+    monkeypatch.setattr(lm, "LISTED", listed)  # 3: most pairs are looked up in their buckets
+    monkeypatch.setattr(lm, "BUCKET_TOKENS", 500)
+    model, words, pairs = lm.fit(documents.where("doc_id % 3 <> 1"))
 
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     tokens = {i: [*WORD.findall((t or "").translate(lower)), ""] for i, t in enumerate(texts)}
-    counts = collections.Counter(w for i, own in tokens.items() if i % 3 != 1 for w in own)
-    for w in tokens[5]:
-        counts[w] += 1  # its row is there twice
+    training = [own for i, own in tokens.items() if i % 3 != 1] + [tokens[5]]  # its row is there twice
+    counts = collections.Counter(w for own in training for w in own)
     total, types = sum(counts.values()), len(counts)
-    for r in lm.score(documents, model, words).where("doc_id is not null").collect():
+    kind = {w: model.place(lm.hashed_words([w.encode()])[0] if w else np.zeros(1, np.uint64))[0] for own in tokens.values() for w in own}
+    together = collections.Counter((kind[a], kind[b]) for own in training for a, b in zip(["", *own], own))
+    kinds = collections.Counter(kind[w] for own in training for w in own)
+    others = len(model.places)
+
+    def alone(w: str) -> float:
+        return (1 - model.floor) * counts[w] / total + model.floor / (types + 1)
+
+    left = max(1 - sum(alone(w) for w in counts if kind[w] != others), 1e-12)
+
+    def given(before: str, w: str) -> float:
+        a = model.weights[int(math.log2(max(kinds[kind[before]], 1)))]
+        share = left if kind[w] == others else alone(w)
+        mixed = a * together[kind[before], kind[w]] / max(kinds[kind[before]], 1) + (1 - a) * share
+        return mixed * alone(w) / left if kind[w] == others else mixed
+
+    rows = lm.score(documents, model, words, pairs).where("doc_id is not null").collect()
+    assert len(rows) == len(texts) + 1
+    for r in rows:
         own = tokens[r.doc_id]
         base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (types + 1))) for w in own)
         assert (r.n_tokens, r.n_known) == (len(own), sum(counts[w] > 0 for w in own)) and math.isclose(r.base_score, base)
-        assert r.score < 0
+        assert math.isclose(r.score, sum(math.log10(given(a, b)) for a, b in zip(["", *own], own)), rel_tol=1e-6)
 
 
 def test_url_rules_and_model(spark):
