@@ -38,7 +38,9 @@ LISTED = 2048
 #: Training tokens for each bucket of the pair table.
 BUCKET_TOKENS = 1 << 20
 #: Distinct words or pairs a task counts before it passes the counts on.
-HELD = 2_000_000
+HELD = 1_000_000
+#: Text worked on at once.
+SLICE_BYTES = 2 << 20
 #: Ends each text and stands before its first word; no word hashes to 0.
 END = np.uint64(0)
 
@@ -129,7 +131,7 @@ def _count_words(documents: DataFrame) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = _Counts()
-        for part, texts in slices(batches):
+        for part, texts in slices(batches, SLICE_BYTES):
             words, sizes = _tokens(texts)
             held.add(words[1:], _apart(part, sizes))
             if held.full():
@@ -141,6 +143,17 @@ def _count_words(documents: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("kept").alias("kept"), F.sum("held").alias("held"))
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers as bytes of the same place together, which compress better."""
+    return numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+
+
+def _unpacked(packed: bytes, kind: str) -> np.ndarray:
+    """Numbers of that type from _packed."""
+    places = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(places.T).view(kind).ravel()
+
+
 def _pair_keys(places: np.ndarray) -> np.ndarray:
     """Each place with the one after it as a 32-bit key whose first bits choose a bucket."""
     return (places[:-1] << 16 | places[1:]).astype(np.uint32) * _MIX
@@ -164,7 +177,7 @@ def _count_pairs(documents: DataFrame, model: Model) -> DataFrame:
     schema = "bucket int, keys binary, kept binary, held binary"
 
     def packed(bucket: list[int], columns: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        blobs = [pa.array([x.tobytes() for x in column], pa.binary()) for column in zip(*columns)] or [pa.array([], pa.binary())] * 3
+        blobs = [pa.array([_packed(x) for x in column], pa.binary()) for column in zip(*columns)] or [pa.array([], pa.binary())] * 3
         return pa.RecordBatch.from_arrays([pa.array(bucket, pa.int32()), *blobs], ["bucket", "keys", "kept", "held"])
 
     def emitted(held: _Counts) -> pa.RecordBatch:
@@ -174,7 +187,7 @@ def _count_pairs(documents: DataFrame, model: Model) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = _Counts()
-        for part, texts in slices(batches):
+        for part, texts in slices(batches, SLICE_BYTES):
             words, sizes = _tokens(texts)
             held.add(_pair_keys(shared.value.place(words)), _apart(part, sizes))
             if held.full():
@@ -183,7 +196,8 @@ def _count_pairs(documents: DataFrame, model: Model) -> DataFrame:
         yield emitted(held)
 
     def merge(table: pa.Table) -> pa.Table:
-        keys, *counts = (np.frombuffer(b"".join(table[c].to_pylist()), "<u4") for c in ("keys", "kept", "held"))
+        keys, *counts = (
+            np.concatenate([_unpacked(x, "<u4") for x in table[c].to_pylist()]) for c in ("keys", "kept", "held"))
         found, at = np.unique(keys, return_inverse=True)
         totals = [np.bincount(at, c, len(found)).astype("<i8") for c in counts]
         return pa.Table.from_batches([packed([table["bucket"][0].as_py()], [(found, *totals)])])
@@ -215,8 +229,8 @@ def _held_out_ratios(pairs: DataFrame, counts: np.ndarray, alone: np.ndarray) ->
         counts, alone = shared.value
         for batch in batches:
             for keys, kept, held in zip(*(batch.column(c).to_pylist() for c in ("keys", "kept", "held"))):
-                context, word = _pair_places(np.frombuffer(keys, "<u4"))
-                kept, held = np.frombuffer(kept, "<i8"), np.frombuffer(held, "<i8")
+                context, word = _pair_places(_unpacked(keys, "<u4"))
+                kept, held = _unpacked(kept, "<i8"), _unpacked(held, "<i8")
                 seen = np.maximum(counts[context], 1)
                 ratio = np.where(kept > 0, np.round(16 * np.log2(np.maximum(kept, 1) / seen / alone[word])), -10_000)
                 found, at = np.unique(np.stack([np.log2(seen).astype(int), ratio.astype(int)]), axis=1, return_inverse=True)
@@ -234,9 +248,9 @@ def _listed_pairs(pairs: DataFrame, others: int) -> np.ndarray:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for keys, *counts in zip(*(batch.column(c).to_pylist() for c in ("keys", "kept", "held"))):
-                context, word = (_listed(x, others, listed) for x in _pair_places(np.frombuffer(keys, "<u4")))
+                context, word = (_listed(x, others, listed) for x in _pair_places(_unpacked(keys, "<u4")))
                 both = (context >= 0) & (word >= 0)
-                total = sum(np.frombuffer(c, "<i8") for c in counts)[both]
+                total = sum(_unpacked(c, "<i8") for c in counts)[both]
                 yield pa.RecordBatch.from_arrays([pa.array((context * size + word)[both]), pa.array(total)], ["pair", "n"])
 
     found = pairs.mapInArrow(rows, "pair long, n long").toArrow()
@@ -304,7 +318,7 @@ def score(documents: DataFrame, model: Model, words: DataFrame, pairs: DataFrame
         own = shared.value
         others = len(own.places)
         base = np.append(np.log10((own.counts[:-1] + 0.5) / base_total), 0)
-        for part, texts in slices(batches):
+        for part, texts in slices(batches, SLICE_BYTES):
             hashes, sizes = _tokens(texts)
             place = own.place(hashes)
             owner, n = np.repeat(np.arange(len(texts)), sizes), len(texts)
@@ -332,14 +346,15 @@ def score(documents: DataFrame, model: Model, words: DataFrame, pairs: DataFrame
             keys, text = keys[order].astype("<u4"), owner[~both][order].astype("<u2")
             found = list(_bucket_bounds(keys, own.bits))
             yield batch(len(found), row=pa.array([int(row[0])] * len(found), pa.int64()), bucket=pa.array([b for b, _ in found], pa.int32()),
-                        keys=pa.array([keys[s].tobytes() for _, s in found], pa.binary()), texts=pa.array([text[s].tobytes() for _, s in found], pa.binary()))
+                        keys=pa.array([_packed(keys[s]) for _, s in found], pa.binary()), texts=pa.array([_packed(text[s]) for _, s in found], pa.binary()))
 
     def look_up(events: pa.Table, counted: pa.Table) -> pa.Table:
-        known = np.frombuffer(b"".join(counted["keys"].to_pylist()), "<u4")
-        counts = sum(np.frombuffer(b"".join(counted[c].to_pylist()), "<i8") for c in ("kept", "held"))
+        # The pair table has one row for each bucket, or none.
+        known = _unpacked(b"".join(counted["keys"].to_pylist()), "<u4")
+        counts = sum(_unpacked(b"".join(counted[c].to_pylist()), "<i8") for c in ("kept", "held"))
         found: list[tuple[np.ndarray, np.ndarray]] = [(np.empty(0, np.int64), np.empty(0))]
         for first, keys, texts in zip(*(events[c].to_pylist() for c in ("row", "keys", "texts"))):
-            keys, texts = np.frombuffer(keys, "<u4"), np.frombuffer(texts, "<u2")
+            keys, texts = _unpacked(keys, "<u4"), _unpacked(texts, "<u2")
             together = np.zeros(len(keys))
             if len(known):
                 at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
