@@ -352,7 +352,7 @@ def score(documents: DataFrame, model: Model, words: DataFrame, pairs: DataFrame
         # The pair table has one row for each bucket, or none.
         known = _unpacked(b"".join(counted["keys"].to_pylist()), "<u4")
         counts = sum(_unpacked(b"".join(counted[c].to_pylist()), "<i8") for c in ("kept", "held"))
-        found: list[tuple[np.ndarray, np.ndarray]] = [(np.empty(0, np.int64), np.empty(0))]
+        found = []
         for first, keys, texts in zip(*(events[c].to_pylist() for c in ("row", "keys", "texts"))):
             keys, texts = _unpacked(keys, "<u4"), _unpacked(texts, "<u2")
             together = np.zeros(len(keys))
@@ -361,8 +361,16 @@ def score(documents: DataFrame, model: Model, words: DataFrame, pairs: DataFrame
                 together = np.where(known[at] == keys, counts[at], 0)
             value = np.bincount(texts, np.log10(shared.value.given(*_pair_places(keys), together)))
             text = np.unique(texts)
-            found.append((first + text.astype(np.int64), value[text]))
-        return pa.table({"row": np.concatenate([r for r, _ in found]), "value": np.concatenate([v for _, v in found])})
+            found.append((first, text.tobytes(), value[text].tobytes()))
+        first, texts, values = zip(*found) if found else ((), (), ())
+        return pa.table([pa.array(first, pa.int64()), pa.array(texts, pa.binary()), pa.array(values, pa.binary())], ["first", "texts", "values"])
+
+    def add_up(slice_parts: pa.Table) -> pa.Table:
+        """The parts of a slice's texts from all buckets, one row for each text."""
+        text, value = (np.frombuffer(b"".join(slice_parts[c].to_pylist()), kind) for c, kind in (("texts", "<u2"), ("values", "<f8")))
+        total = np.bincount(text, value)
+        text = np.unique(text)
+        return pa.table({"row": slice_parts["first"][0].as_py() + text.astype(np.int64), "value": total[text]})
 
     numbered = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
     parts = saved(numbered.mapInArrow(
@@ -375,7 +383,8 @@ def score(documents: DataFrame, model: Model, words: DataFrame, pairs: DataFrame
         F.sum(F.col("times") * F.log10((n + 0.5) / base_total)).alias("base"),
         F.sum(F.col("times") * F.log10(alone)).alias("score"))
     paired = parts.where("bucket is not null").select("bucket", "row", "keys", "texts").groupBy("bucket").cogroup(
-        pairs.groupBy("bucket")).applyInArrow(look_up, "row long, value double")
+        pairs.groupBy("bucket")).applyInArrow(look_up, "first long, texts binary, values binary").groupBy("first").applyInArrow(
+        add_up, "row long, value double")
     whole = parts.where("summary is not null").select("row", "summary", F.lit(0).alias("known"), F.lit(0.0).alias("base"), F.lit(0.0).alias("score"))
     scored = whole.union(rare.select("row", none, "known", "base", "score")).union(
         paired.select("row", none, F.lit(0), F.lit(0.0), "value")).groupBy("row").agg(
