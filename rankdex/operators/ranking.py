@@ -11,8 +11,9 @@ one reducer.
 Full ranks (every row of a date) would otherwise sort a whole date in one
 task. ``ranked`` splits each date into cap buckets at approximate quantiles
 (a partially aggregated sketch), numbers rows inside each bucket, and adds
-the number of rows in the buckets ahead. Equal caps always share a bucket,
-so the result is the exact rank.
+the number of rows in the buckets ahead. A cap that is itself a quantile may
+be shared by many rows (caps of 0, say), as may a missing cap; those rows are
+split further by ticker. The result is the exact rank.
 """
 
 from __future__ import annotations
@@ -33,16 +34,31 @@ def by_date() -> Window:
 RANK_BUCKETS = 64
 
 
+def ticker_number() -> Column:
+    """A number that never falls from one ticker to the next in order, from the first six bytes."""
+    start = F.hex(F.substring(F.encode("ticker", "UTF-8"), 1, 6))
+    return F.conv(F.rpad(start, 12, "0"), 16, 10).cast("long")
+
+
 def ranked(panel: DataFrame, buckets: int = RANK_BUCKETS) -> DataFrame:
     """Every panel row with rank = its exact position on its date, from 1."""
     cap = F.col("market_cap")
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = panel.groupBy("date").agg(F.percentile_approx("market_cap", probs, 200).alias("_cuts"))
+    cuts = panel.groupBy("date").agg(
+        F.percentile_approx("market_cap", probs, 200).alias("_cuts"),
+        F.percentile_approx(ticker_number(), probs, 200).alias("_names"),
+    )
     # Bucket 0 holds the largest caps; NULL caps go last.
     bucket = F.when(cap.isNull(), F.lit(buckets)).otherwise(
         F.size(F.filter(F.array_distinct("_cuts"), lambda c: c > cap))
     )
-    tagged = panel.join(cuts, "date").withColumn("_bucket", bucket).drop("_cuts")
+    # A cap equal to a cut is the smallest of its bucket, so its rows follow the others, in ticker order.
+    name = ticker_number()
+    names = F.coalesce("_names", F.array().cast("array<long>"))
+    part = F.when(
+        cap.isNull() | F.array_contains("_cuts", cap), 1 + F.size(F.filter(names, lambda n: n <= name))
+    ).otherwise(0)
+    tagged = panel.join(cuts, "date").withColumn("_bucket", bucket * (buckets + 1) + part).drop("_cuts", "_names")
     local = tagged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("date", "_bucket").orderBy(*cap_order()))
     )

@@ -20,6 +20,8 @@ from rankdex.sources.prints import eligible_prints
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.01
+# The same for a single sketch over a whole table.
+TOTAL_RSD = 0.005
 
 
 def daily_close_from_prints(prints: DataFrame) -> DataFrame:
@@ -84,16 +86,20 @@ def distinct_tickers_per_day(prints: DataFrame) -> DataFrame:
 def heavy_hitter_tickers(prints: DataFrame, threshold: float = 0.01) -> DataFrame:
     """Tickers whose share of distinct prints reaches the threshold.
 
-    Each ticker's distinct print_ids are counted with a HyperLogLog sketch, so
-    no shuffle on print_id is needed; a print_id belongs to one ticker, so the
-    sum of the per-ticker counts is the total. The cut is made at 95% of the
-    threshold so that estimation error cannot drop a ticker at the threshold.
+    Distinct print_ids are counted with HyperLogLog sketches, so no shuffle on
+    print_id is needed. A ticker has at least as many rows as distinct prints,
+    so plain row counts first rule out all tickers that cannot reach the
+    threshold, and only the few others get a sketch. The cut is made at 95% of
+    the threshold so that estimation error cannot drop a ticker at the threshold.
     """
-    per = prints.groupBy("ticker").agg(F.approx_count_distinct("print_id", DISTINCT_RSD).alias("_n"))
-    total = per.agg(F.sum("_n").alias("_total"))
-    # total is a global aggregate: exactly one row.
-    shares = per.crossJoin(F.broadcast(total)).select("ticker", (F.col("_n") / F.col("_total")).alias("share"))
-    return shares.where(F.col("share") >= F.lit(threshold * 0.95))
+    least = threshold * 0.95
+    total = prints.agg(F.approx_count_distinct("print_id", TOTAL_RSD).alias("_total"))
+    rows = prints.groupBy(F.col("ticker").alias("_ticker")).agg(F.count("*").alias("_rows"))
+    # total is one row; at most (rows / distinct prints) / least tickers pass, whatever the size of the table.
+    common = rows.crossJoin(F.broadcast(total)).where(F.col("_rows") >= F.lit(least) * F.col("_total"))
+    kept = prints.join(F.broadcast(common), F.col("ticker").eqNullSafe(F.col("_ticker")))
+    share = F.approx_count_distinct("print_id", DISTINCT_RSD) / F.first("_total")
+    return kept.groupBy("ticker").agg(share.alias("share")).where(F.col("share") >= F.lit(least))
 
 
 def return_quantiles(panel: DataFrame) -> DataFrame:
