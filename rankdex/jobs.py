@@ -364,26 +364,27 @@ def upsert_stocks(spark, data_dir, k=TOP_K):
     return refresh.merge(store, "stocks", snapshot_top_k_stocks(spark, data_dir, k))
 
 
-def _window_market_data(spark, data_dir, as_of):
+def _merged_panel(spark, data_dir, store, as_of):
     quotes = refresh.quotes_before(_t(spark, data_dir, "quote_info"), as_of)
-    return refresh.fresh_market_data(_t(spark, data_dir, "daily_bars"), quotes, as_of)
+    fresh = refresh.fresh_market_data(_t(spark, data_dir, "daily_bars"), quotes, as_of)
+    return refresh.merge_panel(store, fresh, refresh.run_start(as_of), as_of)
 
 
 def upsert_market_data(spark, data_dir, as_of=RUN_DATE):
     store = _seeded_store(spark, data_dir, "upsert_market_data", ["market_data"])
-    return refresh.merge(store, "market_data", _window_market_data(spark, data_dir, as_of))
+    return _merged_panel(spark, data_dir, store, as_of)
 
 
 def upsert_index_values(spark, data_dir, as_of=RUN_DATE, k=TOP_K):
     store = _seeded_store(spark, data_dir, "upsert_index_values", ["market_data", "index_values"])
-    panel = refresh.merge(store, "market_data", _window_market_data(spark, data_dir, as_of))
+    panel = _merged_panel(spark, data_dir, store, as_of)
     updates = index.index_values(panel, refresh.run_start(as_of), as_of, k)
     return refresh.merge(store, "index_values", updates)
 
 
 def upsert_daily_composition(spark, data_dir, as_of=RUN_DATE, k=TOP_K):
     store = _seeded_store(spark, data_dir, "upsert_daily_composition", ["market_data", "daily_composition"])
-    panel = refresh.merge(store, "market_data", _window_market_data(spark, data_dir, as_of))
+    panel = _merged_panel(spark, data_dir, store, as_of)
     return refresh.merge(store, "daily_composition", membership.daily_composition(panel, k))
 
 
@@ -391,7 +392,7 @@ def upsert_composition_changes(spark, data_dir, as_of=RUN_DATE, k=TOP_K):
     store = _seeded_store(
         spark, data_dir, "upsert_composition_changes", ["market_data", "daily_composition", "composition_changes"]
     )
-    panel = refresh.merge(store, "market_data", _window_market_data(spark, data_dir, as_of))
+    panel = _merged_panel(spark, data_dir, store, as_of)
     comp = refresh.merge(store, "daily_composition", membership.daily_composition(panel, k))
     return refresh.merge(store, "composition_changes", membership.composition_changes(comp))
 

@@ -74,12 +74,25 @@ def merge(store: TableStore, name: str, updates: DataFrame) -> DataFrame:
     return store.write(name, upsert(store.read_committed(name), updates, STORED_KEYS[name]))
 
 
+def month_span(first: dt.date, last: dt.date) -> tuple[dt.date, dt.date]:
+    """The whole months that hold both days: first day, and day after the last."""
+    return first.replace(day=1), (last.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+
+
+def merge_panel(store: TableStore, updates: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Upsert panel rows dated first to last into the published market data, rewriting only the months between."""
+    low, high = month_span(first, last)
+    stored = store.read_committed("market_data").where((F.col("date") >= F.lit(low)) & (F.col("date") < F.lit(high)))
+    return store.write_dates("market_data", upsert(stored, updates, STORED_KEYS["market_data"]), low, high)
+
+
 def ingest(store: TableStore, quotes: DataFrame, daily_bars: DataFrame, as_of, k: int = 100,
            window_days: int = WINDOW_DAYS) -> DataFrame:
     """Merge the top-k stocks and the trailing-window panel; returns the merged market data."""
     as_of = as_date(as_of)
     merge(store, "stocks", snapshot_top_k(quotes, k))
-    return merge(store, "market_data", fresh_market_data(daily_bars, quotes, as_of, window_days))
+    fresh = fresh_market_data(daily_bars, quotes, as_of, window_days)
+    return merge_panel(store, fresh, run_start(as_of, window_days), as_of)
 
 
 def derive_by_upsert(store: TableStore, panel: DataFrame, as_of, k: int = 100,
@@ -173,7 +186,9 @@ def replay_batch(store: TableStore, quote_info: DataFrame, daily_bars: DataFrame
         persist=lambda name, df: store.write(f"{batch}_{name}", df),
     )
     store.write("stocks", state["stocks"])
-    store.write("market_data", state["market_data"])
+    low, high = month_span(run_start(run_dates[0], window_days), run_dates[-1])
+    merged = state["market_data"].where((F.col("date") >= F.lit(low)) & (F.col("date") < F.lit(high)))
+    store.write_dates("market_data", merged, low, high)
     iv = store.write("index_values", state["index_values"])
     comp = store.write("daily_composition", state["daily_composition"])
     store.write("composition_changes", upsert(stored["composition_changes"], composition_changes(comp), ["date"]))

@@ -8,20 +8,27 @@ committed version. A failed or lost write leaves an uncommitted folder that
 readers ignore, so a rerun is safe. Reading a written version back also cuts
 the lineage between pipeline steps.
 
+A version may hold only some dates and leave the rest to the version before
+it; its folder is then named ``v<NNNNNNNN>-on-<base>-<first day>-<end>``, where
+base 0 is the table that the store started from.
+
 The root should be a shared folder every executor can reach (for example
 under ``spark.checkpoint.dir``), never a machine-local temporary folder.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rankdex.schemas import STORED_SCHEMAS, conform
 
-_VERSION = re.compile(r"^v(\d{8})$")
+_VERSION = re.compile(r"^v(\d{8})(?:-on-(\d{8})-(\d{8})-(\d{8}))?$")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -63,23 +70,42 @@ class TableStore:
         self._jpath = jvm.org.apache.hadoop.fs.Path
         self._fs = self._jpath(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _versions(self, name: str, committed_only: bool = True) -> list[int]:
+    def _folders(self, name: str, committed_only: bool = True) -> dict[int, re.Match]:
+        """The folder name of each version."""
         folder = self._jpath(f"{self.root}/{name}")
         if not self._fs.exists(folder):
-            return []
-        found = []
+            return {}
+        found = {}
         for status in self._fs.listStatus(folder):
             m = _VERSION.match(status.getPath().getName())
             if not m or not status.isDirectory():
                 continue
             if committed_only and not self._fs.exists(self._jpath(f"{status.getPath().toString()}/_SUCCESS")):
                 continue
-            found.append(int(m.group(1)))
-        return sorted(found)
+            found[int(m.group(1))] = m
+        return found
+
+    def _versions(self, name: str, committed_only: bool = True) -> list[int]:
+        return sorted(self._folders(name, committed_only))
 
     def path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v{version:08d}"
 
+    def read_version(self, name: str, version: int) -> DataFrame:
+        """All rows of a version; dates that it did not rewrite come from the versions it stands on."""
+        folders, parts, rewritten = self._folders(name), [], []
+        while version:
+            number, base, low, high = folders[version].groups()
+            dates = [dt.datetime.strptime(d, "%Y%m%d").date() for d in (low, high) if d]
+            if not dates or not any(a <= dates[0] and dates[1] <= b for a, b in rewritten):
+                rows = self.spark.read.parquet(f"{self.root}/{name}/{folders[version].group()}")
+                parts.append(_without(rows, rewritten))
+            if not dates:
+                return reduce(DataFrame.unionByName, parts)
+            rewritten.append(tuple(dates))
+            version = int(base)
+        return reduce(DataFrame.unionByName, [*parts, _without(self._initial(name), rewritten)])
+
     def exists(self, name: str) -> bool:
         return bool(self._versions(name))
 
@@ -96,7 +122,7 @@ class TableStore:
             if not self.schemas.get(name):
                 raise KeyError(f"table {name} has no committed version and no schema")
             return self.spark.createDataFrame([], self.schemas[name])
-        return self.spark.read.parquet(self.path(name, v))
+        return self.read_version(name, v)
 
     def _initial(self, name: str) -> DataFrame:
         df = self.spark.read.parquet(self.initial[name])
@@ -105,8 +131,7 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write df as the next version of a table and return it read back from storage."""
-        existing = self._versions(name, committed_only=False)
-        version = (existing[-1] if existing else 0) + 1
+        version = self._next_version(name)
         ddl = self.schemas.get(name)
         typed = conform(df, ddl) if ddl else df
         writer = typed.write.mode("errorifexists")
@@ -115,6 +140,23 @@ class TableStore:
         writer.parquet(self.path(name, version))
         return self.spark.read.parquet(self.path(name, version)).select(*typed.columns)
 
+    def _next_version(self, name: str) -> int:
+        return max(self._versions(name, committed_only=False), default=0) + 1
+
+    def write_dates(self, name: str, df: DataFrame, low: dt.date, high: dt.date) -> DataFrame:
+        """Write the next version: the published one with its rows of low <= date < high replaced by df.
+
+        df must hold such dates only. Rows of other dates are not copied.
+        """
+        base = self.published_version(name)
+        if base is None:
+            return self.write(name, df)
+        version = self._next_version(name)
+        ddl = self.schemas.get(name)
+        folder = f"{self.path(name, version)}-on-{base:08d}-{low:%Y%m%d}-{high:%Y%m%d}"
+        (conform(df, ddl) if ddl else df).write.mode("errorifexists").parquet(folder)
+        return self.read_version(name, version)
+
     def seed(self, name: str, df: DataFrame) -> None:
         """Load initial contents of a table once; later calls keep what is stored."""
         if not self.exists(name):
@@ -165,12 +207,22 @@ class TableStore:
         dates = [r["last_run"] for r in self._commit_rows() if r["last_run"] is not None]
         return max(dates) if dates else None
 
+    def published_version(self, name: str) -> int | None:
+        """Number of the version that read_committed reads: 0 for the initial table, None for no table."""
+        rows = self._commit_rows()
+        version = {r["table_name"]: r["version"] for r in rows}.get(name) if rows else self.latest_version(name)
+        return 0 if version is None and name in self.initial else version
+
     def read_committed(self, name: str) -> DataFrame:
         """The version of a table published by the latest commit (latest version before any commit)."""
-        rows = self._commit_rows()
-        if not rows:
-            return self.read(name)
-        versions = {r["table_name"]: r["version"] for r in rows}
-        if name not in versions:
-            return self._initial(name) if name in self.initial else self.spark.createDataFrame([], self.schemas[name])
-        return self.spark.read.parquet(self.path(name, versions[name]))
+        version = self.published_version(name)
+        if version:
+            return self.read_version(name, version)
+        return self._initial(name) if version == 0 else self.spark.createDataFrame([], self.schemas[name])
+
+
+def _without(rows: DataFrame, ranges: list[tuple[dt.date, dt.date]]) -> DataFrame:
+    """Rows whose date is in none of the ranges (end excluded); rows without a date stay."""
+    for low, high in ranges:
+        rows = rows.where(F.col("date").isNull() | (F.col("date") < F.lit(low)) | (F.col("date") >= F.lit(high)))
+    return rows

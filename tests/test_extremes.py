@@ -5,7 +5,10 @@ import json
 
 from rankdex import jobs
 from rankdex.operators.market import market_data
+from rankdex.operators.ranking import ranked
+from rankdex.plans.refresh import merge_panel
 from rankdex.plans.report import export_report
+from rankdex.plans.store import TableStore
 from rankdex.sources.pages import universe_from_pages
 from rankdex.sources.prints import ingest_prints
 from rankdex.sources.quotes import parse_quotes, quarantine_bad_quotes
@@ -67,3 +70,34 @@ def test_daily_runs_build_on_one_store(spark):
     versions = store.latest_version("index_values")
     jobs.listed_daily_run(spark, data, store, second)
     assert store.latest_version("index_values") == versions
+
+
+def test_a_daily_merge_rewrites_only_its_months(spark, tmp_path):
+    """A second merge a month later still sees the first one's rows and the dates before both."""
+    panel = spark.sql("""SELECT 'A' AS ticker, d AS date, 1D AS price, 1D AS market_cap
+        FROM (SELECT explode(sequence(date'2024-01-01', date'2024-06-30')) AS d)
+        UNION ALL SELECT 'N', NULL, 1D, 1D""")
+    panel.write.parquet(f"file://{tmp_path}/panel")
+    store = TableStore(spark, f"file://{tmp_path}/tables", initial={"market_data": f"file://{tmp_path}/panel"})
+    expected = {(r.ticker, r.date): r.price for r in panel.collect()}
+    for price, first, last in [(2.0, dt.date(2024, 4, 20), dt.date(2024, 5, 10)), (3.0, dt.date(2024, 5, 5), dt.date(2024, 6, 2)),
+                               (4.0, dt.date(2024, 5, 8), dt.date(2024, 6, 4))]:
+        days = [first + dt.timedelta(days=i) for i in range((last - first).days)]
+        new = spark.createDataFrame([(t, d, price, price) for d in days for t in "AB"], "ticker string, date date, price double, market_cap double")
+        merged = merge_panel(store, new, first, last)
+        expected |= {(t, d): price for d in days for t in "AB"}
+        rows = merged.collect()
+        assert len(rows) == len(expected) and {(r.ticker, r.date): r.price for r in rows} == expected
+        assert sorted(map(tuple, store.read("market_data").collect()), key=str) == sorted(map(tuple, rows), key=str)
+    written = spark.read.parquet(*[str(p) for p in (tmp_path / "tables" / "market_data").iterdir()])
+    assert written.agg({"date": "min"}).first()[0] == dt.date(2024, 4, 1)
+
+
+def test_ranks_of_many_equal_caps(spark):
+    """Most rows of a date share a cap or have none; both are split by ticker."""
+    caps = [0.0] * 60 + [None] * 40 + [float(i % 7) for i in range(50)]
+    rows = [(f"T{i * 37 % 150:03d}", dt.date(2024, 1, 2), cap) for i, cap in enumerate(caps)]
+    rows += [("É", dt.date(2024, 1, 2), 0.0), ("T0000000001", dt.date(2024, 1, 2), 0.0), (None, dt.date(2024, 1, 3), None)]
+    got = {(r.date, r.ticker): r["rank"] for r in ranked(spark.createDataFrame(rows, "ticker string, date date, market_cap double"), 8).collect()}
+    order = sorted((r for r in rows if r[0]), key=lambda r: (r[2] is None, -(r[2] or 0), r[0]))
+    assert got == {(d, t): i + 1 for i, (t, d, _) in enumerate(order)} | {(dt.date(2024, 1, 3), None): 1}
