@@ -10,19 +10,21 @@ The weight a depends on how often the context h was seen, in steps of a factor
 of two. All weights are fitted by expectation-maximisation on counts held out
 from the training documents; the counts themselves then come from all of them.
 
-Every word has its own count c(w). In pairs, the `COMMON` most common words
-stand for themselves and all others for one class, whose share after a context
-is spread over its words in proportion to P(w), so the probabilities after each
-context sum to 1. All pairs are counted. Their table is dealt into buckets that
-grow in number with the corpus, and texts look their pairs up there; only pairs
-of the `LISTED` most common words, which could flood a bucket, are sent to all
-tasks instead.
+A context that was never seen says nothing, so P(w | h) is P(w) there.
+
+Every pair of words is counted. A pair that was never seen has the probability
+(1 - a) * P(w), a product of what either word adds alone; a pair that was seen
+adds a gain to that, which texts look up. The table of pairs is dealt into
+buckets that grow in number with the corpus. All tasks know the counts of the
+`COMMON` most common words; a pair with another word goes to that word's bucket
+to meet its count. Only pairs of the `LISTED` most common words, which could
+flood a bucket, are sent to all tasks instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ from pyspark.sql import functions as F
 from rankdex.llm.storage import saved
 from rankdex.llm.text import hashed_words, slices
 
-#: Words with a place of their own in pairs; a pair of places fits 32 bits.
+#: Words whose counts all tasks know; a pair of their places fits 32 bits.
 COMMON = (1 << 16) - 1
 LISTED = 2048
 #: Training tokens for each bucket of the pair table.
@@ -44,7 +46,11 @@ SLICE_BYTES = 2 << 20
 #: Ends each text and stands before its first word; no word hashes to 0.
 END = np.uint64(0)
 
-_MIX, _UNMIX = np.uint32(0x9E3779B1), np.uint32(pow(0x9E3779B1, -1, 1 << 32))
+#: Set in the codes of words that are not common, and in the keys of their pairs.
+RARE = np.uint64(1 << 63)
+
+_MIX = np.uint32(0x9E3779B1)
+_MIX_CONTEXT, _MIX_PAIR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
 @dataclass(frozen=True)
@@ -52,14 +58,12 @@ class Model:
     """What every task gets: common words, weights, and the pairs of the most common words.
 
     hashes are those of the common words, ascending, and places their ranks by
-    frequency. counts and alone, P(w), go by place; the last entry stands for
-    all other words. listed has log10 P(w | h) by place, others last.
+    frequency. counts go by place. listed has log10 P(w | h) by place.
     """
 
     hashes: np.ndarray
     places: np.ndarray
     counts: np.ndarray
-    alone: np.ndarray
     weights: np.ndarray
     listed: np.ndarray
     tokens: int
@@ -67,25 +71,25 @@ class Model:
     floor: float
     bits: int
 
-    def place(self, words: np.ndarray) -> np.ndarray:
-        """The place of each word hash; len(places) for those that are not common."""
-        others = len(self.places)
-        if not others:
-            return np.zeros(len(words), np.int64)
-        at = np.minimum(np.searchsorted(self.hashes, words), others - 1)
-        return np.where(self.hashes[at] == words, self.places[at], others)
+    def code(self, words: np.ndarray) -> np.ndarray:
+        """The place of each word hash that is common; the others with the bit RARE."""
+        if not len(self.places):
+            return words | RARE
+        at = np.minimum(np.searchsorted(self.hashes, words), len(self.places) - 1)
+        return np.where(self.hashes[at] == words, self.places[at].astype(np.uint64), words | RARE)
 
-    def given(self, context: np.ndarray, word: np.ndarray, together: np.ndarray) -> np.ndarray:
-        """P(word | context) from places and the pairs' counts."""
-        seen = np.maximum(self.counts[context], 1)
-        weight = self.weights[np.log2(seen).astype(int)]
-        return weight * together / seen + (1 - weight) * self.alone[word]
+    def alone(self, counts: np.ndarray) -> np.ndarray:
+        """P(w) of words with these counts."""
+        return (1 - self.floor) * counts / max(self.tokens, 1) + self.floor / (self.words + 1)
 
+    def left(self, counts: np.ndarray) -> np.ndarray:
+        """The weight of P(w) after contexts with these counts."""
+        return np.where(counts > 0, 1 - self.weights[np.log2(np.maximum(counts, 1)).astype(int)], 1)
 
-def _alone(counts: np.ndarray, tokens: int, words: int, floor: float) -> np.ndarray:
-    """P(w) of words with these counts, and what is left to all others."""
-    own = (1 - floor) * counts / max(tokens, 1) + floor / (words + 1)
-    return np.append(own, max(1 - own.sum(), 1e-12))
+    def gain(self, context: np.ndarray, word: np.ndarray, together: np.ndarray) -> np.ndarray:
+        """log10 of P(w | h) over what an unseen pair of words with these counts would have."""
+        left = self.left(context)
+        return np.log10(1 + (1 - left) * together / np.maximum(context, 1) / (left * self.alone(word)))
 
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -95,27 +99,34 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Counts:
-    """Counts of 64-bit keys in both parts of the training documents, merged as they come."""
+    """Counts of 64-bit keys in both parts of the training documents, merged as they come.
+
+    Columns given with the keys have one value for each distinct key.
+    """
 
     def __init__(self) -> None:
-        self.keys: list[np.ndarray] = []
-        self.counts: list[np.ndarray] = []
-
-    def add(self, keys: np.ndarray, apart: np.ndarray) -> None:
-        found, at = np.unique(keys, return_inverse=True)
-        self.keys.append(found)
-        self.counts.append(np.stack([np.bincount(at[part], minlength=len(found)) for part in (~apart, apart)]))
-
-    def merged(self) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct keys, ascending, and their counts [part, key]."""
-        if len(self.keys) > 1:
-            found, at = np.unique(np.concatenate(self.keys), return_inverse=True)
-            both = np.concatenate(self.counts, axis=1)
-            self.keys, self.counts = [found], [np.stack([np.bincount(at, c, len(found)).astype(np.int64) for c in both])]
-        return (self.keys[0], self.counts[0]) if self.keys else (np.empty(0, np.uint64), np.zeros((2, 0), np.int64))
+        self.found: list[tuple[np.ndarray, ...]] = []
+
+    def add(self, keys: np.ndarray, apart: np.ndarray, *columns: np.ndarray) -> None:
+        self.found.append(_distinct(keys, ~apart, apart, *columns))
+
+    def merged(self) -> tuple[np.ndarray, ...]:
+        """Distinct keys, ascending, their counts in either part, and their columns."""
+        if len(self.found) > 1:
+            self.found = [_distinct(*map(np.concatenate, zip(*self.found)))]
+        return self.found[0] if self.found else tuple(np.empty(0, t) for t in (np.uint64, np.int64, np.int64, np.uint64, np.uint64))
 
     def full(self) -> bool:
-        return sum(map(len, self.keys)) > HELD and len(self.merged()[0]) > HELD // 2
+        return sum(len(x[0]) for x in self.found) > HELD and len(self.merged()[0]) > HELD // 2
+
+
+def _distinct(keys: np.ndarray, kept: np.ndarray, held: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct keys, ascending, with sums of both counts and a value of each column."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    sums = [np.add.reduceat(c[order].astype(np.int64), first) if len(first) else np.empty(0, np.int64) for c in (kept, held)]
+    return keys[first], *sums, *(c[order[first]] for c in columns)
 
 
 def _apart(part: pa.RecordBatch, sizes: np.ndarray) -> np.ndarray:
@@ -126,7 +137,7 @@ def _count_words(documents: DataFrame) -> DataFrame:
     """word (its hash), kept and held: its counts in either part of the training documents."""
 
     def emitted(held: _Counts) -> pa.RecordBatch:
-        words, counts = held.merged()
+        words, *counts = held.merged()[:3]
         return pa.RecordBatch.from_arrays([pa.array(x) for x in (words.view(np.int64), *counts)], ["word", "kept", "held"])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,55 +165,121 @@ def _unpacked(packed: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(places.T).view(kind).ravel()
 
 
-def _pair_keys(places: np.ndarray) -> np.ndarray:
-    """Each place with the one after it as a 32-bit key whose first bits choose a bucket."""
-    return (places[:-1] << 16 | places[1:]).astype(np.uint32) * _MIX
+def _pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Keys of pairs of codes: both places if both words are common, else a hash with the bit RARE."""
+    mixed = (context * _MIX_CONTEXT ^ word) * _MIX_PAIR
+    mixed = (mixed ^ mixed >> np.uint64(32)) * _MIX_CONTEXT
+    return np.where((context | word) < RARE, context << np.uint64(16) | word, mixed ^ mixed >> np.uint64(29) | RARE)
 
 
-def _pair_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = (keys * _UNMIX).astype(np.int64)
-    return pairs >> 16, pairs & 0xFFFF
+def _buckets(first: np.ndarray, second: np.ndarray, keys: np.ndarray, bits: int) -> np.ndarray:
+    """The bucket of the first code of a pair if that word is rare, else of the second, else of the pair."""
+    code = np.where(first >= RARE, first, second)
+    common = (keys.astype(np.uint32) * _MIX) >> np.uint32(32 - bits)
+    return np.where(code >= RARE, code << np.uint64(1) >> np.uint64(64 - bits), common).astype(np.int64)
 
 
-def _bucket_bounds(keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
-    """Each bucket that ascending keys fall into, with their range."""
-    bucket = keys.astype(np.int64) >> (32 - bits)
-    bounds = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(keys)]
-    yield from ((int(bucket[a]), slice(a, b)) for a, b in zip(bounds, bounds[1:]) if b > a)
+def _by_bucket(buckets: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """The columns' values in each bucket, in the order they had."""
+    order = np.argsort(buckets, kind="stable")
+    buckets, columns = buckets[order], [c[order] for c in columns]
+    bounds = [0, *(np.flatnonzero(np.diff(buckets)) + 1).tolist(), len(buckets)]
+    yield from ((int(buckets[a]), [c[a:b] for c in columns]) for a, b in zip(bounds, bounds[1:]) if b > a)
 
 
-def _count_pairs(documents: DataFrame, model: Model) -> DataFrame:
-    """One row for each bucket: its pair keys, ascending, with their counts in either part, as packed numbers."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    schema = "bucket int, keys binary, kept binary, held binary"
+_PAIRS = {"keys": "<u8", "kept": "<i8", "held": "<i8", "context": "<u8", "word": "<u8"}
 
-    def packed(bucket: list[int], columns: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        blobs = [pa.array([_packed(x) for x in column], pa.binary()) for column in zip(*columns)] or [pa.array([], pa.binary())] * 3
-        return pa.RecordBatch.from_arrays([pa.array(bucket, pa.int32()), *blobs], ["bucket", "keys", "kept", "held"])
 
-    def emitted(held: _Counts) -> pa.RecordBatch:
-        keys, counts = held.merged()
-        found = list(_bucket_bounds(keys, shared.value.bits))
-        return packed([b for b, _ in found], [(keys[s].astype("<u4"), *counts[:, s].astype("<u4")) for _, s in found])
+def _pair_row(bucket: int, apart: bool, keys: np.ndarray, *columns: np.ndarray) -> tuple:
+    """A row of packed pairs with ascending keys; the codes of two common words are in the key only."""
+    common = int(np.searchsorted(keys, RARE))
+    kept, held, context, word = columns
+    return bucket, apart, *map(_packed, (keys, kept, held, context[common:], word[common:]))
+
+
+def _pair_table(rows: list[tuple]) -> pa.Table:
+    types = {"bucket": pa.int32(), "lacks_context": pa.bool_()} | dict.fromkeys(_PAIRS, pa.binary())
+    return pa.table([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * len(types), types.values())], list(types))
+
+
+def _pairs(rows: pa.Table | pa.RecordBatch) -> Iterator[list[np.ndarray]]:
+    """Keys, counts in either part, and both codes of the pairs in each row."""
+    for packed in zip(*(rows.column(c).to_pylist() for c in _PAIRS)):
+        keys, kept, held, context, word = (_unpacked(x, t) for x, t in zip(packed, _PAIRS.values()))
+        common = keys[: len(keys) - len(context)]
+        yield [keys, kept, held, np.append(common >> np.uint64(16), context), np.append(common & np.uint64(0xFFFF), word)]
+
+
+def _all_pairs(rows: pa.Table) -> list[np.ndarray]:
+    """What _pairs finds in all rows together."""
+    found = list(zip(*_pairs(rows)))
+    return [np.concatenate(x) for x in found] if found else [np.empty(0, t) for t in _PAIRS.values()]
+
+
+def _with_counts(codes: np.ndarray, which: np.ndarray, words: pa.Table) -> np.ndarray:
+    """Codes in which the counts of the chosen words, all of them rare, take the place of their hashes."""
+    hashes = words["word"].to_numpy().view(np.uint64) | RARE
+    order = np.argsort(hashes)
+    at = order[np.searchsorted(hashes, codes[which], sorter=order)]
+    kept, held = (words[c].to_numpy()[at].astype(np.uint64) for c in ("kept", "held"))
+    codes = codes.copy()
+    codes[which] = RARE | kept << np.uint64(32) | held
+    return codes
+
+
+def _counts_of(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Counts [part, word] of codes from _with_counts; counts has those of common words by place."""
+    rare = codes >= RARE
+    own = np.stack([(codes ^ RARE) >> np.uint64(32), codes & np.uint64(0xFFFFFFFF)]).astype(np.int64)
+    own[:, ~rare] = counts[:, codes[~rare].astype(np.int64)]
+    return own
+
+
+def _count_pairs(documents: DataFrame, model: Model, words: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of packed pairs with their counts and those of their words: first all but pairs of two rare words, then these."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    bits = model.bits
+    schema = "bucket int, lacks_context boolean, " + ", ".join(f"{c} binary" for c in _PAIRS)
+
+    def emitted(held: _Counts) -> Iterator[pa.RecordBatch]:
+        keys, kept, apart, context, word = held.merged()
+        rows = [_pair_row(b, False, *x) for b, x in _by_bucket(_buckets(word, context, keys, bits), keys, kept, apart, context, word)]
+        yield from _pair_table(rows).to_batches()
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = _Counts()
         for part, texts in slices(batches, SLICE_BYTES):
-            words, sizes = _tokens(texts)
-            held.add(_pair_keys(shared.value.place(words)), _apart(part, sizes))
+            hashes, sizes = _tokens(texts)
+            codes = shared.value.code(hashes)
+            held.add(_pair_keys(codes[:-1], codes[1:]), _apart(part, sizes), codes[:-1], codes[1:])
             if held.full():
-                yield emitted(held)
+                yield from emitted(held)
                 held = _Counts()
-        yield emitted(held)
-
-    def merge(table: pa.Table) -> pa.Table:
-        keys, *counts = (
-            np.concatenate([_unpacked(x, "<u4") for x in table[c].to_pylist()]) for c in ("keys", "kept", "held"))
-        found, at = np.unique(keys, return_inverse=True)
-        totals = [np.bincount(at, c, len(found)).astype("<i8") for c in counts]
-        return pa.Table.from_batches([packed([table["bucket"][0].as_py()], [(found, *totals)])])
-
-    return documents.mapInArrow(rows, schema).groupBy("bucket").applyInArrow(merge, schema)
+        yield from emitted(held)
+
+    def merge(counted: pa.Table, own: pa.Table) -> pa.Table:
+        if not len(counted):
+            return _pair_table([])
+        keys, kept, held, context, word = _distinct(*_all_pairs(counted))
+        both = (context >= RARE) & (word >= RARE)
+        filled = _with_counts(context, (context >= RARE) & ~both, own), _with_counts(word, word >= RARE, own)
+        columns = [keys, kept, held, *filled]
+        lacking = _by_bucket(_buckets(context, word, keys, bits)[both], *(c[both] for c in columns))
+        return _pair_table([_pair_row(counted["bucket"][0].as_py(), False, *(c[~both] for c in columns)),
+                            *(_pair_row(b, True, *x) for b, x in lacking)])
+
+    def add_contexts(counted: pa.Table, own: pa.Table) -> pa.Table:
+        if not len(counted):
+            return _pair_table([])
+        keys, kept, held, context, word = _distinct(*_all_pairs(counted))
+        context = _with_counts(context, context >= RARE, own)
+        return _pair_table([_pair_row(counted["bucket"][0].as_py(), False, keys, kept, held, context, word)])
+
+    place = F.shiftrightunsigned(F.shiftleft("word", 1), 64 - bits).cast("int")
+    dealt = words.select(place.alias("bucket"), "word", "kept", "held").groupBy("bucket")
+    found = saved(documents.mapInArrow(rows, schema).groupBy("bucket").cogroup(dealt).applyInArrow(merge, schema), "pair-counts")
+    rare = found.where("lacks_context").groupBy("bucket").cogroup(dealt).applyInArrow(add_contexts, schema)
+    return found.where("not lacks_context"), saved(rare, "rare-pair-counts")
 
 
 def mixture_weights(first: np.ndarray, second: np.ndarray, held: np.ndarray, bucket: np.ndarray, size: int, rounds: int = 50) -> np.ndarray:
@@ -221,37 +298,38 @@ def mixture_weights(first: np.ndarray, second: np.ndarray, held: np.ndarray, buc
     return np.clip(weights[seen], 1e-6, 1 - 1e-6)
 
 
-def _held_out_ratios(pairs: DataFrame, counts: np.ndarray, alone: np.ndarray) -> pa.Table:
-    """context (log2 of its count), ratio and n: how often held-out pairs had this ratio of P(w | h) to P(w), in steps of a 16th of log2."""
-    shared = pairs.sparkSession.sparkContext.broadcast((counts, alone))
+def _held_out_ratios(pairs: DataFrame, kept_model: Model) -> pa.Table:
+    """context (log2 of its count), ratio and n: how often held-out pairs had this ratio of P(w | h) to P(w), in steps of a 16th of log2.
+
+    Contexts that only held-out documents have tell nothing about the weights.
+    """
+    shared = pairs.sparkSession.sparkContext.broadcast(kept_model)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, alone = shared.value
+        own = shared.value
         for batch in batches:
-            for keys, kept, held in zip(*(batch.column(c).to_pylist() for c in ("keys", "kept", "held"))):
-                context, word = _pair_places(_unpacked(keys, "<u4"))
-                kept, held = _unpacked(kept, "<i8"), _unpacked(held, "<i8")
-                seen = np.maximum(counts[context], 1)
-                ratio = np.where(kept > 0, np.round(16 * np.log2(np.maximum(kept, 1) / seen / alone[word])), -10_000)
-                found, at = np.unique(np.stack([np.log2(seen).astype(int), ratio.astype(int)]), axis=1, return_inverse=True)
+            for _, kept, held, context, word in _pairs(batch):
+                seen, alone = _counts_of(context, own.counts)[0], own.alone(_counts_of(word, own.counts)[0])
+                told = (seen > 0) & (held > 0)
+                kept, held, seen, alone = kept[told], held[told], seen[told], alone[told]
+                ratio = np.where(kept > 0, np.round(16 * np.log2(np.maximum(kept, 1) / seen / alone)), -10_000)
+                found, at = np.unique(np.log2(seen).astype(int) * 100_000 + ratio.astype(int) + 20_000, return_inverse=True)
                 yield pa.RecordBatch.from_arrays(
-                    [*map(pa.array, found), pa.array(np.bincount(at.ravel(), held, found.shape[1]).astype(np.int64))], ["context", "ratio", "n"])
+                    [pa.array(found // 100_000), pa.array(found % 100_000 - 20_000), pa.array(np.bincount(at, held, len(found)).astype(np.int64))],
+                    ["context", "ratio", "n"])
 
     return pairs.mapInArrow(rows, "context long, ratio long, n long").groupBy("context", "ratio").agg(F.sum("n").alias("n")).toArrow()
 
 
-def _listed_pairs(pairs: DataFrame, others: int) -> np.ndarray:
-    """Counts [context, word] of the most common words' pairs; the last place stands for all words that are not common."""
-    listed = min(LISTED, others)
-    size = listed + 1
+def _listed_pairs(pairs: DataFrame, size: int) -> np.ndarray:
+    """Counts [context, word] of the pairs of the `size` most common words."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for keys, *counts in zip(*(batch.column(c).to_pylist() for c in ("keys", "kept", "held"))):
-                context, word = (_listed(x, others, listed) for x in _pair_places(_unpacked(keys, "<u4")))
-                both = (context >= 0) & (word >= 0)
-                total = sum(_unpacked(c, "<i8") for c in counts)[both]
-                yield pa.RecordBatch.from_arrays([pa.array((context * size + word)[both]), pa.array(total)], ["pair", "n"])
+            for _, kept, held, context, word in _pairs(batch):
+                both = (context < size) & (word < size)
+                pair = context[both].astype(np.int64) * size + word[both].astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array((kept + held)[both])], ["pair", "n"])
 
     found = pairs.mapInArrow(rows, "pair long, n long").toArrow()
     counts = np.zeros(size * size)
@@ -259,11 +337,6 @@ def _listed_pairs(pairs: DataFrame, others: int) -> np.ndarray:
     return counts.reshape(size, size)
 
 
-def _listed(places: np.ndarray, others: int, size: int) -> np.ndarray:
-    """Places in the table of pairs of the `size` most common words, or -1."""
-    return np.where(places < size, places, np.where(places == others, size, -1))
-
-
 def fit(training: DataFrame) -> tuple[Model, DataFrame, DataFrame]:
     """The model, the table of all word counts (word, n) and that of all pairs, from columns doc_id and text."""
     apart = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
@@ -274,7 +347,7 @@ def fit(training: DataFrame) -> tuple[Model, DataFrame, DataFrame]:
         F.sum("kept"), F.sum(total), F.sum((F.col("kept") > 0).cast("long")), F.count("*")).first()]
     common = words.orderBy(F.desc(total), "word").limit(COMMON).toArrow()
     hashes, kept, held = (common[c].to_numpy() for c in ("word", "kept", "held"))
-    hashes, others = hashes.view(np.uint64), len(hashes)
+    hashes = hashes.view(np.uint64)
 
     seen = words.where("held > 0").groupBy(F.least("kept", F.lit(1000)).alias("kept")).agg(F.sum("held").alias("held")).toArrow()
     floor = 1 - float(mixture_weights(
@@ -282,19 +355,20 @@ def fit(training: DataFrame) -> tuple[Model, DataFrame, DataFrame]:
         seen["held"].to_numpy(), np.zeros(len(seen), int), 1)[0])
 
     order = np.argsort(hashes)
-    counts = np.append(kept + held, tokens - (kept + held).sum())
-    model = Model(hashes[order], order, counts, _alone(kept + held, tokens, n_words, floor), np.full(64, 0.5),
-                  np.empty((0, 0)), tokens, n_words, floor, max(1, (tokens // BUCKET_TOKENS).bit_length()))
-    pairs = saved(_count_pairs(training, model), "pair-counts")
-    ratios = _held_out_ratios(pairs, np.append(kept, kept_tokens - kept.sum()), _alone(kept, kept_tokens, kept_words, floor))
+    model = Model(hashes[order], order, np.stack([kept, held]), np.full(64, 0.5), np.empty((0, 0)),
+                  tokens, n_words, floor, max(1, (tokens // BUCKET_TOKENS).bit_length()))
+    found, rare = _count_pairs(training, model, words)
+    pairs = found.union(rare)
+    ratios = _held_out_ratios(pairs, replace(model, tokens=kept_tokens, words=kept_words))
     weights = mixture_weights(
         np.exp2(ratios["ratio"].to_numpy() / 16), np.ones(len(ratios)), ratios["n"].to_numpy(), ratios["context"].to_numpy(), 64)
 
-    model = Model(**{**vars(model), "weights": weights})
-    together = _listed_pairs(pairs, others)
-    place = np.append(np.arange(len(together) - 1), others)
-    listed = np.log10(model.given(place[:, None], place[None], together))
-    return Model(**{**vars(model), "listed": listed}), words.select("word", total.alias("n")), pairs
+    model = replace(model, weights=weights)
+    size = min(LISTED, len(hashes))
+    counts = (kept + held)[:size]
+    listed = np.log10(model.left(counts)[:, None] * model.alone(counts)) + model.gain(
+        counts[:, None], counts[None], _listed_pairs(found, size))
+    return replace(model, listed=listed), words.select("word", total.alias("n")), pairs
 
 
 def score(documents: DataFrame, model: Model, words: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -316,23 +390,23 @@ def score(documents: DataFrame, model: Model, words: DataFrame, pairs: DataFrame
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        others = len(own.places)
-        base = np.append(np.log10((own.counts[:-1] + 0.5) / base_total), 0)
+        counts = own.counts.sum(axis=0)
+        # A last entry for rare words, which the table of word counts adds.
+        base, alone, left = (np.append(np.log10(x), 0) for x in ((counts + 0.5) / base_total, own.alone(counts), own.left(counts)))
         for part, texts in slices(batches, SLICE_BYTES):
             hashes, sizes = _tokens(texts)
-            place = own.place(hashes)
+            codes = own.code(hashes)
+            place = np.minimum(codes, len(counts)).astype(np.int64)
             owner, n = np.repeat(np.arange(len(texts)), sizes), len(texts)
-            context, word = (_listed(x, others, len(own.listed) - 1) for x in (place[:-1], place[1:]))
-            both = (context >= 0) & (word >= 0)
-            value = np.zeros(len(both))
+            context, word = place[:-1], place[1:]
+            both = np.maximum(context, word) < len(own.listed)
+            value = left[context] + alone[word]
             value[both] = own.listed[context[both], word[both]]
-            rare = place[1:] == others
-            # A word outside the common ones has its share of what the context leaves to them.
-            value[rare] -= np.log10(own.alone[-1])
+            rare = word == len(counts)
             row = part.column("row").to_numpy()
             yield batch(n, row=pa.array(row), summary=pa.StructArray.from_arrays(
                 [part.column("doc_id"), pa.array(sizes), pa.array(np.bincount(owner, ~rare, n).astype(np.int64)),
-                 pa.array(np.bincount(owner, base[place[1:]], n)), pa.array(np.bincount(owner, value, n))],
+                 pa.array(np.bincount(owner, base[word], n)), pa.array(np.bincount(owner, value, n))],
                 ["doc_id", "n_tokens", "n_known", "base", "score"]))
 
             distinct, at = np.unique(hashes[1:][rare], return_inverse=True)
@@ -341,27 +415,28 @@ def score(documents: DataFrame, model: Model, words: DataFrame, pairs: DataFrame
             yield batch(len(pair), row=pa.array(row[text]), word=pa.array(distinct[at].view(np.int64)), times=pa.array(times))
 
             # Rows of a task are numbered in sequence, so a slice's first number and 16 bits name a text.
-            keys = _pair_keys(place)[~both]
+            context, word = codes[:-1][~both], codes[1:][~both]
+            keys = _pair_keys(context, word)
             order = np.argsort(keys)
-            keys, text = keys[order].astype("<u4"), owner[~both][order].astype("<u2")
-            found = list(_bucket_bounds(keys, own.bits))
+            buckets, keys, text = _buckets(context, word, keys, own.bits)[order], keys[order], owner[~both][order].astype("<u2")
+            found = list(_by_bucket(buckets, keys, text))
             yield batch(len(found), row=pa.array([int(row[0])] * len(found), pa.int64()), bucket=pa.array([b for b, _ in found], pa.int32()),
-                        keys=pa.array([_packed(keys[s]) for _, s in found], pa.binary()), texts=pa.array([_packed(text[s]) for _, s in found], pa.binary()))
+                        keys=pa.array([_packed(k) for _, (k, _) in found], pa.binary()), texts=pa.array([_packed(t) for _, (_, t) in found], pa.binary()))
 
     def look_up(events: pa.Table, counted: pa.Table) -> pa.Table:
-        # The pair table has one row for each bucket, or none.
-        known = _unpacked(b"".join(counted["keys"].to_pylist()), "<u4")
-        counts = sum(_unpacked(b"".join(counted[c].to_pylist()), "<i8") for c in ("kept", "held"))
+        known, kept, held, context, word = _distinct(*_all_pairs(counted))
+        own = shared.value
+        gain = own.gain(*(_counts_of(x, own.counts).sum(axis=0) for x in (context, word)), kept + held)
         found = []
         for first, keys, texts in zip(*(events[c].to_pylist() for c in ("row", "keys", "texts"))):
-            keys, texts = _unpacked(keys, "<u4"), _unpacked(texts, "<u2")
-            together = np.zeros(len(keys))
+            keys, texts = _unpacked(keys, "<u8"), _unpacked(texts, "<u2")
             if len(known):
                 at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-                together = np.where(known[at] == keys, counts[at], 0)
-            value = np.bincount(texts, np.log10(shared.value.given(*_pair_places(keys), together)))
-            text = np.unique(texts)
-            found.append((first, text.tobytes(), value[text].tobytes()))
+                seen = known[at] == keys
+                if seen.any():
+                    value = np.bincount(texts[seen], gain[at[seen]])
+                    text = np.unique(texts[seen])
+                    found.append((first, text.tobytes(), value[text].tobytes()))
         first, texts, values = zip(*found) if found else ((), (), ())
         return pa.table([pa.array(first, pa.int64()), pa.array(texts, pa.binary()), pa.array(values, pa.binary())], ["first", "texts", "values"])
 
@@ -377,11 +452,13 @@ def score(documents: DataFrame, model: Model, words: DataFrame, pairs: DataFrame
         rows, f"row long, word long, times long, summary {summary}, bucket int, keys binary, texts binary"), "text-parts")
     n = F.coalesce("n", F.lit(0))
     alone = (1 - model.floor) * n / max(model.tokens, 1) + model.floor / (model.words + 1)
+    # Of a rare word's count the binary digits give the step, and each of its tokens is a context as well.
+    left = F.when(n > 0, F.element_at(F.lit((1 - model.weights).tolist()), F.length(F.bin(n)))).otherwise(1.0)
     none = F.lit(None)
     rare = parts.where("word is not null").select("row", "word", "times").join(words, "word", "left").groupBy("row").agg(
         F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("known"),
         F.sum(F.col("times") * F.log10((n + 0.5) / base_total)).alias("base"),
-        F.sum(F.col("times") * F.log10(alone)).alias("score"))
+        F.sum(F.col("times") * F.log10(alone * left)).alias("score"))
     paired = parts.where("bucket is not null").select("bucket", "row", "keys", "texts").groupBy("bucket").cogroup(
         pairs.groupBy("bucket")).applyInArrow(look_up, "first long, texts binary, values binary").groupBy("first").applyInArrow(
         add_up, "row long, value double")

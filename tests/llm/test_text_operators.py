@@ -230,21 +230,16 @@ def test_language_model_scores(documents, texts, common, listed, monkeypatch):
     training = [own for i, own in tokens.items() if i % 3 != 1] + [tokens[5]]  # its row is there twice
     counts = collections.Counter(w for own in training for w in own)
     total, types = sum(counts.values()), len(counts)
-    kind = {w: model.place(lm.hashed_words([w.encode()])[0] if w else np.zeros(1, np.uint64))[0] for own in tokens.values() for w in own}
-    together = collections.Counter((kind[a], kind[b]) for own in training for a, b in zip(["", *own], own))
-    kinds = collections.Counter(kind[w] for own in training for w in own)
-    others = len(model.places)
+    together = collections.Counter((a, b) for own in training for a, b in zip(["", *own], own))
 
     def alone(w: str) -> float:
         return (1 - model.floor) * counts[w] / total + model.floor / (types + 1)
 
-    left = max(1 - sum(alone(w) for w in counts if kind[w] != others), 1e-12)
-
     def given(before: str, w: str) -> float:
-        a = model.weights[int(math.log2(max(kinds[kind[before]], 1)))]
-        share = left if kind[w] == others else alone(w)
-        mixed = a * together[kind[before], kind[w]] / max(kinds[kind[before]], 1) + (1 - a) * share
-        return mixed * alone(w) / left if kind[w] == others else mixed
+        if not counts[before]:
+            return alone(w)
+        a = model.weights[int(math.log2(counts[before]))]
+        return a * together[before, w] / counts[before] + (1 - a) * alone(w)
 
     rows = lm.score(documents, model, words, pairs).where("doc_id is not null").collect()
     assert len(rows) == len(texts) + 1
