@@ -13,6 +13,10 @@ the order of the suffixes that start with them. The common prefix of neighbours
 follows from those of the round before. A round reads the last column's order
 and prefixes once, in sequence, and writes the next. Where neighbours share
 `length` bytes, a string repeats.
+
+An anchor with very many pieces, such as a short line that stands in a large
+share of the texts, would outgrow a task. Its strings are dealt out by their own
+hashes instead.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,7 +38,7 @@ LENGTH = 200
 GRAM = 32
 #: Texts are hashed in stretches of this many bytes, so that memory stays bounded.
 STRETCH = 1 << 19
-#: Pieces whose transform is built at once.
+#: Pieces whose transform is built at once, and the most that an anchor may bring to it.
 TOGETHER = 8192
 
 _BASE = 0x5851F42D4C957F2D
@@ -76,6 +80,13 @@ class Anchors:
             piece = (total[end] - total[first]) * self.inverse[first]
             yield grams[place], piece, first + base, end - first, place - first
 
+    def strings(self, piece: bytes) -> np.ndarray:
+        """Hashes of the strings of `length` bytes that start at each byte of a piece."""
+        total = np.concatenate((np.zeros(1, np.uint64), np.cumsum((np.frombuffer(piece, np.uint8) + np.uint64(1)) * self.power[: len(piece)])))
+        found = (total[self.length :] - total[: -self.length]) * self.inverse[: len(piece) - self.length + 1]
+        found ^= found >> np.uint64(32)
+        return found * _MIX
+
 
 def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     anchors = Anchors(length)
@@ -180,6 +191,32 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["anchor", "piece", "copies", "lead", "bytes"])
 
 
+def _strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The hash and start of every string in each piece."""
+    anchors = Anchors(length)
+    for batch in batches:
+        for start in range(0, batch.num_rows, TOGETHER):
+            part = batch.slice(start, TOGETHER)
+            found = [anchors.strings(x) for x in part.column("bytes").to_pylist()]
+            sizes = [len(x) for x in found]
+            row = np.repeat(np.arange(len(found)), sizes)
+            own = [pa.array(part.column(c).to_numpy()[row]) for c in ("anchor", "piece", "copies")]
+            yield pa.RecordBatch.from_arrays(
+                [*own, pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate([np.arange(n) for n in sizes]))],
+                ["anchor", "piece", "copies", "string", "low"])
+
+
+def _covered_by_string(pieces: DataFrame, length: int) -> DataFrame:
+    """What _covered finds, for anchors with any number of pieces."""
+    strings = saved(pieces.mapInArrow(
+        lambda batches: _strings(batches, length), "anchor long, piece long, copies long, string long, low long"), "strings")
+    again = saved(strings.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string"), "repeated-strings")
+    # Starts in a row make one run; they all have the same distance from their rank.
+    run = F.col("low") - F.row_number().over(Window.partitionBy("anchor", "piece").orderBy("low"))
+    return strings.join(again, "string", "left_semi").withColumn("run", run).groupBy("anchor", "piece", "run").agg(
+        F.min("low").alias("low"), (F.max("low") + length).alias("high")).drop("run")
+
+
 def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """Adds spans to the documents: the bytes covered by strings of `length` bytes that also start elsewhere.
 
@@ -198,19 +235,25 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         lambda batches: _pieces(batches, length),
         "id long, text_hash long, anchor long, piece long, start long, size int, lead int"), "pieces")
     # Written first: Spark can then split a common anchor's rows over several tasks of the join.
-    again = saved(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors")
+    again = saved(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select(
+        "anchor", (F.col("n") > TOGETHER).alias("common")), "anchors")
     places = saved(found.join(again, "anchor"), "repeated-anchors")
 
-    first = F.min(F.struct("id", "text_hash", "start", "size", "lead")).alias("at")
-    wanted = places.groupBy("anchor", "piece").agg(first, F.count("*").alias("copies")).groupBy(
-        F.col("at.id").alias("id"), F.col("at.text_hash").alias("text_hash")).agg(
-        F.collect_list(F.struct("anchor", "piece", "copies", "at.start", "at.size", "at.lead")).alias("wanted"))
-    # Both joins below use this one exchange of the texts.
+    # Both joins of the texts below use this one exchange.
     dealt = texts.select("id", "text_hash", "row").repartition("id", "text_hash")
-    fetched = dealt.join(wanted.hint("shuffle_hash"), ["id", "text_hash"])
-    covered = fetched.mapInArrow(_fetch, "anchor long, piece long, copies long, lead int, bytes binary").repartition(
-        "anchor").sortWithinPartitions("anchor").mapInArrow(
+
+    def distinct_pieces(places: DataFrame) -> DataFrame:
+        first = F.min(F.struct("id", "text_hash", "start", "size", "lead")).alias("at")
+        wanted = places.groupBy("anchor", "piece").agg(first, F.count("*").alias("copies")).groupBy(
+            F.col("at.id").alias("id"), F.col("at.text_hash").alias("text_hash")).agg(
+            F.collect_list(F.struct("anchor", "piece", "copies", "at.start", "at.size", "at.lead")).alias("wanted"))
+        return dealt.join(wanted.hint("shuffle_hash"), ["id", "text_hash"]).mapInArrow(
+            _fetch, "anchor long, piece long, copies long, lead int, bytes binary")
+
+    covered = distinct_pieces(places.where("not common")).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         lambda batches: _covered(batches, length), "anchor long, piece long, low long, high long")
+    if not again.where("common").isEmpty():
+        covered = covered.union(_covered_by_string(distinct_pieces(places.where("common")), length))
     spans = places.join(covered, ["anchor", "piece"]).groupBy("id", "text_hash").agg(
         F.collect_list(F.struct((F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))).alias("spans"))
     return dealt.join(spans.hint("shuffle_hash"), ["id", "text_hash"], "left").select("row.*", "spans")

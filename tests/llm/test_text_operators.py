@@ -87,8 +87,18 @@ def test_dense_fingerprints_stay_connected(spark):
     assert len({root(v) for v in values}) == 1
 
 
-def test_repeated_strings_match_brute_force(documents):
-    length = 60
+@pytest.mark.parametrize("together", [repeats.TOGETHER, 2])
+def test_repeated_strings_match_brute_force(documents, together, monkeypatch):
+    length, covered = 60, repeats._covered
+
+    def bounded(batches, length):
+        rows = list(batches)
+        pieces = collections.Counter(a for b in rows for a in b.column("anchor").to_pylist())
+        assert max(pieces.values(), default=0) <= together
+        return covered(iter(rows), length)
+
+    monkeypatch.setattr(repeats, "TOGETHER", together)  # 2: most repeated strings are found by their own hashes
+    monkeypatch.setattr(repeats, "_covered", bounded)
     rows = repeats.cut_spans(repeats.repeated_spans(documents.withColumn("source", F.col("text")), length)).collect()
     encoded = [(r.source or "").encode() for r in rows]
     seen = collections.Counter(t[i : i + length] for t in encoded for i in range(len(t) - length + 1))
