@@ -196,6 +196,12 @@ def test_languages_of_held_out_documents(spark):
     assert [found[i].lang_pred for i in (900, 901)] == ["und", "und"] and all(found[i].rejected for i in (900, 901, 902))
     assert identify_languages(frame.limit(0), model).count() == 0
 
+    # Long made-up texts in languages without a sample, and short ones in a language with one.
+    foreign = [sentence(rng, 400, "ta kau pun gin asuk kaat men ivät"), sentence(rng, 400, "про сто тек ный ва ли ко")]
+    known = [sentence(rng, n, sounds["aa"]) for n in (3, 8, 400)]
+    judged = identify_languages(spark.createDataFrame(list(enumerate(foreign + known)), "doc_id long, text string"), model)
+    assert [r.rejected for r in judged.orderBy("doc_id").collect()] == [True, True, False, False, False]
+
 
 def test_quality_counts_match_brute_force(documents, texts):
     found = judge_quality(documents, fit_references(documents)).where("doc_id is not null").dropDuplicates(["doc_id"]).collect()
