@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankdex.llm.codes import encode_vectors
 from rankdex.llm.language import fit_languages, identify_languages
 from rankdex.llm.lm import score_documents
 from rankdex.llm.packing import pack_documents
@@ -90,3 +91,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints differ in few bits."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short codes for all embeddings, and how far each is from its vector."""
+    return encode_vectors(read_table(spark, data_dir, "embeddings"))
