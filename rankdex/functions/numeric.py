@@ -36,11 +36,16 @@ def exact_mean(c: Column, scale: int = 2, half_even: bool = False) -> Column:
     """Mean computed in decimal arithmetic, rounded, returned as double.
 
     A floating sum depends on summation order, and a mean that lands on a
-    half cent could then round either way; the decimal sum does not.
+    half cent could then round either way; the decimal sum does not. Where a
+    value is too large for the decimal type, doubles have no digits left that
+    rounding could change, and the plain mean of all values is returned. NaN
+    counts as missing.
     """
-    m = F.avg(c.try_cast(EXACT_DECIMAL))
+    value = F.when(~F.isnan(c), c)
+    exact = value.try_cast(EXACT_DECIMAL)
+    m = F.avg(exact)
     r = F.bround(m, scale) if half_even else F.round(m, scale)
-    return r.cast("double")
+    return F.when(F.count(value) > F.count(exact), F.avg(value)).otherwise(r.cast("double"))
 
 
 def time_then_id_key(ts: Column, row_id: Column) -> Column:

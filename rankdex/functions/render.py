@@ -14,13 +14,20 @@ def _strip_zeros(text: Column) -> Column:
 
 
 def render_double(x: Column) -> Column:
-    """Shortest decimal form of a double without exponent ('0.01', '-1.5', '100.0')."""
-    plain = x.cast("string")
-    wide = _strip_zeros(x.try_cast("decimal(38,18)").cast("string"))
-    in_plain_range = (F.abs(x) >= 1e-3) & (F.abs(x) < 1e7)
-    return F.when(x.isNull(), F.lit(None)).when(
-        (x == 0) | in_plain_range | F.isnan(x) | wide.isNull(), plain
-    ).otherwise(wide)
+    """Shortest decimal form of a double without exponent ('0.01', '-1.5', '100.0', '0.00000000000000000001').
+
+    Very small and very large numbers come as digits and an exponent; the point
+    is then moved in the text, so no digit is lost or made up.
+    """
+    text = x.cast("string")
+    power = F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int")
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    digits = F.regexp_replace(F.substring_index(text, "E", 1), r"\.0$|[-.]", "")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    padded = F.rpad(digits, F.greatest(power + 1, F.length(digits)), F.lit("0"))
+    whole, rest = F.substr(padded, F.lit(1), power + 1), F.substr(padded, power + 2)
+    large = F.concat(sign, whole, F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest))
+    return F.when(power < 0, small).when(power >= 0, large).otherwise(text)
 
 
 def render_percent(x: Column, scale: int = 2) -> Column:

@@ -18,7 +18,20 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankdex.operators import analytics, attribution, audits, index, market, membership, metrics, ranking, trades
+from rankdex.operators import (
+    analytics,
+    attribution,
+    audits,
+    comparisons,
+    index,
+    intraday,
+    market,
+    membership,
+    metrics,
+    portfolio,
+    ranking,
+    trades,
+)
 from rankdex.plans import refresh, report
 from rankdex.plans.sql import query_tables as run_sql
 from rankdex.plans.store import TableStore, new_run_folder
@@ -26,6 +39,7 @@ from rankdex.schemas import STORED_KEYS
 from rankdex.sources import bars as bar_sources
 from rankdex.sources import pages as page_sources
 from rankdex.sources import prints as print_sources
+from rankdex.sources import repair
 from rankdex.sources.quotes import parse_quotes as parse_quote_lookups
 from rankdex.sources.quotes import quarantine_bad_quotes as bad_quote_lookups
 from rankdex.sources.tables import read_table, stream_table, table_path
@@ -142,6 +156,52 @@ def market_data_from_prints(spark, data_dir, start=HISTORY_START, end=HISTORY_EN
     return market.build_market_data(bars, quotes)
 
 
+def intraday_index(spark, data_dir):
+    """The index level at every minute of each session, from the members' trade prints."""
+    return intraday.intraday_index(
+        _t(spark, data_dir, "trade_prints"), _t(spark, data_dir, "stored_composition"), _t(spark, data_dir, "stored_market_data"))
+
+
+def repair_price_history(spark, data_dir, root: str | None = None):
+    """Write the price history with its holes filled; return the filled ones and where they come from."""
+    bars, quotes = _t(spark, data_dir, "daily_bars"), parse_quotes(spark, data_dir)
+    history = bar_sources.load_price_history(bars, quotes, HISTORY_START, HISTORY_END)
+    repaired = repair.repaired_history(history, audits.missing_close_days(history, bars), bars, quotes, _t(spark, data_dir, "trade_prints"))
+    path = f"{root or new_run_folder(spark, 'repair_price_history')}/price_history"
+    repaired.write.parquet(path)
+    return spark.read.parquet(path).where("source <> 'bars'")
+
+
+def look_ahead_bias(spark, data_dir, k=TOP_K):
+    """The index over today's listed companies against the one over those listed at the time."""
+    listed = page_sources.listing_dates(_t(spark, data_dir, "listing_pages"))
+    quotes = parse_quotes(spark, data_dir).join(listed.select("ticker"), "ticker", "left_semi")
+    history = bar_sources.load_price_history(_t(spark, data_dir, "daily_bars"), quotes, HISTORY_START, HISTORY_END)
+    return comparisons.look_ahead_bias(market.build_market_data(history, quotes), listed, HISTORY_START, INDEX_END, k)
+
+
+def index_revision_impact(spark, data_dir, k=TOP_K):
+    """How far later bar deliveries moved the level and members that the first ones gave."""
+    bars, quotes = _t(spark, data_dir, "daily_bars"), parse_quotes(spark, data_dir)
+    panels = [
+        market.build_market_data(bar_sources.load_price_history(bars, quotes, HISTORY_START, HISTORY_END, first), quotes)
+        for first in (True, False)
+    ]
+    return comparisons.revision_impact(*panels, HISTORY_START, INDEX_END, k)
+
+
+def backtest_rebalanced_portfolio(spark, data_dir, k=TOP_K):
+    """Value, holdings and turnover of an equal-weight portfolio of the top k, rebalanced monthly."""
+    return portfolio.rebalanced_portfolio(_t(spark, data_dir, "stored_market_data"), k)
+
+
+def tracking_basket(spark, data_dir, k=TOP_K, rounds=20):
+    """A small basket of members that follows the index most closely, in the order of choice."""
+    path = f"{new_run_folder(spark, 'tracking_basket')}/excess_returns"
+    portfolio.excess_returns(_t(spark, data_dir, "stored_market_data"), k).write.parquet(path)
+    return portfolio.tracking_basket(spark.read.parquet(path), rounds)
+
+
 # ---- membership -----------------------------------------------------------------------------
 
 def members_by_date(spark, data_dir):
@@ -465,12 +525,19 @@ def full_run_from_pages(spark, data_dir, as_of=dt.date(2025, 1, 2), k=TOP_K):
 
 
 def listed_daily_run(spark, data_dir, store: TableStore, as_of, k=TOP_K):
-    """One daily run from listing pages to report on a lasting store; a run the store already has is not repeated."""
+    """One daily run from listing pages to report on a lasting store; a run the store already has is not repeated.
+
+    The report is written before the run's tables are published. After a stop
+    in between, the next call does the run again, report included.
+    """
+
+    def export(merged: TableStore) -> None:
+        tables = [merged.read(n) for n in ("index_values", "daily_composition", "composition_changes")]
+        report.export_report(spark, *tables, f"{new_run_folder(spark, 'daily_report')}/{as_of}")
+
     if not (store.last_completed_run() and store.last_completed_run() >= as_of):
         refresh.rolling_refresh(store, _t(spark, data_dir, "quote_info"), _t(spark, data_dir, "daily_bars"), as_of, k,
-                                pages=_t(spark, data_dir, "listing_pages"))
-        merged = [store.read_committed(n) for n in ("index_values", "daily_composition", "composition_changes")]
-        report.export_report(spark, *merged, f"{new_run_folder(spark, 'daily_report')}/{as_of}")
+                                pages=_t(spark, data_dir, "listing_pages"), report=export)
     return store.read_committed("index_values")
 
 

@@ -17,6 +17,7 @@ merged panel instead.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -115,11 +116,14 @@ def derive_by_rebuild(store: TableStore, panel: DataFrame, as_of, k: int = 100)
 
 
 def rolling_refresh(store: TableStore, quote_info: DataFrame, daily_bars: DataFrame, as_of, k: int = 100,
-                    window_days: int = WINDOW_DAYS, mode: str = "upsert", pages: DataFrame | None = None) -> DataFrame:
+                    window_days: int = WINDOW_DAYS, mode: str = "upsert", pages: DataFrame | None = None,
+                    report: Callable[[TableStore], object] | None = None) -> DataFrame:
     """One daily run, published by one commit; returns the resulting index_values table.
 
     With pages, only tickers on the listing pages fetched before as_of take
     part. A run that stopped before its commit changes nothing for the next.
+    report gets the store with the run's new tables before they are published,
+    so a run counts as done only once its report is written.
     """
     as_of = as_date(as_of)
     quotes = quotes_before(quote_info, as_of, listed_before(pages, as_of))
@@ -128,6 +132,8 @@ def rolling_refresh(store: TableStore, quote_info: DataFrame, daily_bars: DataFr
         result = derive_by_rebuild(store, panel, as_of, k)
     else:
         result = derive_by_upsert(store, panel, as_of, k, window_days)
+    if report is not None:
+        report(store)
     store.record_runs([as_of])
     store.commit(as_of, tables=[*STORED_KEYS, "_runs"])
     return result

@@ -209,12 +209,11 @@ class TableStore:
 
     def published_version(self, name: str) -> int | None:
         """Number of the version that read_committed reads: 0 for the initial table, None for no table."""
-        rows = self._commit_rows()
-        version = {r["table_name"]: r["version"] for r in rows}.get(name) if rows else self.latest_version(name)
+        version = {r["table_name"]: r["version"] for r in self._commit_rows()}.get(name)
         return 0 if version is None and name in self.initial else version
 
     def read_committed(self, name: str) -> DataFrame:
-        """The version of a table published by the latest commit (latest version before any commit)."""
+        """The version of a table published by the latest commit; before any commit, the table the store started from."""
         version = self.published_version(name)
         if version:
             return self.read_version(name, version)

@@ -27,9 +27,11 @@ def dedupe_bar_deliveries(daily_bars: DataFrame) -> DataFrame:
     return daily_bars.groupBy("ticker", "date").agg(*fields, F.max("fetched_at").alias("fetched_at"))
 
 
-def load_price_history(daily_bars: DataFrame, quotes: DataFrame, start, end) -> DataFrame:
+def load_price_history(daily_bars: DataFrame, quotes: DataFrame, start, end, first_deliveries: bool = False) -> DataFrame:
     """Current closes of quoted tickers with start <= date < end, missing closes dropped.
 
+    With first_deliveries, the earliest delivery of each bar counts instead of the latest.
+
     The date filter reaches the Parquet scan; the semi-join keeps only
     tickers that have a kept quote (exact match). An older delivery never
     stands in for a current one whose close is NULL or NaN.
@@ -38,7 +40,8 @@ def load_price_history(daily_bars: DataFrame, quotes: DataFrame, start, end) ->
         (F.col("date") >= F.lit(start).cast("date")) & (F.col("date") < F.lit(end).cast("date"))
     )
     quoted = window.join(quotes.select("ticker"), "ticker", "left_semi")
-    current = quoted.groupBy("ticker", "date").agg(F.max_by("close", "fetched_at").alias("close"))
+    pick = F.min_by if first_deliveries else F.max_by
+    current = quoted.groupBy("ticker", "date").agg(pick("close", "fetched_at").alias("close"))
     return current.where(F.col("close").isNotNull() & ~F.isnan("close"))
 
 

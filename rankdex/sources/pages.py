@@ -21,6 +21,7 @@ _ROW = r"(?is)<tr\b.*?</tr\s*>"
 _HEADER_CELL = r"(?is)<th\b[^>]*>(.*?)</th\s*>"
 _DATA_CELL = r"(?is)<td\b[^>]*>(.*?)</td\s*>"
 _TAG = r"(?s)<[^>]*>"
+_COMMENT = r"(?s)<!--.*?(?:-->|\z)"
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
@@ -51,15 +52,16 @@ def _first_table(page: Column) -> Column:
             F.when(own, F.concat(seen["text"], part)).otherwise(seen["text"]).alias("text"),
         )
 
-    return F.aggregate(F.split(F.coalesce(page, F.lit("")), _TABLE_TAG), start, add, lambda seen: seen["text"])
+    shown = F.regexp_replace(F.coalesce(page, F.lit("")), _COMMENT, "")
+    return F.aggregate(F.split(shown, _TABLE_TAG), start, add, lambda seen: seen["text"])
 
 
-def universe_from_pages(pages: DataFrame) -> DataFrame:
-    """(page_id, position, ticker) for every data row of each page's first table.
+def listed_cells(pages: DataFrame, headers: dict[str, str]) -> DataFrame:
+    """page_id, position and the named columns for every data row of each page's first table.
 
-    The header cell reading exactly 'Symbol' picks the column; a first table
-    without one yields nothing, and later tables are ignored. Rows keep page
-    order and are not deduplicated; an empty cell gives a NULL ticker.
+    headers maps a column of the result to the exact text of its header cell.
+    Pages whose first table lacks the first of them give no rows; a missing
+    other one gives NULL. Later tables and comments are ignored.
     """
     table = _first_table(F.col("html"))
     rows = F.regexp_extract_all(table, F.lit(_ROW), 0)
@@ -69,18 +71,28 @@ def universe_from_pages(pages: DataFrame) -> DataFrame:
         lambda c: F.regexp_replace(F.regexp_replace(c, _TAG, ""), _EDGE_SPACE, ""),
     )
     data_rows = F.filter(rows, lambda r: r.rlike(r"(?i)<td\b"))
-    parsed = pages.select(
-        "page_id",
-        F.array_position(header_cells, "Symbol").cast("int").alias("_col"),
-        data_rows.alias("_rows"),
-    ).where(F.col("_col") > 0)
-    exploded = parsed.select("page_id", "_col", F.posexplode("_rows").alias("_pos", "_row"))
-    cell = F.try_element_at(F.regexp_extract_all(F.col("_row"), F.lit(_DATA_CELL), 1), F.col("_col"))
+    parsed = pages.select("page_id", header_cells.alias("_headers"), data_rows.alias("_rows")).select(
+        "page_id", "_rows", *[F.array_position("_headers", text).cast("int").alias(f"_at_{name}") for name, text in headers.items()]
+    ).where(F.col(f"_at_{next(iter(headers))}") > 0)
+    exploded = parsed.select("*", F.posexplode("_rows").alias("_pos", "_row")).withColumn(
+        "_cells", F.regexp_extract_all(F.col("_row"), F.lit(_DATA_CELL), 1))
+
+    def cell(name: str) -> Column:
+        at = F.col(f"_at_{name}")
+        return F.when(at > 0, F.try_element_at("_cells", F.greatest(at, F.lit(1))))
+
     return exploded.select(
-        "page_id",
-        (F.col("_pos") + 1).cast("int").alias("position"),
-        _cell_text(cell).alias("ticker"),
-    )
+        "page_id", (F.col("_pos") + 1).cast("int").alias("position"), *[_cell_text(cell(name)).alias(name) for name in headers])
+
+
+def universe_from_pages(pages: DataFrame) -> DataFrame:
+    """(page_id, position, ticker) for every data row of each page's first table.
+
+    The header cell reading exactly 'Symbol' picks the column; a first table
+    without one yields nothing, and later tables are ignored. Rows keep page
+    order and are not deduplicated; an empty cell gives a NULL ticker.
+    """
+    return listed_cells(pages, {"ticker": "Symbol"})
 
 
 def page_key(url: Column) -> Column:
@@ -112,3 +124,14 @@ def current_universe(pages: DataFrame) -> DataFrame:
         .groupBy("ticker")
         .agg(F.count_distinct("page").alias("pages"))
     )
+
+
+def listing_dates(pages: DataFrame) -> DataFrame:
+    """Tickers of the current universe with the earliest date they were added (listed_on, NULL without any).
+
+    Cells of the 'Date added' column that hold no yyyy-MM-dd date are ignored.
+    """
+    rows = listed_cells(latest_page_fetches(pages), {"ticker": "Symbol", "added": "Date added"})
+    is_date = F.col("added").rlike(r"^\d{4}-\d{2}-\d{2}$")
+    added = F.when(is_date, F.col("added")).try_cast("date")
+    return rows.where(F.col("ticker").isNotNull()).groupBy("ticker").agg(F.min(added).alias("listed_on"))

@@ -3,13 +3,18 @@
 import datetime as dt
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
 from rankdex import jobs
+from rankdex.functions.render import render_double
+from rankdex.operators.index import index_levels
 from rankdex.operators.market import market_data
 from rankdex.operators.ranking import ranked
 from rankdex.plans.refresh import merge_panel
 from rankdex.plans.report import export_report
 from rankdex.plans.store import TableStore
-from rankdex.sources.pages import universe_from_pages
+from rankdex.sources.pages import listing_dates, universe_from_pages
 from rankdex.sources.prints import ingest_prints
 from rankdex.sources.quotes import parse_quotes, quarantine_bad_quotes
 from tests.support import scale_dir
@@ -101,3 +106,46 @@ def test_ranks_of_many_equal_caps(spark):
     got = {(r.date, r.ticker): r["rank"] for r in ranked(spark.createDataFrame(rows, "ticker string, date date, market_cap double"), 8).collect()}
     order = sorted((r for r in rows if r[0]), key=lambda r: (r[2] is None, -(r[2] or 0), r[0]))
     assert got == {(d, t): i + 1 for i, (t, d, _) in enumerate(order)} | {(dt.date(2024, 1, 3), None): 1}
+
+
+def test_means_keep_very_large_prices(spark):
+    day = [dt.date(2024, 1, d) for d in (2, 3)]
+    rows = [(day[0], 1e20), (day[0], 2.0), (day[1], 1.01), (day[1], 1.0), (day[1], None)]
+    levels = {r.date: r.index_value for r in index_levels(spark.createDataFrame(rows, "date date, price double")).collect()}
+    assert levels == {day[0]: 5e19, day[1]: 1.01}
+
+
+def test_numbers_keep_all_digits_without_exponent(spark):
+    numbers = [1 / 3000, 1e-19, -3.25e-5, 1e7, 12345678.9, -1e22, 5e-324, 1.7976931348623157e308, 0.0, 0.01]
+    texts = [r.text for r in spark.createDataFrame([(x,) for x in numbers], "x double").select(render_double(F.col("x")).alias("text")).collect()]
+    assert [float(t) for t in texts] == numbers and not any("E" in t for t in texts)
+    assert texts[:3] == ["0.0003333333333333333", "0.0000000000000000001", "-0.0000325"] and texts[5] == "-10000000000000000000000.0"
+
+
+def test_commented_rows_are_not_listed(spark):
+    page = ("<!-- <table><tr><th>Symbol</th></tr><tr><td>OLD</td></tr></table> --><table><tr><th>Symbol</th><th>Date added</th></tr>"
+            "<tr><td>A</td><td> 2020-01-31 </td></tr><!--<tr><td>B</td><td></td></tr>\n--><tr><td>C</td><td>soon</td></tr>"
+            "<tr><td>A</td><td>2019-02-28</td></tr><tr><td>D</td><td>2020-02-31</td></tr></table><!-- open <table>")
+    pages = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), "u", page)], "page_id long, fetched_at timestamp, url string, html string")
+    assert [r.ticker for r in universe_from_pages(pages).orderBy("position").collect()] == ["A", "C", "A", "D"]
+    assert {r.ticker: r.listed_on for r in listing_dates(pages).collect()} == {"A": dt.date(2019, 2, 28), "C": None, "D": None}
+
+
+def test_a_run_stopped_before_its_report_writes_it_when_repeated(spark, monkeypatch):
+    """The first call stops in the export, as a lost process would."""
+    data, day, written = scale_dir("sf0.001"), dt.date(2024, 11, 15), []
+    store = jobs._seeded_store(spark, data, "stopped-run")
+    before = sorted(map(tuple, store.read_committed("index_values").collect()))
+
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(jobs.report, "export_report", stop)
+    with pytest.raises(InterruptedError):
+        jobs.listed_daily_run(spark, data, store, day)
+    assert store.last_completed_run() is None and sorted(map(tuple, store.read_committed("index_values").collect())) == before
+    monkeypatch.setattr(jobs.report, "export_report", lambda *given: written.append(export_report(*given).count()))
+    result = jobs.listed_daily_run(spark, data, store, day)
+    assert written == [4] and store.last_completed_run() == day
+    unbroken = jobs.listed_daily_run(spark, data, jobs._seeded_store(spark, data, "unbroken-run"), day)
+    assert sorted(map(tuple, result.collect()), key=str) == sorted(map(tuple, unbroken.collect()), key=str)

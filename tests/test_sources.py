@@ -6,7 +6,7 @@ import datetime as dt
 import json
 
 from rankdex.schemas import DAILY_BARS, LISTING_PAGES, QUOTE_INFO, TRADE_PRINTS
-from rankdex.sources.bars import late_bars, quarantine_bad_bars
+from rankdex.sources.bars import late_bars, quarantine_bad_bars, unpivot_closes
 from rankdex.sources.pages import current_universe, universe_from_pages
 from rankdex.sources.prints import quarantine_bad_prints
 from rankdex.sources.quotes import parse_quotes, quarantine_bad_quotes
@@ -138,3 +138,12 @@ def test_ingest_prints_is_idempotent(spark, tmp_path):
     assert [r[0] for r in first] == [1, 2] and [r[-1] for r in first] == [dt.date(2024, 1, 2), dt.date(2024, 1, 3)]
     again = sorted(tuple(r) for r in ingest_prints(spark, prints, target).collect())
     assert again == first
+
+
+def test_unpivot_closes_keeps_column_names_and_drops_missing_closes(spark):
+    day = dt.date(2024, 1, 2)
+    wide = spark.createDataFrame([(day, 1.5, None, float("nan"), 0.0), (day + dt.timedelta(days=1), None, 2.5, 3.0, None)],
+                                 "date date, `BRK.B` double, ` a b` double, C double, `d-e` double")
+    rows = sorted(map(tuple, unpivot_closes(wide).collect()))
+    assert rows == [(" a b", dt.date(2024, 1, 3), 2.5), ("BRK.B", day, 1.5), ("C", dt.date(2024, 1, 3), 3.0), ("d-e", day, 0.0)]
+    assert unpivot_closes(wide.select("date")).count() == 0
