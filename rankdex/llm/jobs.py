@@ -49,7 +49,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents tokenized and packed into training sequences."""
-    return pack_documents(read_table(spark, data_dir, "documents"), word_tokenizer())
+    packed = pack_documents(read_table(spark, data_dir, "documents"), word_tokenizer())
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

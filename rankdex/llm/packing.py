@@ -3,17 +3,16 @@
 Only the number of pieces of each length matters for the plan: at most
 `capacity` numbers, whatever the size of the corpus. The plan fills one window
 at a time with the multiset of remaining lengths that comes closest to the
-capacity and repeats that filling for as long as its lengths last. Pieces then
-find their place from their rank among the pieces of their length.
+capacity and repeats that filling for as long as its lengths last. Where even
+the best filling leaves a gap, a longer piece is cut to close it, and its rest
+goes back to the others. Pieces find their place in the plan from their rank
+among the pieces of their length.
 """
 
 from __future__ import annotations
 
-import os
-import zlib
-from array import array
+from collections import defaultdict, deque
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,118 +20,46 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankdex.llm.storage import saved
-from rankdex.llm.text import slices, split_words, word_ids
+from rankdex.llm.text import slices
+from rankdex.llm.tokens import tokenizer_for
 
 CAPACITY = 4096
 END_ID = 2
-#: Ranks within a length are counted in parts of about this many pieces.
-RANK_PART = 100_000
-#: Text tokenized at once; the more, the fewer words are looked up again.
-SLICE_BYTES = 8 << 20
-#: ASCII marks that the tokenizer always splits off a word's end as one token run.
-_MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
-
-
-@lru_cache(maxsize=1)
-def tokenizer_for(path: str) -> WordTokenizer:
-    """One tokenizer for all tasks of a Python worker, so that words are learned once."""
-    return WordTokenizer(path)
-
-
-class WordTokenizer:
-    """Token ids of whole texts, put together from the ids of their distinct words.
-
-    Holds for tokenizers that never join text across white space. Words and
-    their stems are kept between calls, up to `limit` of each.
-    """
-
-    def __init__(self, path: str, limit: int = 200_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
-        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words: dict[bytes, bytes] = {}
-        self.stems: dict[bytes, bytes] = {b"": b""}
-        self.limit = limit
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Adds the ids of new words.
-
-        The tokenizer always splits between a word's last letter and the marks
-        after it. What stands before, if only ASCII letters, needs no other
-        step of it than lower case and its model.
-        """
-        if len(self.words) > self.limit:
-            self.words.clear()
-        if len(self.stems) > self.limit:
-            self.stems = {b"": b""}
-        stems, tokenize, rest = self.stems, self.model.tokenize, []
-        for word in words:
-            stem = word.rstrip(_MARKS)
-            marks = word[len(stem) :]
-            if stem.isalpha() and marks in stems:
-                low = stem.lower()
-                code = stems.get(low)
-                if code is None:
-                    code = stems[low] = array("I", [t.id for t in tokenize(low.decode())]).tobytes()
-                self.words[word] = code + stems[marks]
-            else:
-                rest.append((word, stem, marks))
-        if rest:
-            whole = [(w, w, b"") if any(t in w for t in self.special) or not s.decode()[-1:].isalpha() else (w, s, m) for w, s, m in rest]
-            new = list({part for _, *parts in whole for part in parts if part not in stems})
-            codes = self.tokenizer.encode_batch_fast([part.decode() for part in new], add_special_tokens=False)
-            stems.update((part, array("I", code.ids).tobytes()) for part, code in zip(new, codes))
-            self.words.update((word, stems[stem] + stems[marks]) for word, stem, marks in whole)
-
-    def _coded(self, words: list[bytes]) -> list[bytes]:
-        found = [self.words.get(w) for w in words]
-        new = [w for w, code in zip(words, found) if code is None]
-        if not new:
-            return found
-        self._learn(new)
-        return [self.words[w] if code is None else code for w, code in zip(words, found)]
-
-    def encode(self, texts: list[bytes], last: int = END_ID) -> list[np.ndarray]:
-        """Ids of each text, followed by `last`."""
-        words, counts = split_words(texts, lower=False)
-        codes, distinct = word_ids(words)
-        coded = self._coded(distinct)
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
-        flat = np.frombuffer(b"".join(coded), "<u4")
-        starts = np.cumsum(sizes) - sizes
-        size = sizes[codes]
-        ends = np.cumsum(size)
-        ids = flat[np.repeat(starts[codes] - (ends - size), size) + np.arange(size.sum())] if len(codes) else flat
-        bounds = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(counts)))]
-        end = np.array([last], "<u4")
-        return [np.concatenate((ids[a:b], end)) for a, b in zip(bounds, bounds[1:])]
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
-    """Every document's token ids cut into pieces of at most capacity ids.
+    """Every document's token ids in pieces of at most capacity ids.
 
-    Returns doc_id, start, length, ids_crc32 and doc_tokens. A null text is
-    empty and leaves a piece that holds only the end id.
+    Returns doc_id, start, length, ids (little-endian, two or four bytes
+    each), doc_tokens, part (the task) and place (the piece's number among
+    those of its length in the task). A null text is empty and leaves a piece
+    that holds only the end id.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokenizer_for(tokenizer)
-        for part, texts in slices(batches, SLICE_BYTES):
-            found = []
-            for row, ids in enumerate(encoder.encode(texts)):
-                for start in range(0, len(ids), capacity):
-                    piece = ids[start : start + capacity]
-                    found.append((row, start, len(piece), zlib.crc32(piece), len(ids)))
-            row, *columns = np.array(found, np.int64).T
+        encoder, seen = tokenizer_for(tokenizer), np.zeros(capacity + 1, np.int64)
+        for part, texts in slices(batches):
+            encoded = encoder.encode(texts, END_ID)
+            tokens = np.fromiter(map(len, encoded), np.int64, len(encoded))
+            cuts = -(-tokens // capacity)
+            row = np.repeat(np.arange(len(encoded)), cuts)
+            start = (np.arange(len(row)) - np.repeat(np.cumsum(cuts) - cuts, cuts)) * capacity
+            length = np.minimum(tokens[row] - start, capacity)
+            order = np.argsort(length, kind="stable")
+            ranked = length[order]
+            place = np.empty(len(row), np.int64)
+            place[order] = seen[ranked] + np.arange(len(row)) - np.searchsorted(ranked, ranked)
+            seen += np.bincount(length, minlength=capacity + 1)
+            flat = np.concatenate(encoded)
+            ends = (np.append(0, np.cumsum(length)) * flat.itemsize).astype(np.int32)
+            ids = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(ends), pa.py_buffer(flat)])
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(row)), *map(pa.array, columns)],
-                ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+                [part.column("doc_id").take(pa.array(row)), pa.array(start), pa.array(length), ids, pa.array(tokens[row]),
+                 part.column("part").take(pa.array(row)), pa.array(place)],
+                ["doc_id", "start", "length", "ids", "doc_tokens", "part", "place"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        rows, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
+    return documents.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("part")).mapInArrow(
+        rows, "doc_id long, start long, length long, ids binary, doc_tokens long, part int, place long")
 
 
 def fill_window(counts: np.ndarray, capacity: int) -> dict[int, int]:
@@ -172,67 +99,121 @@ def fill_window(counts: np.ndarray, capacity: int) -> dict[int, int]:
     return chosen
 
 
-def packing_plan(counts: np.ndarray, capacity: int) -> list[tuple[int, int, int, int, int]]:
-    """Rows (length, first rank, first sequence, pieces per sequence, offset) that place every piece."""
+def packing_plan(counts: np.ndarray, capacity: int) -> np.ndarray:
+    """Rows that place every piece, cut where that closes a gap.
+
+    A row (length, start, first, size, sequence, times, offset, at) says where
+    the ids from start on, size of them, of pieces of that length go. Sequences
+    from `sequence` on take `times` of them each, from offset on, and the piece
+    of rank first is the one numbered `at` there. A row holds up to the next
+    one with the same length and start.
+    """
     counts = counts.copy()
-    used = np.zeros_like(counts)
+    # What is left of each size: runs (length of the whole piece, start, first rank, number).
+    runs = defaultdict(deque, {int(n): deque([(int(n), 0, 0, int(counts[n]))]) for n in np.flatnonzero(counts)})
     plan, sequence = [], 0
+
+    def take(size: int, number: int) -> Iterator[tuple[int, int, int, int]]:
+        counts[size] -= number
+        while number:
+            length, start, first, there = runs[size].popleft()
+            used = min(number, there)
+            if used < there:
+                runs[size].appendleft((length, start, first + used, there - used))
+            yield length, start, first, used
+            number -= used
+
     while counts.any():
         chosen = fill_window(counts, capacity)
-        repeats = min(int(counts[length]) // times for length, times in chosen.items())
+        total = sum(size * times for size, times in chosen.items())
+        needed = np.zeros_like(counts)
+        needed[list(chosen)] = list(chosen.values())
+        gap, cut = capacity - total, 0
+        if gap and total & (total - 1):
+            spare = (counts - needed) * np.arange(capacity + 1)
+            spare[: gap + 1] = 0
+            cut = int(spare.argmax()) if spare.any() else 0
+            needed[cut] += cut > 0
+        used = needed > 0
+        repeats = int((counts[used] // needed[used]).min())
         offset = 0
-        for length, times in sorted(chosen.items(), reverse=True):
-            plan.append((length, int(used[length]), sequence, times, offset))
-            used[length] += repeats * times
-            counts[length] -= repeats * times
-            offset += times * length
+        for size, times in sorted(chosen.items(), reverse=True):
+            at = 0
+            for length, start, first, number in take(size, repeats * times):
+                plan.append((length, start, first, size, sequence, times, offset, at))
+                at += number
+            offset += times * size
+        if cut:
+            at = 0
+            for length, start, first, number in take(cut, repeats):
+                plan.append((length, start, first, gap, sequence, 1, offset, at))
+                runs[cut - gap].append((length, start + gap, first, number))
+                counts[cut - gap] += number
+                at += number
         sequence += repeats
-    return plan
+    return np.array(sorted(plan), np.int64).reshape(-1, 8)
+
+
+def placed(length: np.ndarray, rank: np.ndarray, plan: np.ndarray, capacity: int) -> np.ndarray:
+    """Rows (piece, start, size, sequence, offset) for pieces given by length and rank; a cut piece has several."""
+    groups, group = np.unique(plan[:, 0] * (capacity + 1) + plan[:, 1], return_inverse=True)
+    keys = group << 40 | plan[:, 2]
+    piece, start, found = np.arange(len(length)), np.zeros(len(length), np.int64), []
+    while len(piece):
+        wanted = np.searchsorted(groups, length[piece] * (capacity + 1) + start) << 40 | rank[piece]
+        _, _, first, size, sequence, times, offset, at = plan[np.searchsorted(keys, wanted, side="right") - 1].T
+        nth = rank[piece] - first + at
+        found.append(np.stack([piece, start, size, sequence + nth // times, offset + nth % times * size], axis=1))
+        start = start + size
+        more = start < length[piece]
+        piece, start = piece[more], start[more]
+    return np.concatenate(found) if found else np.empty((0, 5), np.int64)
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Adds sequence_id and offset to pieces of 1 to capacity tokens.
+    """Places the pieces from token_pieces in sequences, cutting some.
 
-    Every piece gets a place, offsets in a sequence are gapless from 0, and
-    sequences are numbered from 0. pieces needs doc_id, start and length; it
-    is read more than once, so it should be a written table.
+    Returns doc_id, start, length, ids (little-endian, four bytes each),
+    doc_tokens, sequence_id and offset. Every id gets one place, offsets in a
+    sequence are gapless from 0, and sequences are numbered from 0. pieces is
+    read more than once, so it must be a written table.
     """
     spark = pieces.sparkSession
-    lengths = {r.length: r.n for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
+    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = saved(pieces.groupBy("length", "part").agg(F.count("*").alias("n")).select(
+        "length", "part", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")), "piece-counts")
     counts = np.zeros(capacity + 1, np.int64)
-    for length, n in lengths.items():
+    for length, n in sizes.groupBy("length").agg(F.sum("n")).collect():
         counts[length] = n
-    plan = np.array(sorted(packing_plan(counts, capacity)), np.int64).reshape(-1, 5)
-
-    parts = spark.createDataFrame([(k, n // RANK_PART + 1) for k, n in lengths.items()], "length long, parts long")
-    dealt = pieces.join(F.broadcast(parts), "length").withColumn(
-        "part", F.pmod(F.xxhash64("doc_id", "start"), F.col("parts"))).drop("parts")
-    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = dealt.groupBy("length", "part").agg(F.count("*").alias("n")).select(
-        "length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    order = Window.partitionBy("length", "part").orderBy("doc_id", "start")
-    ranked = dealt.withColumn("n", F.row_number().over(order)).join(sizes, ["length", "part"]).withColumn(
-        "rank", F.col("before") + F.col("n") - 1).drop("part", "n", "before")
+    plan = spark.sparkContext.broadcast(packing_plan(counts, capacity))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        starts = plan[:, 0] << 48 | plan[:, 1]
-        for batch in batches:
-            length, rank = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("length", "rank"))
-            _, first, sequence, times, offset = plan[np.searchsorted(starts, length << 48 | rank, side="right") - 1].T
-            placed = [sequence + (rank - first) // times, offset + (rank - first) % times * length]
-            kept = batch.drop_columns(["rank"])
-            yield pa.RecordBatch.from_arrays([*kept.columns, *map(pa.array, placed)], [*kept.schema.names, "sequence_id", "offset"])
-
-    names = [c for c in ranked.columns if c != "rank"]
-    schema = ", ".join(f"`{c}` {dict(ranked.dtypes)[c]}" for c in names)
-    return ranked.select(*names, "rank").mapInArrow(rows, f"{schema}, sequence_id long, offset long")
+        for whole in batches:
+            for begin in range(0, whole.num_rows, 1024):
+                batch = whole.slice(begin, 1024)
+                length, rank = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("length", "rank"))
+                piece, start, size, sequence, offset = placed(length, rank, plan.value, capacity).T
+                stored = batch.column("ids").to_pylist()
+                wide = [np.frombuffer(ids, f"<u{len(ids) // n}").astype("<u4") for ids, n in zip(stored, length.tolist())]
+                ids = [wide[p][a : a + n].tobytes() for p, a, n in zip(piece.tolist(), start.tolist(), size.tolist())]
+                taken = {c: batch.column(c).take(pa.array(piece)) for c in ("doc_id", "start", "doc_tokens")}
+                yield pa.RecordBatch.from_arrays(
+                    [taken["doc_id"], pa.array(taken["start"].to_numpy(zero_copy_only=False) + start), pa.array(size),
+                     pa.array(ids, pa.binary()), taken["doc_tokens"], pa.array(sequence), pa.array(offset)],
+                    ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+
+    ranked = pieces.join(sizes.drop("n"), ["length", "part"]).select(
+        "doc_id", "start", "length", "ids", "doc_tokens", (F.col("before") + F.col("place")).alias("rank"))
+    return ranked.mapInArrow(
+        rows, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """Tokenizes whole documents and packs them; see token_pieces and pack.
 
     An empty table gives an empty result. Repeated rows are packed each on
-    their own; a null doc_id is packed like any other; other columns are
+    their own; a null doc_id is packed like any other; very long texts are
+    tokenized in stretches and end up in many sequences; other columns are
     ignored.
     """
     return pack(saved(token_pieces(documents, tokenizer, capacity), "pieces"), capacity)

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from rankdex.llm import lm, repeats, simhash
 from rankdex.llm.graph import connected_components
 from rankdex.llm.language import fit_languages, identify_languages
-from rankdex.llm.packing import WordTokenizer, fill_window, pack_documents
+from rankdex.llm.packing import fill_window, pack_documents, packing_plan, placed
 from rankdex.llm.resample import resample, top_k
 from rankdex.llm.rules import fit_references, judge_quality
 from rankdex.llm.shards import SlotMap, read_map, shard_documents
 from rankdex.llm.tiling import contained_passages, tile
+from rankdex.llm.tokens import WordTokenizer
 from rankdex.llm.urls import filter_urls
 
 SCHEMA = "doc_id long, text string, lang string, source string, n int, rank string, kept string"
@@ -120,11 +121,19 @@ def test_packing_keeps_every_token(documents, texts, tokenizer):
     plain = Tokenizer.from_file(tokenizer)
     want = collections.Counter()
     for doc_id, text in [*enumerate(texts), (5, texts[5]), (None, "no id here")]:
-        ids = [*plain.encode(text or "", add_special_tokens=False).ids, 2]
-        for i in range(0, len(ids), capacity):
-            piece = np.array(ids[i : i + capacity], "<u4")
-            want[doc_id, i, len(piece), zlib.crc32(piece), len(ids)] += 1
-    assert want == collections.Counter((r.doc_id, r.start, r.length, r.ids_crc32, r.doc_tokens) for r in rows)
+        want[doc_id, (*plain.encode(text or "", add_special_tokens=False).ids, 2)] += 1
+    found = collections.defaultdict(list)
+    for r in sorted(rows, key=lambda r: r.start):
+        ids = np.frombuffer(r.ids, "<u4").tolist()
+        assert len(ids) == r.length
+        found[r.doc_id, r.doc_tokens].append((r.start, ids))
+    for (doc_id, n), pieces in found.items():
+        times = sum(len(ids) for _, ids in pieces) // n  # repeated rows have each piece as often, maybe cut elsewhere
+        assert times == sum(c for (i, ids), c in want.items() if i == doc_id)
+        whole = next(ids for i, ids in want if i == doc_id)
+        assert all(tuple(ids) == whole[start : start + len(ids)] for start, ids in pieces)
+        covered = collections.Counter(at for start, ids in pieces for at in range(start, start + len(ids)))
+        assert set(covered.values()) == {times} and len(covered) == n
     sequences = collections.defaultdict(list)
     for r in rows:
         sequences[r.sequence_id].append((r.offset, r.length))
@@ -140,7 +149,23 @@ def test_packing_keeps_every_token(documents, texts, tokenizer):
 @pytest.mark.parametrize("text", ["It's Don't l'État 'special can't!! x's, ﬁ İstanbul", "a<|endoftext|> b|| ### H\u0331 12ab3", "", "\u2028 \u00a0a\x1fb"])
 def test_word_by_word_tokens_equal_whole_text_tokens(text, tokenizer):
     words = WordTokenizer(tokenizer)
-    assert words.encode([text.encode()])[0].tolist() == [*words.tokenizer.encode(text, add_special_tokens=False).ids, 2]
+    assert words.encode([text.encode()], 2)[0].tolist() == [*words.tokenizer.encode(text, add_special_tokens=False).ids, 2]
+
+
+@pytest.mark.parametrize("capacity, lengths", [(4096, [2049] * 400), (4096, [1500] * 300 + [3000] * 300), (4096, [4095] * 700), (64, None), (7, None)])
+def test_plans_place_every_id_with_little_padding(capacity, lengths):
+    rng = np.random.default_rng(capacity)
+    counts = np.bincount(lengths or rng.integers(1, capacity + 1, 500), minlength=capacity + 1)
+    length = np.repeat(np.arange(capacity + 1), counts)
+    rank = np.concatenate([np.arange(n) for n in counts])
+    piece, start, size, sequence, offset = placed(length, rank, packing_plan(counts, capacity), capacity).T
+    ids = collections.Counter((p, s + i) for p, s, n in zip(piece.tolist(), start.tolist(), size.tolist()) for i in range(n))
+    assert set(ids.values()) == {1} and len(ids) == length.sum()
+    places = collections.Counter((q, o + i) for q, o, n in zip(sequence.tolist(), offset.tolist(), size.tolist()) for i in range(n))
+    filled = np.bincount(sequence, size).astype(int)
+    assert set(places.values()) == {1} and all((q, n - 1) in places for q, n in enumerate(filled.tolist()))
+    padding = sum(0 if n & (n - 1) == 0 else capacity - n for n in filled.tolist())
+    assert filled.max() <= capacity and padding <= max(capacity, 0.01 * length.sum())
 
 
 def test_fill_window_finds_the_fullest_subset():
