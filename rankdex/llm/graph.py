@@ -2,11 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankdex.llm.storage import saved
 
+#: Tasks that share the rows of one key.
+SHARES = 64
+
+
+def with_least(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Adds the least value among the rows of the same key.
+
+    Each key's rows are dealt into shares by their value. The least value is
+    found per share, then among the shares, and goes back to them, so no task
+    gets all rows of a common key. Null keys go.
+    """
+    dealt = rows.withColumn("share", F.pmod(F.xxhash64(value), F.lit(SHARES)))
+    least = dealt.groupBy(key, "share").agg(F.min(value).alias("low")).select(
+        key, "share", F.min("low").over(Window.partitionBy(key)).alias(name))
+    return dealt.join(least, [key, "share"]).drop("share")
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Every linked node with the smallest node of its component.
@@ -15,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     repeated rows are ignored. Returns node, root. Each pass hangs the larger
     neighbours of a node, then the smaller ones, on the smallest neighbour,
     until nothing changes: a number of passes that grows with the logarithm
-    of the component size. Nodes with many links are only ever aggregated.
+    of the component size. A node with many links is shared by many tasks.
     """
     stars = saved(_downward(links.select("a", "b")), "components")
     before = None
@@ -33,12 +49,10 @@ def _downward(links: DataFrame) -> DataFrame:
 
 
 def _hang_larger(links: DataFrame) -> DataFrame:
-    both = links.union(links.select("b", "a"))
-    least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-    return _downward(both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")))
+    both = with_least(links.union(links.select("b", "a")), "a", "b", "low")
+    return _downward(both.where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b")))
 
 
 def _hang(links: DataFrame) -> DataFrame:
-    least = links.groupBy("a").agg(F.min("b").alias("low"))
-    moved = links.join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    return _downward(moved.union(least.select("a", F.col("low").alias("b"))))
+    near = with_least(links, "a", "b", "low")
+    return _downward(near.select(F.col("b").alias("a"), F.col("low").alias("b")).union(near.where("b = low").select("a", "b")))

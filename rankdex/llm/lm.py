@@ -187,6 +187,15 @@ def _by_bucket(buckets: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int,
     yield from ((int(buckets[a]), [c[a:b] for c in columns]) for a, b in zip(bounds, bounds[1:]) if b > a)
 
 
+def _packed_rising(numbers: np.ndarray) -> bytes:
+    """Numbers that never fall, packed as their steps, which are smaller."""
+    return _packed(np.diff(numbers, prepend=numbers.dtype.type(0)))
+
+
+def _unpacked_rising(packed: bytes, kind: str) -> np.ndarray:
+    return np.cumsum(_unpacked(packed, kind), dtype=kind)
+
+
 _PAIRS = {"keys": "<u8", "kept": "<i8", "held": "<i8", "context": "<u8", "word": "<u8"}
 
 
@@ -194,7 +203,7 @@ def _pair_row(bucket: int, apart: bool, keys: np.ndarray, *columns: np.ndarray)
     """A row of packed pairs with ascending keys; the codes of two common words are in the key only."""
     common = int(np.searchsorted(keys, RARE))
     kept, held, context, word = columns
-    return bucket, apart, *map(_packed, (keys, kept, held, context[common:], word[common:]))
+    return bucket, apart, _packed_rising(keys), *map(_packed, (kept, held, context[common:], word[common:]))
 
 
 def _pair_table(rows: list[tuple]) -> pa.Table:
@@ -205,7 +214,8 @@ def _pair_table(rows: list[tuple]) -> pa.Table:
 def _pairs(rows: pa.Table | pa.RecordBatch) -> Iterator[list[np.ndarray]]:
     """Keys, counts in either part, and both codes of the pairs in each row."""
     for packed in zip(*(rows.column(c).to_pylist() for c in _PAIRS)):
-        keys, kept, held, context, word = (_unpacked(x, t) for x, t in zip(packed, _PAIRS.values()))
+        kept, held, context, word = (_unpacked(x, t) for x, t in list(zip(packed, _PAIRS.values()))[1:])
+        keys = _unpacked_rising(packed[0], _PAIRS["keys"])
         common = keys[: len(keys) - len(context)]
         yield [keys, kept, held, np.append(common >> np.uint64(16), context), np.append(common & np.uint64(0xFFFF), word)]
 
@@ -421,7 +431,7 @@ def score(documents: DataFrame, model: Model, words: DataFrame, pairs: DataFrame
             buckets, keys, text = _buckets(context, word, keys, own.bits)[order], keys[order], owner[~both][order].astype("<u2")
             found = list(_by_bucket(buckets, keys, text))
             yield batch(len(found), row=pa.array([int(row[0])] * len(found), pa.int64()), bucket=pa.array([b for b, _ in found], pa.int32()),
-                        keys=pa.array([_packed(k) for _, (k, _) in found], pa.binary()), texts=pa.array([_packed(t) for _, (_, t) in found], pa.binary()))
+                        keys=pa.array([_packed_rising(k) for _, (k, _) in found], pa.binary()), texts=pa.array([_packed(t) for _, (_, t) in found], pa.binary()))
 
     def look_up(events: pa.Table, counted: pa.Table) -> pa.Table:
         known, kept, held, context, word = _distinct(*_all_pairs(counted))
@@ -429,7 +439,7 @@ def score(documents: DataFrame, model: Model, words: DataFrame, pairs: DataFrame
         gain = own.gain(*(_counts_of(x, own.counts).sum(axis=0) for x in (context, word)), kept + held)
         found = []
         for first, keys, texts in zip(*(events[c].to_pylist() for c in ("row", "keys", "texts"))):
-            keys, texts = _unpacked(keys, "<u8"), _unpacked(texts, "<u2")
+            keys, texts = _unpacked_rising(keys, "<u8"), _unpacked(texts, "<u2")
             if len(known):
                 at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
                 seen = known[at] == keys
@@ -459,9 +469,9 @@ def score(documents: DataFrame, model: Model, words: DataFrame, pairs: DataFrame
         F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("known"),
         F.sum(F.col("times") * F.log10((n + 0.5) / base_total)).alias("base"),
         F.sum(F.col("times") * F.log10(alone * left)).alias("score"))
-    paired = parts.where("bucket is not null").select("bucket", "row", "keys", "texts").groupBy("bucket").cogroup(
+    paired = saved(parts.where("bucket is not null").select("bucket", "row", "keys", "texts").groupBy("bucket").cogroup(
         pairs.groupBy("bucket")).applyInArrow(look_up, "first long, texts binary, values binary").groupBy("first").applyInArrow(
-        add_up, "row long, value double")
+        add_up, "row long, value double"), "pair-scores")
     whole = parts.where("summary is not null").select("row", "summary", F.lit(0).alias("known"), F.lit(0.0).alias("base"), F.lit(0.0).alias("score"))
     scored = whole.union(rare.select("row", none, "known", "base", "score")).union(
         paired.select("row", none, F.lit(0), F.lit(0.0), "value")).groupBy("row").agg(

@@ -25,6 +25,8 @@ from rankdex.llm.tokens import tokenizer_for
 
 CAPACITY = 4096
 END_ID = 2
+#: Text tokenized at once.
+SLICE_BYTES = 2 << 20
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
@@ -38,7 +40,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, seen = tokenizer_for(tokenizer), np.zeros(capacity + 1, np.int64)
-        for part, texts in slices(batches):
+        for part, texts in slices(batches, SLICE_BYTES):
             encoded = encoder.encode(texts, END_ID)
             tokens = np.fromiter(map(len, encoded), np.int64, len(encoded))
             cuts = -(-tokens // capacity)

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankdex.llm.graph import connected_components
+from rankdex.llm.graph import connected_components, with_least
 from rankdex.llm.storage import saved
 from rankdex.llm.text import LOWER, slices
 
@@ -25,6 +25,8 @@ SHINGLE_WORDS = 4
 DISTANCE = 4
 #: Listings with more fingerprints than this are compared in pairs of parts.
 PART = 4096
+#: Text worked on at once.
+SLICE_BYTES = 1 << 20
 
 
 def fingerprint(text: bytes, size: int = SHINGLE_WORDS) -> int:
@@ -51,7 +53,7 @@ def fingerprints(documents: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id and fingerprint (the 64 bits as a signed long) of every row; a null text has no words."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in slices(batches):
+        for part, texts in slices(batches, SLICE_BYTES):
             bits = np.array([fingerprint(t, size) for t in texts], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(bits)], ["doc_id", "fingerprint"])
 
@@ -70,7 +72,9 @@ def close_links(values: DataFrame, distance: int = DISTANCE) -> DataFrame:
     masks = [sum(((1 << (edges[i + 1] - edges[i])) - 1) << edges[i] for i in kept)
              for kept in combinations(range(blocks), blocks - distance)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    listed = values.select(
+    # A number of its own keeps Spark from merging these small partitions, whose rows grow by the listings.
+    spread = values.repartition(int(values.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+    listed = spread.select(
         "fingerprint",
         F.inline(F.array(*[F.struct(F.lit(i).alias("choice"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits"))
                            for i, m in enumerate(signed)])),
@@ -137,7 +141,6 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, distance: i
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     named = first.join(roots, first.fingerprint == roots.node, "left").select(
         "fingerprint", F.coalesce("root", "fingerprint").alias("root"), "first")
-    least = named.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = named.join(least, "root").select("fingerprint", "component_id")
+    groups = with_least(named, "root", "first", "component_id").select("fingerprint", "component_id")
     return prints.join(groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

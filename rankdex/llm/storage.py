@@ -6,13 +6,23 @@ from pyspark.sql import DataFrame
 
 from rankdex.plans.store import new_run_folder
 
+#: Makes Spark delete a query's shuffle files once the query has ended.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def saved(frame: DataFrame, name: str) -> DataFrame:
     """Writes the rows to the shared folder and reads them back.
 
     Later steps start from the written files, so neither a lost executor nor
-    a second use repeats the work before them.
+    a second use repeats the work before them. The shuffle files behind them
+    are no longer needed then and go, so the disk never holds those of all steps.
     """
     path = f"{new_run_folder(frame.sparkSession, name)}/rows"
-    frame.write.parquet(path)
+    conf = frame.sparkSession.conf
+    before = conf.get(CLEANUP)
+    conf.set(CLEANUP, "true")
+    try:
+        frame.write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.set(CLEANUP, before)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text split at once, in characters.
-STRETCH = 4 << 20
+STRETCH = 2 << 20
 SPACE, LETTER, DIGIT, MARK = 1, 2, 3, 4
 #: The tokenizer's vocabulary writes bytes as characters: printable ones as themselves, the others from 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -39,7 +39,7 @@ class WordTokenizer:
     white space. Ids of words are kept until `limit` newer ones were used.
     """
 
-    def __init__(self, path: str, limit: int = 150_000):
+    def __init__(self, path: str, limit: int = 50_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
