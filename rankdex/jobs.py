@@ -23,6 +23,7 @@ from rankdex.operators import (
     attribution,
     audits,
     comparisons,
+    explanations,
     index,
     intraday,
     market,
@@ -202,6 +203,21 @@ def tracking_basket(spark, data_dir, k=TOP_K, rounds=20):
     return portfolio.tracking_basket(spark.read.parquet(path), rounds)
 
 
+def explain_membership_changes(spark, data_dir, k=TOP_K):
+    """Every entry to and exit from the index with its reason."""
+    return explanations.explain_changes(_t(spark, data_dir, "stored_market_data"), k)
+
+
+def sector_attribution(spark, data_dir, k=TOP_K):
+    """What each sector added to the equal-weighted index's return over the market's, by month."""
+    return explanations.sector_attribution(_t(spark, data_dir, "stored_market_data"), parse_quotes(spark, data_dir), k)
+
+
+def price_effect_of_changes(spark, data_dir):
+    """How prices move against the market before and after companies join or leave the index."""
+    return explanations.price_effect(_t(spark, data_dir, "stored_composition"), _t(spark, data_dir, "stored_market_data"))
+
+
 # ---- membership -----------------------------------------------------------------------------
 
 def members_by_date(spark, data_dir):

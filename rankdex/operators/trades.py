@@ -20,8 +20,8 @@ from rankdex.sources.prints import eligible_prints
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.01
-# The same for a single sketch over a whole table.
-TOTAL_RSD = 0.005
+# log2 of the registers of a mergeable sketch; its relative standard deviation is below 0.01.
+SKETCH_BITS = 14
 
 
 def daily_close_from_prints(prints: DataFrame) -> DataFrame:
@@ -86,20 +86,16 @@ def distinct_tickers_per_day(prints: DataFrame) -> DataFrame:
 def heavy_hitter_tickers(prints: DataFrame, threshold: float = 0.01) -> DataFrame:
     """Tickers whose share of distinct prints reaches the threshold.
 
-    Distinct print_ids are counted with HyperLogLog sketches, so no shuffle on
-    print_id is needed. A ticker has at least as many rows as distinct prints,
-    so plain row counts first rule out all tickers that cannot reach the
-    threshold, and only the few others get a sketch. The cut is made at 95% of
-    the threshold so that estimation error cannot drop a ticker at the threshold.
+    One pass over the prints gives each ticker a sketch of its distinct
+    print_ids, and the union of all sketches the total, so no shuffle on
+    print_id is needed. The cut is made at 95% of the threshold so that
+    estimation error cannot drop a ticker at the threshold.
     """
-    least = threshold * 0.95
-    total = prints.agg(F.approx_count_distinct("print_id", TOTAL_RSD).alias("_total"))
-    rows = prints.groupBy(F.col("ticker").alias("_ticker")).agg(F.count("*").alias("_rows"))
-    # total is one row; at most (rows / distinct prints) / least tickers pass, whatever the size of the table.
-    common = rows.crossJoin(F.broadcast(total)).where(F.col("_rows") >= F.lit(least) * F.col("_total"))
-    kept = prints.join(F.broadcast(common), F.col("ticker").eqNullSafe(F.col("_ticker")))
-    share = F.approx_count_distinct("print_id", DISTINCT_RSD) / F.first("_total")
-    return kept.groupBy("ticker").agg(share.alias("share")).where(F.col("share") >= F.lit(least))
+    sketches = prints.groupBy("ticker").agg(F.hll_sketch_agg("print_id", SKETCH_BITS).alias("sketch"))
+    total = sketches.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("total"))
+    # total is one row.
+    share = F.hll_sketch_estimate("sketch") / F.col("total")
+    return sketches.crossJoin(F.broadcast(total)).select("ticker", share.alias("share")).where(F.col("share") >= F.lit(threshold * 0.95))
 
 
 def return_quantiles(panel: DataFrame) -> DataFrame:

@@ -57,8 +57,9 @@ class MonthTable:
         """Publishes rows as the batch's; they replace what the months they touch held, or add to it."""
         folder = f"{self.root}/data/{batch_id:012d}"
         columns = [c.split(" ")[0] for c in self.schema.split(", ")]
-        rows.select(*columns, month_key(F.col(self.date_column)).alias("month")).repartition("month").write.mode(
-            "overwrite").partitionBy("month").parquet(folder)
+        # Each month goes to several tasks, in runs of dates and of the first column.
+        rows.select(*columns, month_key(F.col(self.date_column)).alias("month")).repartitionByRange(
+            "month", self.date_column, columns[0]).write.mode("overwrite").partitionBy("month").parquet(folder)
         listed = self._listed()
         for status in self._fs.listStatus(self._jpath(folder)):
             name = status.getPath().getName()
