@@ -182,13 +182,14 @@ def test_shards_are_even_and_the_map_is_edited(spark, documents, tmp_path):
         sizes[r.shard] += r.size
         places[r.shard].append(r.position)
     assert all(sorted(p) == list(range(len(p))) for p in places.values()) and len(rows) == documents.count()
+    assert max(sizes.values()) - min(sizes.values()) <= max(r.size for r in rows)
     first = SlotMap.first(4, 100)
     loads = {slot: 10 + slot % 7 for slot in range(100)}
     grown = first.rebalanced(loads, 5)
     shards = collections.Counter()
     for slot, shard in enumerate(grown.shard_of):
         shards[shard] += loads[slot]
-        assert shard == first.shard_of[slot] or shard == 4 or loads[slot]
+        assert shard in (first.shard_of[slot], 4)
     assert grown.version == 2 and max(shards.values()) - min(shards.values()) <= 17
 
 
