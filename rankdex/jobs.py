@@ -22,8 +22,10 @@ from rankdex.operators import (
     analytics,
     attribution,
     audits,
+    buffer,
     comparisons,
     explanations,
+    forecast,
     index,
     intraday,
     market,
@@ -203,6 +205,16 @@ def tracking_basket(spark, data_dir, k=TOP_K, rounds=20):
     return portfolio.tracking_basket(spark.read.parquet(path), rounds)
 
 
+def buffered_index(spark, data_dir, k=TOP_K, band=10):
+    """The index with a buffer around the cut, and how many member changes the plain top k has."""
+    return buffer.buffered_index(_t(spark, data_dir, "stored_market_data"), k, band)
+
+
+def membership_forecast(spark, data_dir, learn_until=dt.date(2024, 3, 31), k=TOP_K, ahead=20):
+    """Each company's chance of being in the index 20 trading days later, learned from earlier history."""
+    return forecast.membership_forecast(_t(spark, data_dir, "stored_market_data"), learn_until, k, ahead)
+
+
 def explain_membership_changes(spark, data_dir, k=TOP_K):
     """Every entry to and exit from the index with its reason."""
     return explanations.explain_changes(_t(spark, data_dir, "stored_market_data"), k)

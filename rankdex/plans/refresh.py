@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from rankdex.operators.index import index_values
 from rankdex.operators.market import build_market_data, snapshot_top_k
 from rankdex.operators.membership import composition_changes, daily_composition
+from rankdex.operators.splits import restate, split_factors
 from rankdex.operators.upsert import upsert
 from rankdex.plans.replay import replay
 from rankdex.plans.store import TableStore
@@ -139,6 +140,31 @@ def rolling_refresh(store: TableStore, quote_info: DataFrame, daily_bars: DataFr
     return result
 
 
+def split_aware_refresh(store: TableStore, quote_info: DataFrame, daily_bars: DataFrame, as_of, k: int = 100,
+                        window_days: int = WINDOW_DAYS) -> DataFrame:
+    """A daily run in rebuild mode that first restates the whole stored history of tickers whose shares were split.
+
+    Fresh bars come on the scale after a split, stored prices on the one
+    before. The tickers restated are written to the table restated_tickers.
+    The whole panel is rewritten only if there are any, and then once, merged
+    with the fresh rows. Returns the resulting index_values table.
+    """
+    as_of = as_date(as_of)
+    quotes = quotes_before(quote_info, as_of)
+    fresh = store.write("fresh_market_data", fresh_market_data(daily_bars, quotes, as_of, window_days))
+    stored = store.read_committed("market_data")
+    splits = store.write("restated_tickers", split_factors(stored, fresh))
+    merge(store, "stocks", snapshot_top_k(quotes, k))
+    if splits.isEmpty():
+        panel = merge_panel(store, fresh, run_start(as_of, window_days), as_of)
+    else:
+        panel = store.write("market_data", upsert(restate(stored, splits), fresh, STORED_KEYS["market_data"]))
+    result = derive_by_rebuild(store, panel, as_of, k)
+    store.record_runs([as_of])
+    store.commit(as_of, tables=[*STORED_KEYS, "_runs"])
+    return result
+
+
 def weekday_run_dates(daily_bars: DataFrame, after, through) -> list[dt.date]:
     """Weekday dates present in the bars with after < date <= through, ascending.
 
