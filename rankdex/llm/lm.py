@@ -31,14 +31,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankdex.llm.storage import saved
+from rankdex.llm.storage import saved, saved_for_now
 from rankdex.llm.text import hashed_words, slices
 
 #: Words whose counts all tasks know; a pair of their places fits 32 bits.
 COMMON = (1 << 16) - 1
 LISTED = 2048
 #: Training tokens for each bucket of the pair table.
-BUCKET_TOKENS = 1 << 20
+BUCKET_TOKENS = 1 << 19
 #: Distinct words or pairs a task counts before it passes the counts on.
 HELD = 1_000_000
 #: Text worked on at once.
@@ -287,9 +287,11 @@ def _count_pairs(documents: DataFrame, model: Model, words: DataFrame) -> tuple[
 
     place = F.shiftrightunsigned(F.shiftleft("word", 1), 64 - bits).cast("int")
     dealt = words.select(place.alias("bucket"), "word", "kept", "held").groupBy("bucket")
-    found = saved(documents.mapInArrow(rows, schema).groupBy("bucket").cogroup(dealt).applyInArrow(merge, schema), "pair-counts")
-    rare = found.where("lacks_context").groupBy("bucket").cogroup(dealt).applyInArrow(add_contexts, schema)
-    return found.where("not lacks_context"), saved(rare, "rare-pair-counts")
+    found, remove = saved_for_now(
+        documents.mapInArrow(rows, schema).groupBy("bucket").cogroup(dealt).applyInArrow(merge, schema), "pair-counts", "lacks_context")
+    rare = saved(found.where("lacks_context").groupBy("bucket").cogroup(dealt).applyInArrow(add_contexts, schema), "rare-pair-counts")
+    remove("true")
+    return found.where("not lacks_context"), rare
 
 
 def mixture_weights(first: np.ndarray, second: np.ndarray, held: np.ndarray, bucket: np.ndarray, size: int, rounds: int = 50) -> np.ndarray:

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rankdex.llm.storage import saved
+from rankdex.llm.storage import saved, saved_for_now
 from rankdex.llm.text import slices
 
 LENGTH = 200
@@ -231,15 +231,15 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = documents.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
         F.xxhash64("text").alias("text_hash"), "text", F.struct(*own).alias("row"))
-    found = saved(texts.select("id", "text_hash", "text").mapInArrow(
+    found, remove_found = saved_for_now(texts.select("id", "text_hash", "text").mapInArrow(
         lambda batches: _pieces(batches, length),
         "id long, text_hash long, anchor long, piece long, start long, size int, lead int"), "pieces")
     # Written first: Spark can then split a common anchor's rows over several tasks of the join.
     again = saved(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select(
         "anchor", (F.col("n") > TOGETHER).alias("common")), "anchors")
     places = saved(found.join(again, "anchor"), "repeated-anchors")
+    remove_found()
 
-    # Both joins of the texts below use this one exchange.
     dealt = texts.select("id", "text_hash", "row").repartition("id", "text_hash")
 
     def distinct_pieces(places: DataFrame) -> DataFrame:
@@ -254,7 +254,8 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         lambda batches: _covered(batches, length), "anchor long, piece long, low long, high long")
     if not again.where("common").isEmpty():
         covered = covered.union(_covered_by_string(distinct_pieces(places.where("common")), length))
-    spans = places.join(covered, ["anchor", "piece"]).groupBy("id", "text_hash").agg(
+    # Written first, so that the shuffled pieces are gone when the texts are shuffled again.
+    spans = places.join(saved(covered, "repeated-bytes"), ["anchor", "piece"]).groupBy("id", "text_hash").agg(
         F.collect_list(F.struct((F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))).alias("spans"))
     return dealt.join(spans.hint("shuffle_hash"), ["id", "text_hash"], "left").select("row.*", "spans")
 
