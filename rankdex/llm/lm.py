@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,8 @@ COMMON = (1 << 16) - 1
 LISTED = 2048
 #: Training tokens for each bucket of the pair table.
 BUCKET_TOKENS = 1 << 19
+#: The pairs of all texts are looked up in so many shares, one after the other, so that the disk never holds the shuffled rows of all.
+SHARES = 4
 #: Distinct words or pairs a task counts before it passes the counts on.
 HELD = 1_000_000
 #: Text worked on at once.
@@ -460,8 +463,18 @@ def score(documents: DataFrame, model: Model, words: DataFrame, pairs: DataFrame
         return pa.table({"row": slice_parts["first"][0].as_py() + text.astype(np.int64), "value": total[text]})
 
     numbered = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    parts = saved(numbered.mapInArrow(
-        rows, f"row long, word long, times long, summary {summary}, bucket int, keys binary, texts binary"), "text-parts")
+    share = F.col("bucket") % SHARES
+    read = numbered.mapInArrow(rows, f"row long, word long, times long, summary {summary}, bucket int, keys binary, texts binary")
+    written, remove = saved_for_now(read.withColumn("share", share), "text-parts", "share")
+    looked_up = []
+    for i in range(SHARES):
+        events = written.where(F.col("share") == i).select("bucket", "row", "keys", "texts").groupBy("bucket")
+        looked_up.append(saved(events.cogroup(pairs.where(share == i).groupBy("bucket")).applyInArrow(
+            look_up, "first long, texts binary, values binary"), "pair-values"))
+        remove(str(i))
+    paired = saved(reduce(DataFrame.union, looked_up).groupBy("first").applyInArrow(add_up, "row long, value double"), "pair-scores")
+
+    parts = written.where("share is null")
     n = F.coalesce("n", F.lit(0))
     alone = (1 - model.floor) * n / max(model.tokens, 1) + model.floor / (model.words + 1)
     # Of a rare word's count the binary digits give the step, and each of its tokens is a context as well.
@@ -471,9 +484,6 @@ def score(documents: DataFrame, model: Model, words: DataFrame, pairs: DataFrame
         F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("known"),
         F.sum(F.col("times") * F.log10((n + 0.5) / base_total)).alias("base"),
         F.sum(F.col("times") * F.log10(alone * left)).alias("score"))
-    paired = saved(parts.where("bucket is not null").select("bucket", "row", "keys", "texts").groupBy("bucket").cogroup(
-        pairs.groupBy("bucket")).applyInArrow(look_up, "first long, texts binary, values binary").groupBy("first").applyInArrow(
-        add_up, "row long, value double"), "pair-scores")
     whole = parts.where("summary is not null").select("row", "summary", F.lit(0).alias("known"), F.lit(0.0).alias("base"), F.lit(0.0).alias("score"))
     scored = whole.union(rare.select("row", none, "known", "base", "score")).union(
         paired.select("row", none, F.lit(0), F.lit(0.0), "value")).groupBy("row").agg(
