@@ -16,12 +16,13 @@ def with_least(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
 
     Each key's rows are dealt into shares by their value. The least value is
     found per share, then among the shares, and goes back to them, so no task
-    gets all rows of a common key. Null keys go.
+    gets all rows of a common key. Null keys go. The rows are merged, never
+    broadcast: they grow with the input, and Spark's driver would hold them.
     """
     dealt = rows.withColumn("share", F.pmod(F.xxhash64(value), F.lit(SHARES)))
     least = dealt.groupBy(key, "share").agg(F.min(value).alias("low")).select(
         key, "share", F.min("low").over(Window.partitionBy(key)).alias(name))
-    return dealt.join(least, [key, "share"]).drop("share")
+    return dealt.join(least.hint("merge"), [key, "share"]).drop("share")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

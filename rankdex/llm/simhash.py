@@ -3,7 +3,8 @@
 Two fingerprints that differ in at most `distance` bits leave at least
 `BLOCKS - distance` of their blocks untouched. Each fingerprint is therefore
 listed under every choice of that many blocks, fingerprints listed together
-are compared bit by bit, and linked ones form groups.
+are compared bit by bit, and linked ones form groups. All joins are merge
+joins, as a broadcast of fingerprints would have to fit into Spark's driver.
 """
 
 from __future__ import annotations
@@ -82,7 +83,7 @@ def close_links(values: DataFrame, distance: int = DISTANCE) -> DataFrame:
     shared = listed.groupBy("choice", "bits").agg(F.count("*").alias("n")).where("n > 1")
     parts = F.ceil(F.col("n") / PART).cast("int")
     members = (
-        listed.join(shared, ["choice", "bits"])
+        listed.join(shared.hint("merge"), ["choice", "bits"])
         .withColumn("own", F.pmod(F.xxhash64("fingerprint"), parts).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
         .select("choice", "bits", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "fingerprint")
@@ -139,8 +140,8 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, distance: i
     prints = saved(fingerprints(documents, size), "fingerprints")
     roots = saved(connected_components(close_links(prints.select("fingerprint").distinct(), distance)), "groups")
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    named = first.join(roots, first.fingerprint == roots.node, "left").select(
+    named = first.join(roots.hint("merge"), first.fingerprint == roots.node, "left").select(
         "fingerprint", F.coalesce("root", "fingerprint").alias("root"), "first")
     groups = with_least(named, "root", "first", "component_id").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint").select(
+    return prints.join(groups.hint("merge"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

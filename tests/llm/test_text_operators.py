@@ -88,6 +88,18 @@ def test_dense_fingerprints_stay_connected(spark):
     assert len({root(v) for v in values}) == 1
 
 
+def run_plan(frame) -> str:
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_grouping_near_duplicates_broadcasts_nothing(spark, documents):
+    """Spark's driver would have to hold a broadcast table, and these grow with the documents."""
+    values = spark.range(200).selectExpr("id * 3 AS fingerprint")
+    for frame in (simhash.close_links(values), simhash.near_duplicates(documents)):
+        assert "Join" in run_plan(frame) and "Broadcast" not in run_plan(frame)
+
+
 @pytest.mark.parametrize("together", [repeats.TOGETHER, 2])
 def test_repeated_strings_match_brute_force(documents, together, monkeypatch):
     length, covered = 60, repeats._covered
