@@ -31,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Documents without an id cannot be told apart by it and stay.
     """
     first = saved(near_duplicates(docs).select("component_id").distinct(), "first-documents")
-    kept = docs.join(first, docs.doc_id == first.component_id, "left_semi")
+    kept = docs.join(first.hint("merge"), docs.doc_id == first.component_id, "left_semi")
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
     return kept.withColumn("copy", copy).where("copy = 1").select(*docs.columns).union(docs.where("doc_id is null"))
 

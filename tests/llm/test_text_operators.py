@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rankdex.llm import lm, repeats, simhash
 from rankdex.llm.graph import connected_components
 from rankdex.llm.language import fit_languages, identify_languages
@@ -100,6 +101,11 @@ def test_grouping_near_duplicates_broadcasts_nothing(spark, documents):
         assert "Join" in run_plan(frame) and "Broadcast" not in run_plan(frame)
 
 
+def test_dropping_near_duplicates_broadcasts_no_ids(spark, documents):
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents, "")
+    assert "Join" in run_plan(kept) and "Broadcast" not in run_plan(kept)
+
+
 @pytest.mark.parametrize("together", [repeats.TOGETHER, 2])
 def test_repeated_strings_match_brute_force(documents, together, monkeypatch):
     length, covered = 60, repeats._covered
