@@ -101,6 +101,20 @@ def test_index_refresh_stream_matches_batch(spark):
     assert not compare_rows(got, want)
 
 
+def _backlog(data, name, order_col, folder):
+    """A copy of a table in four files. A batch rewrites the months it touches, so files must not each be a batch."""
+    (folder / f"{name}.parquet").mkdir()
+    _land(os.path.join(data, f"{name}.parquet"), order_col, 4, folder / f"{name}.parquet")
+
+
+def test_small_files_of_prints_are_one_batch(spark, tmp_path):
+    data = scale_dir("sf0.001")
+    _backlog(data, "trade_prints", "received_at", tmp_path)
+    closes = jobs.streaming_daily_close(spark, str(tmp_path), root=f"{tmp_path}/run")
+    assert stream_closes.CloseState(spark, f"{tmp_path}/run/closes").last_batch() == 0
+    assert not compare_rows([tuple(r) for r in closes.collect()], [tuple(r) for r in jobs.daily_close_from_prints(spark, data).collect()])
+
+
 def test_replayed_batch_is_not_applied_twice(spark):
     data = scale_dir("sf0.001")
     prints = spark.read.parquet(os.path.join(data, "trade_prints.parquet"))
