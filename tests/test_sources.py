@@ -147,3 +147,11 @@ def test_unpivot_closes_keeps_column_names_and_drops_missing_closes(spark):
     rows = sorted(map(tuple, unpivot_closes(wide).collect()))
     assert rows == [(" a b", dt.date(2024, 1, 3), 2.5), ("BRK.B", day, 1.5), ("C", dt.date(2024, 1, 3), 3.0), ("d-e", day, 0.0)]
     assert unpivot_closes(wide.select("date")).count() == 0
+
+
+def test_unpivot_closes_plans_no_filter_over_the_columns(spark):
+    """Spark compares all computed columns below a filter with each other, which takes hours for thousands of tickers."""
+    wide = spark.range(2).selectExpr("date'2024-01-02' AS date", *[f"IF(id = 1, {i}D, NULL) AS `t.{i}`" for i in range(20)])
+    long = unpivot_closes(wide)
+    assert sorted(map(tuple, long.collect())) == sorted((f"t.{i}", dt.date(2024, 1, 2), float(i)) for i in range(20))
+    assert "Filter" not in long._jdf.queryExecution().optimizedPlan().toString()
