@@ -115,6 +115,14 @@ def test_small_files_of_prints_are_one_batch(spark, tmp_path):
     assert not compare_rows([tuple(r) for r in closes.collect()], [tuple(r) for r in jobs.daily_close_from_prints(spark, data).collect()])
 
 
+def test_small_files_of_bars_are_one_batch(spark, tmp_path):
+    data = scale_dir("sf0.001")
+    _backlog(data, "daily_bars", "fetched_at", tmp_path)
+    bars = jobs.streaming_bar_ingest(spark, str(tmp_path), root=f"{tmp_path}/run")
+    assert stream_bars.BarState(spark, f"{tmp_path}/run/current").table.last_batch() == 0
+    assert not compare_rows([tuple(r) for r in bars.collect()], [tuple(r) for r in jobs.dedupe_bar_deliveries(spark, data).collect()])
+
+
 def test_replayed_batch_is_not_applied_twice(spark):
     data = scale_dir("sf0.001")
     prints = spark.read.parquet(os.path.join(data, "trade_prints.parquet"))
