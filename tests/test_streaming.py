@@ -123,6 +123,15 @@ def test_small_files_of_bars_are_one_batch(spark, tmp_path):
     assert not compare_rows([tuple(r) for r in bars.collect()], [tuple(r) for r in jobs.dedupe_bar_deliveries(spark, data).collect()])
 
 
+def test_small_files_of_bars_refresh_the_index_once(spark, tmp_path):
+    data = scale_dir("sf0.001")
+    _backlog(data, "daily_bars", "fetched_at", tmp_path)
+    os.symlink(os.path.join(data, "quote_info.parquet"), tmp_path / "quote_info.parquet")
+    index = jobs.streaming_index_refresh(spark, str(tmp_path), root=f"{tmp_path}/run")
+    assert stream_index.index_store(spark, f"{tmp_path}/run/tables").latest_version(stream_index.INDEX_TABLE) == 1
+    assert not compare_rows([tuple(r) for r in index.collect()], [tuple(r) for r in jobs.index_from_raw_inputs(spark, data).collect()])
+
+
 def test_replayed_batch_is_not_applied_twice(spark):
     data = scale_dir("sf0.001")
     prints = spark.read.parquet(os.path.join(data, "trade_prints.parquet"))
