@@ -94,6 +94,7 @@ def test_a_daily_merge_rewrites_only_its_months(spark, tmp_path):
         rows = merged.collect()
         assert len(rows) == len(expected) and {(r.ticker, r.date): r.price for r in rows} == expected
         assert sorted(map(tuple, store.read("market_data").collect()), key=str) == sorted(map(tuple, rows), key=str)
+        store.commit(tables=["market_data"])
     written = spark.read.parquet(*[str(p) for p in (tmp_path / "tables" / "market_data").iterdir()])
     assert written.agg({"date": "min"}).first()[0] == dt.date(2024, 4, 1)
 
