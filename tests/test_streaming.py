@@ -132,6 +132,33 @@ def test_small_files_of_bars_refresh_the_index_once(spark, tmp_path):
     assert not compare_rows([tuple(r) for r in index.collect()], [tuple(r) for r in jobs.index_from_raw_inputs(spark, data).collect()])
 
 
+def _count_as(path, size):
+    """Moves a Parquet file's footer away from its rows, so that the file has a size; the hole between takes no disk."""
+    with open(path, "r+b") as f:
+        data = f.read()
+        footer = 8 + int.from_bytes(data[-8:-4], "little")
+        f.truncate(len(data) - footer)
+        f.seek(size - footer)
+        f.write(data[-footer:])
+
+
+def _large_backlog(data, folder):
+    """Bar deliveries in four files of 0.7 GB each, nearly all of it holes made up for the test."""
+    _backlog(data, "daily_bars", "fetched_at", folder)
+    for path in (folder / "daily_bars.parquet").iterdir():
+        _count_as(path, 700_000_000)
+
+
+def test_a_large_backlog_refreshes_the_index_once(spark, tmp_path):
+    """Every refresh recomputes the whole series, so their number must not grow with the backlog."""
+    data = scale_dir("sf0.001")
+    _large_backlog(data, tmp_path)
+    os.symlink(os.path.join(data, "quote_info.parquet"), tmp_path / "quote_info.parquet")
+    index = jobs.streaming_index_refresh(spark, str(tmp_path), root=f"{tmp_path}/run")
+    assert stream_index.index_store(spark, f"{tmp_path}/run/tables").latest_version(stream_index.INDEX_TABLE) == 1
+    assert not compare_rows([tuple(r) for r in index.collect()], [tuple(r) for r in jobs.index_from_raw_inputs(spark, data).collect()])
+
+
 def test_replayed_batch_is_not_applied_twice(spark):
     data = scale_dir("sf0.001")
     prints = spark.read.parquet(os.path.join(data, "trade_prints.parquet"))
