@@ -37,10 +37,9 @@ class BarState:
         done = self.table.last_batch()
         if done is not None and batch_id <= done:
             return
-        latest = dedupe_bar_deliveries(batch.select(*BAR_COLUMNS)).persist()
-        months = [r[0] for r in latest.select(month_key(F.col("date"))).distinct().collect()]
-        self.table.write(merge_deliveries(self.table.read(months), latest), batch_id)
-        latest.unpersist()
+        # Reads the dates only; the deliveries themselves are read, grouped and shuffled once.
+        months = [r[0] for r in batch.select(month_key(F.col("date"))).distinct().collect()]
+        self.table.write(merge_deliveries(self.table.read(months), batch), batch_id)
 
 
 def start_bar_ingest(deliveries: DataFrame, state: BarState, checkpoint: str, available_now: bool = True):

@@ -159,6 +159,15 @@ def test_a_large_backlog_refreshes_the_index_once(spark, tmp_path):
     assert not compare_rows([tuple(r) for r in index.collect()], [tuple(r) for r in jobs.index_from_raw_inputs(spark, data).collect()])
 
 
+def test_a_large_backlog_of_bars_is_one_batch(spark, tmp_path):
+    """Every batch writes the months it touches anew, so their number must not grow with the backlog."""
+    data = scale_dir("sf0.001")
+    _large_backlog(data, tmp_path)
+    bars = jobs.streaming_bar_ingest(spark, str(tmp_path), root=f"{tmp_path}/run")
+    assert stream_bars.BarState(spark, f"{tmp_path}/run/current").table.last_batch() == 0
+    assert not compare_rows([tuple(r) for r in bars.collect()], [tuple(r) for r in jobs.dedupe_bar_deliveries(spark, data).collect()])
+
+
 def test_replayed_batch_is_not_applied_twice(spark):
     data = scale_dir("sf0.001")
     prints = spark.read.parquet(os.path.join(data, "trade_prints.parquet"))
