@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,6 +34,8 @@ MARGIN = 0.75
 #: Characters that documents are cut to for the limits of short texts.
 CUTS = (16, 64, 256, 1024)
 UNKNOWN = "und"
+#: Text worked on at once.
+SLICE_BYTES = 1 << 20
 
 #: For each code point its own value if it is a letter, else 0.
 _LETTER = np.array([i if chr(i).isalpha() else 0 for i in range(0x110000)], np.uint32)
@@ -92,7 +95,7 @@ def _clustered(rows: np.ndarray, k: int, rounds: int = 20) -> np.ndarray:
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """N-gram counts of each text, and of its beginnings if it is held out."""
-    for part, texts in slices(batches):
+    for part, texts in slices(batches, SLICE_BYTES):
         found = []
         for lang, held, text in zip(part.column("lang").to_pylist(), part.column("held").to_pylist(), texts):
             beginnings = [text.decode("utf-8", "replace")[:n].encode() for n in CUTS] if held else []
@@ -157,10 +160,12 @@ def identify_languages(documents: DataFrame, model: Centroids, max_distance: flo
     nothing to learn from answers `und`.
     """
     own = [c for c in documents.columns if c.lower() not in ("lang_pred", "score", "rejected")]
+    place = [c.lower() for c in own].index("text")  # the texts are sent to Python once, with their row
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in slices(batches):
+        with_text = (b.append_column("text", pc.struct_field(b.column("row"), place)) for b in batches)
+        for part, texts in slices(with_text, SLICE_BYTES):
             lang, score, limit = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), np.zeros(len(texts))
             for start in range(0, len(texts), 128):
                 found = [(start + i, r) for i, t in enumerate(texts[start : start + 128]) if (r := gram_counts(t)) is not None]
@@ -173,6 +178,6 @@ def identify_languages(documents: DataFrame, model: Centroids, max_distance: flo
                 [part.column("row"), pa.array(lang, pa.string()), pa.array(score), pa.array(far)],
                 ["row", "lang_pred", "score", "rejected"])
 
-    frame = documents.select(F.struct(*[documents[f"`{c}`"] for c in own]).alias("row"), "text")
+    frame = documents.select(F.struct(*[documents[f"`{c}`"] for c in own]).alias("row"))
     fields = StructType([frame.schema["row"]]).add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
     return frame.mapInArrow(rows, fields).select("row.*", "lang_pred", "score", "rejected")

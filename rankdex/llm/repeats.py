@@ -38,6 +38,8 @@ LENGTH = 200
 GRAM = 32
 #: Texts are hashed in stretches of this many bytes, so that memory stays bounded.
 STRETCH = 1 << 19
+#: Text worked on at once.
+SLICE_BYTES = 1 << 20
 #: Pieces whose transform is built at once, and the most that an anchor may bring to it.
 TOGETHER = 8192
 
@@ -91,7 +93,7 @@ class Anchors:
 def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     anchors = Anchors(length)
     names = ["id", "text_hash", "anchor", "piece", "start", "size", "lead"]
-    for part, texts in slices(batches):
+    for part, texts in slices(batches, SLICE_BYTES):
         found = [(np.full(len(x[0]), i), *x) for i, t in enumerate(texts) for x in anchors.cut(t)]
         if found:
             row, anchor, piece, start, size, lead = (np.concatenate(x) for x in zip(*found))
@@ -183,7 +185,7 @@ def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the wanted pieces of each text."""
     with_text = (b.append_column("text", pc.struct_field(b.column("row"), "text")) for b in batches)
-    for part, texts in slices(with_text):
+    for part, texts in slices(with_text, SLICE_BYTES):
         found = [(w["anchor"], w["piece"], w["copies"], w["lead"], text[w["start"] : w["start"] + w["size"]])
                  for text, wanted in zip(texts, part.column("wanted").to_pylist()) for w in wanted]
         columns = list(zip(*found)) or [()] * 5
@@ -192,9 +194,9 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The hash and start of every string in each piece."""
+    """The hash and start of every string in each of the wanted pieces."""
     anchors = Anchors(length)
-    for batch in batches:
+    for batch in _fetch(batches):
         for start in range(0, batch.num_rows, TOGETHER):
             part = batch.slice(start, TOGETHER)
             found = [anchors.strings(x) for x in part.column("bytes").to_pylist()]
@@ -206,9 +208,13 @@ def _strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
                 ["anchor", "piece", "copies", "string", "low"])
 
 
-def _covered_by_string(pieces: DataFrame, length: int) -> DataFrame:
-    """What _covered finds, for anchors with any number of pieces."""
-    strings = saved(pieces.mapInArrow(
+def _covered_by_string(wanted: DataFrame, length: int) -> DataFrame:
+    """What _covered finds, for anchors with any number of pieces.
+
+    Pieces are fetched and hashed in one pass: with two, each task would hold
+    two Python workers, and Spark keeps them all for the steps that follow.
+    """
+    strings = saved(wanted.mapInArrow(
         lambda batches: _strings(batches, length), "anchor long, piece long, copies long, string long, low long"), "strings")
     again = saved(strings.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string"), "repeated-strings")
     # Starts in a row make one run; they all have the same distance from their rank.
@@ -242,18 +248,19 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
     dealt = texts.select("id", "text_hash", "row").repartition("id", "text_hash")
 
-    def distinct_pieces(places: DataFrame) -> DataFrame:
+    def with_wanted(places: DataFrame) -> DataFrame:
+        """The texts that hold the first copy of a piece, with these pieces."""
         first = F.min(F.struct("id", "text_hash", "start", "size", "lead")).alias("at")
         wanted = places.groupBy("anchor", "piece").agg(first, F.count("*").alias("copies")).groupBy(
             F.col("at.id").alias("id"), F.col("at.text_hash").alias("text_hash")).agg(
             F.collect_list(F.struct("anchor", "piece", "copies", "at.start", "at.size", "at.lead")).alias("wanted"))
-        return dealt.join(wanted.hint("shuffle_hash"), ["id", "text_hash"]).mapInArrow(
-            _fetch, "anchor long, piece long, copies long, lead int, bytes binary")
+        return dealt.join(wanted.hint("shuffle_hash"), ["id", "text_hash"])
 
-    covered = distinct_pieces(places.where("not common")).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    pieces = with_wanted(places.where("not common")).mapInArrow(_fetch, "anchor long, piece long, copies long, lead int, bytes binary")
+    covered = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         lambda batches: _covered(batches, length), "anchor long, piece long, low long, high long")
     if not again.where("common").isEmpty():
-        covered = covered.union(_covered_by_string(distinct_pieces(places.where("common")), length))
+        covered = covered.union(_covered_by_string(with_wanted(places.where("common")), length))
     # Written first, so that the shuffled pieces are gone when the texts are shuffled again.
     spans = places.join(saved(covered, "repeated-bytes"), ["anchor", "piece"]).groupBy("id", "text_hash").agg(
         F.collect_list(F.struct((F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))).alias("spans"))

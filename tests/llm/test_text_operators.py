@@ -131,6 +131,23 @@ def test_repeated_strings_match_brute_force(documents, together, monkeypatch):
     assert sum(r.n_removed for r in rows) > 500
 
 
+def test_repeated_text_needs_one_python_worker_a_task(spark, documents, monkeypatch):
+    """Spark keeps every worker it once started, and each holds on to the memory it needed."""
+    plans = {}
+
+    def planned(frame, name):
+        plans[name] = run_plan(frame)
+        return saved(frame, name)
+
+    saved = repeats.saved
+    monkeypatch.setattr(repeats, "TOGETHER", 2)  # most anchors are common ones
+    monkeypatch.setattr(repeats, "saved", planned)
+    plans["result"] = run_plan(repeats.repeated_spans(documents, 60))
+    assert "MapInArrow" in plans["strings"] and "MapInArrow" in plans["repeated-bytes"]
+    for name, plan in plans.items():
+        assert all(stage.count("MapInArrow") < 2 for stage in plan.split("Exchange")), name
+
+
 def test_packing_keeps_every_token(documents, texts, tokenizer):
     capacity = 256
     rows = pack_documents(documents, tokenizer, capacity).collect()
