@@ -18,7 +18,8 @@ adds a gain to that, which texts look up. The table of pairs is dealt into
 buckets that grow in number with the corpus. All tasks know the counts of the
 `COMMON` most common words; a pair with another word goes to that word's bucket
 to meet its count. Only pairs of the `LISTED` most common words, which could
-flood a bucket, are sent to all tasks instead.
+flood a bucket, are sent to all tasks instead. Texts look up the counts of their
+less common words in the same buckets.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ COMMON = (1 << 16) - 1
 LISTED = 2048
 #: Training tokens for each bucket of the pair table.
 BUCKET_TOKENS = 1 << 19
-#: The pairs of all texts are looked up in so many shares, one after the other, so that the disk never holds the shuffled rows of all.
+#: The pairs and less common words of all texts are looked up in so many shares, one after the other, so that the disk never holds the shuffled rows of all.
 SHARES = 4
 #: Distinct words or pairs a task counts before it passes the counts on.
 HELD = 1_000_000
@@ -52,6 +53,7 @@ END = np.uint64(0)
 #: Set in the codes of words that are not common, and in the keys of their pairs.
 RARE = np.uint64(1 << 63)
 
+_CODEC = pa.Codec("zstd", compression_level=1)
 _MIX = np.uint32(0x9E3779B1)
 _MIX_CONTEXT, _MIX_PAIR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -158,14 +160,19 @@ def _count_words(documents: DataFrame) -> DataFrame:
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Numbers as bytes of the same place together, which compress better."""
-    return numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+    """Numbers compressed after their count, bytes of the same place together.
+
+    Spark holds many such rows in memory at once when it sorts or joins them.
+    """
+    places = numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+    return len(numbers).to_bytes(4, "little") + _CODEC.compress(places, asbytes=True)
 
 
 def _unpacked(packed: bytes, kind: str) -> np.ndarray:
     """Numbers of that type from _packed."""
-    places = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(places.T).view(kind).ravel()
+    size = np.dtype(kind).itemsize
+    places = _CODEC.decompress(packed[4:], int.from_bytes(packed[:4], "little") * size)
+    return np.ascontiguousarray(np.frombuffer(places, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
 def _pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -179,7 +186,17 @@ def _buckets(first: np.ndarray, second: np.ndarray, keys: np.ndarray, bits: int)
     """The bucket of the first code of a pair if that word is rare, else of the second, else of the pair."""
     code = np.where(first >= RARE, first, second)
     common = (keys.astype(np.uint32) * _MIX) >> np.uint32(32 - bits)
-    return np.where(code >= RARE, code << np.uint64(1) >> np.uint64(64 - bits), common).astype(np.int64)
+    return np.where(code >= RARE, _word_buckets(code, bits), common).astype(np.int64)
+
+
+def _word_buckets(words: np.ndarray, bits: int) -> np.ndarray:
+    """The bucket of each word hash, with or without the bit RARE."""
+    return words << np.uint64(1) >> np.uint64(64 - bits)
+
+
+def _dealt(words: DataFrame, bits: int) -> DataFrame:
+    """The table of words with the bucket of each."""
+    return words.withColumn("bucket", F.shiftrightunsigned(F.shiftleft("word", 1), 64 - bits).cast("int"))
 
 
 def _by_bucket(buckets: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -288,8 +305,7 @@ def _count_pairs(documents: DataFrame, model: Model, words: DataFrame) -> tuple[
         context = _with_counts(context, context >= RARE, own)
         return _pair_table([_pair_row(counted["bucket"][0].as_py(), False, keys, kept, held, context, word)])
 
-    place = F.shiftrightunsigned(F.shiftleft("word", 1), 64 - bits).cast("int")
-    dealt = words.select(place.alias("bucket"), "word", "kept", "held").groupBy("bucket")
+    dealt = _dealt(words, bits).groupBy("bucket")
     found, remove = saved_for_now(
         documents.mapInArrow(rows, schema).groupBy("bucket").cogroup(dealt).applyInArrow(merge, schema), "pair-counts", "lacks_context")
     rare = saved(found.where("lacks_context").groupBy("bucket").cogroup(dealt).applyInArrow(add_contexts, schema), "rare-pair-counts")
@@ -396,17 +412,17 @@ def score(documents: DataFrame, model: Model, words: DataFrame, pairs: DataFrame
     shared = documents.sparkSession.sparkContext.broadcast(model)
     base_total = model.tokens + 0.5 * (model.words + 1)
     summary = "struct<doc_id: long, n_tokens: long, n_known: long, base: double, score: double>"
-    names = ["row", "word", "times", "summary", "bucket", "keys", "texts"]
+    names = ["row", "summary", "bucket", "single", "keys", "texts"]
 
     def batch(n: int, **columns: pa.Array) -> pa.RecordBatch:
-        types = dict(zip(names, [pa.int64()] * 3 + [None, pa.int32(), pa.binary(), pa.binary()]))
+        types = dict(zip(names, [pa.int64(), None, pa.int32(), pa.bool_(), pa.binary(), pa.binary()]))
         types["summary"] = pa.struct([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
         return pa.RecordBatch.from_arrays([columns[c] if c in columns else pa.nulls(n, types[c]) for c in names], names)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         counts = own.counts.sum(axis=0)
-        # A last entry for rare words, which the table of word counts adds.
+        # A last entry for rare words, which their buckets add.
         base, alone, left = (np.append(np.log10(x), 0) for x in ((counts + 0.5) / base_total, own.alone(counts), own.left(counts)))
         for part, texts in slices(batches, SLICE_BYTES):
             hashes, sizes = _tokens(texts)
@@ -424,69 +440,74 @@ def score(documents: DataFrame, model: Model, words: DataFrame, pairs: DataFrame
                  pa.array(np.bincount(owner, base[word], n)), pa.array(np.bincount(owner, value, n))],
                 ["doc_id", "n_tokens", "n_known", "base", "score"]))
 
-            distinct, at = np.unique(hashes[1:][rare], return_inverse=True)
-            pair, times = np.unique(owner[rare] * max(len(distinct), 1) + at, return_counts=True)
-            text, at = np.divmod(pair, max(len(distinct), 1))
-            yield batch(len(pair), row=pa.array(row[text]), word=pa.array(distinct[at].view(np.int64)), times=pa.array(times))
-
             # Rows of a task are numbered in sequence, so a slice's first number and 16 bits name a text.
+            owner = owner.astype("<u2")
             context, word = codes[:-1][~both], codes[1:][~both]
             keys = _pair_keys(context, word)
             order = np.argsort(keys)
-            buckets, keys, text = _buckets(context, word, keys, own.bits)[order], keys[order], owner[~both][order].astype("<u2")
-            found = list(_by_bucket(buckets, keys, text))
-            yield batch(len(found), row=pa.array([int(row[0])] * len(found), pa.int64()), bucket=pa.array([b for b, _ in found], pa.int32()),
-                        keys=pa.array([_packed_rising(k) for _, (k, _) in found], pa.binary()), texts=pa.array([_packed(t) for _, (_, t) in found], pa.binary()))
+            pair_rows = _by_bucket(_buckets(context, word, keys, own.bits)[order], keys[order], owner[~both][order])
+            keys = hashes[1:][rare]
+            order = np.argsort(keys)
+            word_rows = _by_bucket(_word_buckets(keys, own.bits)[order], keys[order], owner[rare][order])
+            for single, found in ((False, list(pair_rows)), (True, list(word_rows))):
+                yield batch(len(found), row=pa.array([int(row[0])] * len(found), pa.int64()), bucket=pa.array([b for b, _ in found], pa.int32()),
+                            single=pa.array([single] * len(found), pa.bool_()), keys=pa.array([_packed_rising(k) for _, (k, _) in found], pa.binary()),
+                            texts=pa.array([_packed(t) for _, (_, t) in found], pa.binary()))
 
     def look_up(events: pa.Table, counted: pa.Table) -> pa.Table:
-        known, kept, held, context, word = _distinct(*_all_pairs(counted))
+        """What the pairs and the rare words of a bucket add to each text of a slice; pairs have no known and base."""
         own = shared.value
+        pair, kept, held, context, word = _distinct(*_all_pairs(counted.select([*_PAIRS]).drop_null()))
         gain = own.gain(*(_counts_of(x, own.counts).sum(axis=0) for x in (context, word)), kept + held)
+        listed = counted.select(["hash", "n"]).drop_null()
+        hashes, n = listed["hash"].to_numpy().view(np.uint64), listed["n"].to_numpy()
+        order = np.argsort(hashes)
+        n = np.append(n[order], 0)
+        # Last entries are for what was never seen. Each rare word is a context as well, of the word or end after it.
+        pairs_add = np.append(pair, END), [np.append(gain, 0)]
+        words_add = np.append(hashes[order], END), [np.log10(own.alone(n) * own.left(n)), n > 0, np.log10((n + 0.5) / base_total)]
         found = []
-        for first, keys, texts in zip(*(events[c].to_pylist() for c in ("row", "keys", "texts"))):
+        for first, single, keys, texts in zip(*(events[c].to_pylist() for c in ("row", "single", "keys", "texts"))):
             keys, texts = _unpacked_rising(keys, "<u8"), _unpacked(texts, "<u2")
-            if len(known):
-                at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-                seen = known[at] == keys
-                if seen.any():
-                    value = np.bincount(texts[seen], gain[at[seen]])
-                    text = np.unique(texts[seen])
-                    found.append((first, text.tobytes(), value[text].tobytes()))
-        first, texts, values = zip(*found) if found else ((), (), ())
-        return pa.table([pa.array(first, pa.int64()), pa.array(texts, pa.binary()), pa.array(values, pa.binary())], ["first", "texts", "values"])
+            table, columns = words_add if single else pairs_add
+            at = np.searchsorted(table[:-1], keys)
+            at[table[at] != keys] = len(table) - 1
+            if not single:
+                at, texts = at[at < len(table) - 1], texts[at < len(table) - 1]
+            if len(texts):
+                text = np.unique(texts)
+                sums = [np.bincount(texts, c[at])[text].tobytes() for c in columns]
+                found.append((first, text.tobytes(), *sums, *[None] * (3 - len(sums))))
+        columns = list(zip(*found)) or [()] * 5
+        return pa.table([pa.array(c, t) for c, t in zip(columns, [pa.int64()] + [pa.binary()] * 4)], ["first", "texts", "score", "known", "base"])
 
     def add_up(slice_parts: pa.Table) -> pa.Table:
         """The parts of a slice's texts from all buckets, one row for each text."""
-        text, value = (np.frombuffer(b"".join(slice_parts[c].to_pylist()), kind) for c, kind in (("texts", "<u2"), ("values", "<f8")))
-        total = np.bincount(text, value)
-        text = np.unique(text)
-        return pa.table({"row": slice_parts["first"][0].as_py() + text.astype(np.int64), "value": total[text]})
+
+        def total(column: str) -> np.ndarray:
+            own = slice_parts.select(["texts", column]).drop_null()
+            texts, values = (np.frombuffer(b"".join(own[c].to_pylist()), t) for c, t in (("texts", "<u2"), (column, "<f8")))
+            return np.bincount(texts, values, 1 << 16)
+
+        text = np.unique(np.frombuffer(b"".join(slice_parts["texts"].to_pylist()), "<u2"))
+        return pa.table({"row": slice_parts["first"][0].as_py() + text.astype(np.int64), "known": total("known")[text].astype(np.int64)}
+                        | {c: total(c)[text] for c in ("base", "score")})
 
     numbered = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
     share = F.col("bucket") % SHARES
-    read = numbered.mapInArrow(rows, f"row long, word long, times long, summary {summary}, bucket int, keys binary, texts binary")
+    read = numbered.mapInArrow(rows, f"row long, summary {summary}, bucket int, single boolean, keys binary, texts binary")
     written, remove = saved_for_now(read.withColumn("share", share), "text-parts", "share")
+    counted = pairs.unionByName(_dealt(words, model.bits).withColumnsRenamed({"word": "hash"}), allowMissingColumns=True)
     looked_up = []
     for i in range(SHARES):
-        events = written.where(F.col("share") == i).select("bucket", "row", "keys", "texts").groupBy("bucket")
-        looked_up.append(saved(events.cogroup(pairs.where(share == i).groupBy("bucket")).applyInArrow(
-            look_up, "first long, texts binary, values binary"), "pair-values"))
+        events = written.where(F.col("share") == i).select("bucket", "row", "single", "keys", "texts").groupBy("bucket")
+        looked_up.append(saved(events.cogroup(counted.where(share == i).groupBy("bucket")).applyInArrow(
+            look_up, "first long, texts binary, score binary, known binary, base binary"), "text-values"))
         remove(str(i))
-    paired = saved(reduce(DataFrame.union, looked_up).groupBy("first").applyInArrow(add_up, "row long, value double"), "pair-scores")
-
-    parts = written.where("share is null")
-    n = F.coalesce("n", F.lit(0))
-    alone = (1 - model.floor) * n / max(model.tokens, 1) + model.floor / (model.words + 1)
-    # Of a rare word's count the binary digits give the step, and each of its tokens is a context as well.
-    left = F.when(n > 0, F.element_at(F.lit((1 - model.weights).tolist()), F.length(F.bin(n)))).otherwise(1.0)
-    none = F.lit(None)
-    rare = parts.where("word is not null").select("row", "word", "times").join(words, "word", "left").groupBy("row").agg(
-        F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("known"),
-        F.sum(F.col("times") * F.log10((n + 0.5) / base_total)).alias("base"),
-        F.sum(F.col("times") * F.log10(alone * left)).alias("score"))
-    whole = parts.where("summary is not null").select("row", "summary", F.lit(0).alias("known"), F.lit(0.0).alias("base"), F.lit(0.0).alias("score"))
-    scored = whole.union(rare.select("row", none, "known", "base", "score")).union(
-        paired.select("row", none, F.lit(0), F.lit(0.0), "value")).groupBy("row").agg(
+    added = reduce(DataFrame.union, looked_up).groupBy("first").applyInArrow(add_up, "row long, known long, base double, score double")
+
+    whole = written.where("share is null").select("row", "summary", F.lit(0).alias("known"), F.lit(0.0).alias("base"), F.lit(0.0).alias("score"))
+    scored = whole.union(added.select("row", F.lit(None), "known", "base", "score")).groupBy("row").agg(
         F.max("summary").alias("s"), F.sum("known").alias("known"), F.sum("base").alias("base"), F.sum("score").alias("score"))
     return scored.select(
         "s.doc_id", "s.n_tokens", (F.col("s.n_known") + F.col("known")).alias("n_known"),

@@ -327,6 +327,16 @@ def test_language_model_scores(documents, texts, common, listed, monkeypatch):
         assert math.isclose(r.score, sum(math.log10(given(a, b)) for a, b in zip(["", *own], own)), rel_tol=1e-6)
 
 
+def test_language_model_rows_are_small():
+    """Joins hold many of these rows in memory: small counts must not take eight bytes each."""
+    rng = np.random.default_rng(4)
+    keys, counts = np.sort(rng.integers(1, 1 << 40, 50_000).astype("<u8")), rng.poisson(0.3, 50_000).astype("<i8")
+    packed = lm._packed(counts)
+    assert len(packed) < len(counts)
+    assert (lm._unpacked(packed, "<i8") == counts).all() and (lm._unpacked_rising(lm._packed_rising(keys), "<u8") == keys).all()
+    assert len(lm._unpacked(lm._packed(counts[:0]), "<i8")) == 0
+
+
 def test_url_rules_and_model(spark):
     urls = [None, "", "no scheme", "HTTP://A.Net/x", "http://b.example.net/en/1?q", "x://net", "https://cheap-pills.test/en/1", "http://library.test/en/1"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("rule", F.lit("own"))
